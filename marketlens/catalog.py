@@ -13,7 +13,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import approx, history, identity, marts, quality, reports, staging, tagged
+from .operators import approx, feed, history, identity, marts, quality, reports, staging, tagged
 from .sources.tables import read_table
 
 
@@ -230,3 +230,53 @@ def approx_distinct_listings(spark, data_dir):
 
 def approx_price_quantiles(spark, data_dir):
     return approx.approx_price_quantiles(_fact(spark, data_dir))
+
+
+# ---------------------------------------------------------------- advert feed
+
+def _feed(spark, data_dir):
+    return read_table(spark, data_dir, "advert_feed")
+
+
+def adverts_to_listings(spark, data_dir):
+    return feed.adverts_to_listings(_feed(spark, data_dir))
+
+
+def dedup_first_seen(spark, data_dir):
+    return feed.dedup_first_seen(_feed(spark, data_dir))
+
+
+def feed_to_listings(spark, data_dir):
+    return feed.feed_to_listings(_feed(spark, data_dir))
+
+
+def canonical_url(spark, data_dir):
+    return feed.canonical_url_rows(_feed(spark, data_dir))
+
+
+def id_from_url(spark, data_dir):
+    return feed.id_from_url_rows(_feed(spark, data_dir))
+
+
+def listing_key(spark, data_dir):
+    return feed.listing_key_rows(_feed(spark, data_dir))
+
+
+def condition_from_attrs(spark, data_dir):
+    return feed.condition_rows(_feed(spark, data_dir))
+
+
+def description_snippet(spark, data_dir):
+    return feed.description_snippet_rows(_feed(spark, data_dir))
+
+
+def normalize_location(spark, data_dir):
+    return feed.location_rows(_feed(spark, data_dir))
+
+
+def parse_price(spark, data_dir):
+    return feed.parse_price_rows(_feed(spark, data_dir))
+
+
+def resolve_price(spark, data_dir):
+    return feed.resolve_price_rows(_feed(spark, data_dir))
