@@ -13,7 +13,12 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import approx, feed, history, identity, marts, quality, reports, staging, tagged
+from .operators import approx, feed, history, identity, loads, marts, quality, reports, staging, tagged
+from .plans import load
+from .schemas import LISTING_FIELDS
+from .session import new_run_folder
+from .sources import staging_csv
+from .sources.raw_store import RawStore
 from .sources.tables import read_table
 
 
@@ -280,3 +285,83 @@ def parse_price(spark, data_dir):
 
 def resolve_price(spark, data_dir):
     return feed.resolve_price_rows(_feed(spark, data_dir))
+
+
+# ---------------------------------------------------------------- staging files and loads
+
+def _files(spark, data_dir):
+    return read_table(spark, data_dir, "drop_files")
+
+
+def _lines(spark, data_dir):
+    return read_table(spark, data_dir, "drop_rows")
+
+
+def _latest_run(spark, data_dir):
+    return _latest_day(_files(spark, data_dir), "run_date")
+
+
+def type_raw(spark, data_dir):
+    return loads.type_raw(_lines(spark, data_dir))
+
+
+def load_rejects(spark, data_dir):
+    return loads.load_rejects(_files(spark, data_dir), _lines(spark, data_dir))
+
+
+def read_staging_csv(spark, data_dir):
+    """The staging lines the latest run reads."""
+    return loads.read_staging_lines(_files(spark, data_dir), _lines(spark, data_dir), _latest_run(spark, data_dir))
+
+
+def daily_load_raw(spark, data_dir):
+    """Loads the latest run into a new raw store and counts what it stored."""
+    run = new_run_folder(spark, "daily_load_raw")
+    store = RawStore(spark, f"{run}/raw_store")
+    return load.daily_load_raw(
+        spark, _files(spark, data_dir), _lines(spark, data_dir), _latest_run(spark, data_dir),
+        store, rejects_path=f"{run}/rejects",
+    )
+
+
+def replace_partition(spark, data_dir):
+    """Applies the latest run's attempts in order to a new raw store and shows
+    that run's slices afterwards."""
+    run = new_run_folder(spark, "replace_partition")
+    store = RawStore(spark, f"{run}/raw_store")
+    files, lines = _files(spark, data_dir), _lines(spark, data_dir)
+    day = _latest_run(spark, data_dir)
+    day_files = files.where(F.col("run_date") == F.lit(day).cast("date"))
+    attempts = sorted({r["attempt"] for r in day_files.select("attempt").distinct().collect()})
+    for attempt in attempts:
+        load.load_runs(spark, day_files.where(F.col("attempt") <= attempt), lines, [day], store)
+    stored = store.read().where(F.col("scrape_date") == F.lit(day).cast("date"))
+    return stored.select("file_id", "line_no", "shard", *LISTING_FIELDS)
+
+
+def replay_staging_loads(spark, data_dir):
+    run = new_run_folder(spark, "replay_staging_loads")
+    store = RawStore(spark, f"{run}/raw_store")
+    log = load.RunLog(spark, f"{run}/completed_runs")
+    out = load.replay_staging_loads(
+        spark, _files(spark, data_dir), _lines(spark, data_dir), store, log, rejects_path=f"{run}/rejects"
+    )
+    return out.select("file_id", "line_no", *LISTING_FIELDS)
+
+
+def load_counts(spark, data_dir):
+    """Rows stored on the latest scrape date."""
+    raw = raw_listings(spark, data_dir)
+    return loads.load_counts(raw, _latest_day(raw, "scrape_date"))
+
+
+def write_staging_csv(spark, data_dir):
+    """Writes the latest fetch date's first-seen feed listings as staging CSV
+    files and reads them back."""
+    advert_feed = _feed(spark, data_dir)
+    day = _latest_day(advert_feed, "fetch_date")
+    listings = feed.feed_to_listings(advert_feed).where(F.col("scrape_date") == F.lit(day).cast("date"))
+    run = new_run_folder(spark, "write_staging_csv")
+    paths = staging_csv.write_staging_csv(listings, f"{run}/staging")
+    back, _ = staging_csv.read_staging_csv(spark, paths)
+    return back
