@@ -13,13 +13,15 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import approx, feed, history, identity, loads, marts, quality, reports, staging, tagged
-from .plans import load
+from .functions.rules import CATEGORIES
+from .operators import approx, feed, history, identity, loads, marts, pages, quality, reports, staging, tagged
+from .plans import extract, load
 from .schemas import LISTING_FIELDS
 from .session import new_run_folder
 from .sources import staging_csv
 from .sources.raw_store import RawStore
-from .sources.tables import read_table
+from .sources import pages as pages_source
+from .sources.tables import read_table, table_path
 
 
 # ---------------------------------------------------------------- inputs
@@ -365,3 +367,54 @@ def write_staging_csv(spark, data_dir):
     paths = staging_csv.write_staging_csv(listings, f"{run}/staging")
     back, _ = staging_csv.read_staging_csv(spark, paths)
     return back
+
+
+# ---------------------------------------------------------------- captured pages
+
+def _pages_path(data_dir):
+    return table_path(data_dir, "ad_pages")
+
+
+def _usable_pages(spark, data_dir):
+    return pages_source.read_pages(spark, _pages_path(data_dir))
+
+
+def _latest_capture_day(spark, data_dir):
+    captures = pages_source.read_captures(spark, _pages_path(data_dir))
+    return _latest_day(captures.where(F.col("category").isin(list(CATEGORIES))), "run_date")
+
+
+def read_pages(spark, data_dir):
+    return _usable_pages(spark, data_dir).select(
+        "capture_id", "category", "page_num", "capture_mode", "run_date", "html"
+    )
+
+
+def page_coverage(spark, data_dir):
+    return pages.coverage(pages_source.read_captures(spark, _pages_path(data_dir)))
+
+
+def pick_capture(spark, data_dir):
+    return pages.pick_capture(_usable_pages(spark, data_dir)).select(
+        "run_date", "category", "page_num", "capture_id", "capture_mode", "preference"
+    )
+
+
+def extract_state(spark, data_dir):
+    return pages.extract_state(_usable_pages(spark, data_dir))
+
+
+def explode_adverts(spark, data_dir):
+    return pages.explode_adverts(_usable_pages(spark, data_dir))
+
+
+def resolve_refs(spark, data_dir):
+    return pages.resolve_refs(_usable_pages(spark, data_dir))
+
+
+def daily_extract_listings(spark, data_dir):
+    """Extracts the latest run date's captures and writes its staging files."""
+    run = new_run_folder(spark, "daily_extract_listings")
+    captures = pages_source.read_captures(spark, _pages_path(data_dir))
+    result = extract.daily_extract_listings(captures, _latest_capture_day(spark, data_dir), f"{run}/staging")
+    return result.listings
