@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from .functions.rules import CATEGORIES
 from .operators import approx, feed, history, identity, loads, marts, pages, quality, reports, staging, tagged
-from .plans import extract, load
+from .operators import condition_model as cond_model
+from .plans import build, daily, extract, load
 from .schemas import LISTING_FIELDS
 from .session import new_run_folder
 from .sources import staging_csv
@@ -418,3 +419,66 @@ def daily_extract_listings(spark, data_dir):
     captures = pages_source.read_captures(spark, _pages_path(data_dir))
     result = extract.daily_extract_listings(captures, _latest_capture_day(spark, data_dir), f"{run}/staging")
     return result.listings
+
+
+# ---------------------------------------------------------------- builds, publishing and the daily run
+
+def build_marts(spark, data_dir):
+    """Builds, checks and (when every check passes) publishes the marts of
+    the whole raw store into a new mart store; returns this build's fact table."""
+    run = new_run_folder(spark, "build_marts")
+    result = build.build_marts(raw_listings(spark, data_dir), build.MartStore(spark, f"{run}/marts"),
+                               raise_on_failure=False)
+    return result.fact
+
+
+def publish_marts(spark, data_dir):
+    """Publishes the marts regardless of check results and reports the row
+    counts of the published objects as read back."""
+    run = new_run_folder(spark, "publish_marts")
+    store = build.MartStore(spark, f"{run}/marts")
+    result = build.build_marts(raw_listings(spark, data_dir), store, raise_on_failure=False)
+    if not result.published:
+        store.publish(result.version)
+    return build.publish_counts(store)
+
+
+def publish_reports(spark, data_dir):
+    run = new_run_folder(spark, "publish_reports")
+    store = build.MartStore(spark, f"{run}/marts")
+    result = build.build_marts(raw_listings(spark, data_dir), store, raise_on_failure=False)
+    if not result.published:
+        store.publish(result.version)
+    return build.publish_reports(store, f"{run}/reports")
+
+
+def run_summary(spark, data_dir):
+    """Summary of the latest scrape date over the stored raw listings."""
+    raw = raw_listings(spark, data_dir)
+    return daily.run_summary(raw, _latest_day(raw, "scrape_date"))
+
+
+def daily_run(spark, data_dir):
+    """Runs the latest capture date end to end against a copy of the raw store."""
+    run = new_run_folder(spark, "daily_run")
+    store = RawStore(spark, f"{run}/raw_store")
+    seed = raw_listings(spark, data_dir).select(
+        F.lit(None).cast("long").alias("file_id"), F.lit(None).cast("int").alias("line_no"), "*",
+        F.lit(daily.DAILY_SHARD).alias("shard"),
+    )
+    store.replace_slices(seed, [])
+    captures = pages_source.read_captures(spark, _pages_path(data_dir))
+    return daily.daily_run(
+        spark, captures, _latest_capture_day(spark, data_dir), store,
+        build.MartStore(spark, f"{run}/marts"), f"{run}/staging",
+    )
+
+
+# ---------------------------------------------------------------- learned condition
+
+def condition_model(spark, data_dir):
+    """Fills N/A conditions of the fact table from a model trained on the
+    labelled rows; carries the model's held-out accuracy."""
+    fact = _fact(spark, data_dir)
+    trained = cond_model.train_condition_model(fact)
+    return cond_model.fill_conditions(fact, trained)

@@ -71,11 +71,11 @@ class RawStore:
         """Replace the slices present in `rows` with those rows and empty the
         slices listed in `emptied` as (scrape_date, category, shard).
 
-        Rows are stamped with `loaded_at`. Nothing is written when any row
-        would break a not-null rule.
+        Rows are stamped with `loaded_at` unless they carry one already.
+        Nothing is written when any row would break a not-null rule.
         """
         self.create_if_absent()
-        stamped = rows.withColumn("loaded_at", F.current_timestamp())
+        stamped = rows if "loaded_at" in rows.columns else rows.withColumn("loaded_at", F.current_timestamp())
         # The check rides along with the write: a bad row fails its task, the
         # job aborts and a dynamic overwrite then commits nothing.
         bad = F.greatest(*[F.col(c).isNull() for c in NOT_NULL])

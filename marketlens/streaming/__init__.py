@@ -1 +1,21 @@
 """Structured Streaming jobs over arriving pages, feeds and raw rows."""
+
+from .jobs import (
+    first_seen_result,
+    stream_first_seen,
+    stream_first_seen_job,
+    stream_listing_counts,
+    stream_listing_counts_job,
+    stream_page_extract,
+    stream_page_extract_job,
+)
+
+__all__ = [
+    "first_seen_result",
+    "stream_first_seen",
+    "stream_first_seen_job",
+    "stream_listing_counts",
+    "stream_listing_counts_job",
+    "stream_page_extract",
+    "stream_page_extract_job",
+]
