@@ -1,8 +1,9 @@
 """The three aggregate marts built from the fact table.
 
-Every aggregate is partial (combined on the map side) except the exact
-median, which goes through `grouped_median`'s value counts. The marts hold
-one row per group, so ordering and ranking them is cheap.
+All statistics of a mart, the exact median included, come from one
+per-(group, price) count table (see `medians.value_stats`), so the fact table
+is scanned once per mart. The marts hold one row per group, so ordering and
+ranking them is cheap.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import car_make_closed, round_half_away, rounded_ratio
-from .medians import with_medians
+from .medians import count_where, latest, value_stats
 
 CARS_BY_MAKE_TOP = 20
 MIN_LOCATION_ROWS = 5
@@ -24,14 +25,15 @@ def cars_by_make(fact: DataFrame, top: int = CARS_BY_MAKE_TOP) -> DataFrame:
     cars = fact.where(F.col("category") == "cars").select(
         car_make_closed("title").alias("make"), "price_kes", "scrape_date"
     )
-    stats = cars.groupBy("make").agg(
-        F.count(F.lit(1)).alias("listing_count"),
-        F.avg("price_kes").alias("avg_price_kes"),
-        F.min("price_kes").alias("min_price_kes"),
-        F.max("price_kes").alias("max_price_kes"),
-        F.max("scrape_date").alias("latest_scrape_date"),
+    stats = value_stats(cars, ["make"], "price_kes", [latest("latest_scrape_date", "scrape_date")]).select(
+        "make",
+        F.col("n").alias("listing_count"),
+        F.col("avg").alias("avg_price_kes"),
+        F.col("median").alias("median_price_kes"),
+        F.col("min").alias("min_price_kes"),
+        F.col("max").alias("max_price_kes"),
+        "latest_scrape_date",
     )
-    stats = with_medians(stats, cars, ["make"], "price_kes", "median_price_kes")
     # One row per make (a few dozen): a global window here is tiny.
     rank = F.row_number().over(Window.orderBy(F.col("listing_count").desc(), F.col("make").asc()))
     return (
@@ -58,20 +60,22 @@ def category_volume(fact: DataFrame) -> DataFrame:
     listing that day.
     """
     cond = F.col("condition")
-    stats = fact.groupBy("category", "scrape_date").agg(
-        F.count(F.lit(1)).alias("listing_count"),
-        F.avg("price_kes").alias("avg_price_kes"),
-        F.count_if(F.lower(cond) == "new").alias("new_count"),
-        F.count_if(F.lower(cond) == "used").alias("used_count"),
-        F.count_if(cond.isNull() | (cond == "N/A")).alias("unknown_count"),
+    stats = value_stats(
+        fact.select("category", "scrape_date", "price_kes", "condition"),
+        ["category", "scrape_date"],
+        "price_kes",
+        [
+            count_where("new_count", F.lower(cond) == "new"),
+            count_where("used_count", F.lower(cond) == "used"),
+            count_where("unknown_count", cond.isNull() | (cond == "N/A")),
+        ],
     )
-    stats = with_medians(stats, fact, ["category", "scrape_date"], "price_kes", "median_price_kes")
     return stats.select(
         "category",
         "scrape_date",
-        "listing_count",
-        round_half_away("avg_price_kes", 2).alias("avg_price_kes"),
-        round_half_away("median_price_kes", 2).alias("median_price_kes"),
+        F.col("n").alias("listing_count"),
+        round_half_away("avg", 2).alias("avg_price_kes"),
+        round_half_away("median", 2).alias("median_price_kes"),
         "new_count",
         "used_count",
         "unknown_count",
@@ -85,19 +89,13 @@ def price_by_location(fact: DataFrame, min_rows: int = MIN_LOCATION_ROWS) -> Dat
     priced = fact.where(
         F.col("price_kes").isNotNull() & F.col("location").isNotNull() & (F.col("location") != "Unknown")
     ).select("category", "location", "price_kes")
-    stats = priced.groupBy("category", "location").agg(
-        F.count(F.lit(1)).alias("listing_count"),
-        F.avg("price_kes").alias("avg_price_kes"),
-        F.min("price_kes").alias("min_price_kes"),
-        F.max("price_kes").alias("max_price_kes"),
-    ).where(F.col("listing_count") >= min_rows)
-    stats = with_medians(stats, priced, ["category", "location"], "price_kes", "median_price_kes")
+    stats = value_stats(priced, ["category", "location"], "price_kes").where(F.col("n") >= min_rows)
     return stats.select(
         "category",
         "location",
-        "listing_count",
-        round_half_away("avg_price_kes", 2).alias("avg_price_kes"),
-        round_half_away("median_price_kes", 2).alias("median_price_kes"),
-        round_half_away("min_price_kes", 2).alias("min_price_kes"),
-        round_half_away("max_price_kes", 2).alias("max_price_kes"),
+        F.col("n").alias("listing_count"),
+        round_half_away("avg", 2).alias("avg_price_kes"),
+        round_half_away("median", 2).alias("median_price_kes"),
+        round_half_away("min", 2).alias("min_price_kes"),
+        round_half_away("max", 2).alias("max_price_kes"),
     ).orderBy(F.col("category").asc_nulls_last(), F.col("listing_count").desc(), F.col("location").asc())

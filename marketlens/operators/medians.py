@@ -1,67 +1,87 @@
-"""Exact grouped medians that never hold a whole group in one buffer.
+"""Grouped statistics with exact medians, from per-value counts.
 
 `percentile`/`median` keep every distinct value of a group in one in-memory
-map, so a group holding a third of all rows can exhaust a task. Here values
-are first counted per (group, value) with map-side combining, then a running
-sum over the sorted distinct values of each group finds the middle one or
-two. Window buffers spill to disk, so a hot group costs time, not memory.
+map, so a group holding a third of all rows can exhaust a task. Here rows
+are first counted per (group, value) with map-side combining; a running sum
+over each group's sorted distinct values then finds the middle one or two.
+Window buffers spill to disk, so a hot group costs time, not memory.
+
+Every other statistic (row count, sum, min, max, and any extra counter that
+merges by sum, min or max) is read off the same count table, so the input is
+scanned once and shuffled twice: by (group, value), then by group. The final
+aggregation reuses the window's partitioning and adds no exchange.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def grouped_median(df: DataFrame, keys: Sequence[str], value: str, alias: str = "median") -> DataFrame:
-    """One row per group with a non-NULL value: keys and the exact median
-    (mean of the two middle values for an even count)."""
+@dataclass(frozen=True)
+class Extra:
+    """An extra per-group statistic: `partial` is aggregated per (group,
+    value) and `merge` combines the partials per group (sum, min or max)."""
+
+    name: str
+    partial: Column
+    merge: Callable[[Column], Column]
+
+
+def count_where(name: str, cond: Column) -> Extra:
+    return Extra(name, F.count_if(cond), lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long"))
+
+
+def latest(name: str, column: str) -> Extra:
+    return Extra(name, F.max(column), F.max)
+
+
+def value_stats(df: DataFrame, keys: Sequence[str], value: str, extras: Sequence[Extra] = ()) -> DataFrame:
+    """One row per group (one row in all when there are no keys) with:
+    `n` rows, `n_value` non-NULL values, `sum`, `avg`, `min`, `max` and the
+    exact `median` of the non-NULL values (mean of the two middle values for
+    an even count), plus the extras."""
     keys = list(keys)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    by_group = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-    running = by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    v = F.col(value)
+    counts = df.groupBy(*keys, value).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(v).alias("_sum"),
+        *[e.partial.alias(e.name) for e in extras],
+    ).withColumn("_nv", F.when(v.isNotNull(), F.col("_n")).otherwise(F.lit(0)))
+    group = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+    running = group.orderBy(v.asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (
-        counts.withColumn("_upto", F.sum("_n").over(running))
-        .withColumn("_total", F.sum("_n").over(by_group))
-        .withColumn("_from", F.col("_upto") - F.col("_n") + 1)
+        counts.withColumn("_upto", F.sum("_nv").over(running))
+        .withColumn("_total", F.sum("_nv").over(group))
+        .withColumn("_from", F.col("_upto") - F.col("_nv") + 1)
     )
-    # Positions (1-based) of the lower and upper middle values.
     lo_pos = F.floor((F.col("_total") + 1) / 2)
     hi_pos = F.floor(F.col("_total") / 2) + 1
 
-    def covers(pos):
-        return (F.col("_from") <= pos) & (pos <= F.col("_upto"))
+    def covers(pos: Column) -> Column:
+        return v.isNotNull() & (F.col("_from") <= pos) & (pos <= F.col("_upto"))
 
-    picked = ranked.where(covers(lo_pos) | covers(hi_pos)).select(
+    stats = ranked.groupBy(*keys).agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n"),
+        F.coalesce(F.sum("_nv"), F.lit(0)).cast("long").alias("n_value"),
+        F.sum("_sum").alias("sum"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
+        F.max(F.when(covers(lo_pos), v)).alias("_lo"),
+        F.max(F.when(covers(hi_pos), v)).alias("_hi"),
+        *[e.merge(F.col(e.name)).alias(e.name) for e in extras],
+    )
+    return stats.select(
         *keys,
-        F.when(covers(lo_pos), F.col(value)).alias("_lo"),
-        F.when(covers(hi_pos), F.col(value)).alias("_hi"),
+        "n",
+        "n_value",
+        "sum",
+        (F.col("sum") / F.when(F.col("n_value") > 0, F.col("n_value"))).alias("avg"),
+        "min",
+        "max",
+        (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.lit(0.5)).alias("median"),
+        *[e.name for e in extras],
     )
-    agg = picked.groupBy(*keys).agg(F.max("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
-    return agg.select(*keys, (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.lit(0.5)).alias(alias))
-
-
-def with_medians(stats: DataFrame, df: DataFrame, keys: Sequence[str], value: str, alias: str) -> DataFrame:
-    """Add the exact median of `value` to one-row-per-group `stats`.
-
-    Both sides are already reduced to one row per group, so the join is
-    between two group-sized tables; adaptive execution broadcasts the smaller
-    one when its measured size allows.
-    """
-    keys = list(keys)
-    med = grouped_median(df, keys, value, alias)
-    if not keys:
-        return _attach_global(stats, med, alias)
-    # Fresh key names keep the two sides of this self-join apart.
-    med = med.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], alias)
-    cond = [stats[k].eqNullSafe(med[f"_key{i}"]) for i, k in enumerate(keys)]
-    return stats.join(med, on=cond, how="left").select(*[stats[c] for c in stats.columns], med[alias])
-
-
-def _attach_global(stats: DataFrame, med: DataFrame, alias: str) -> DataFrame:
-    # Both sides hold at most one row: an equi-join on a constant key.
-    left = stats.withColumn("_one", F.lit(1))
-    right = med.withColumn("_one", F.lit(1))
-    return left.join(right, on="_one", how="left").drop("_one")

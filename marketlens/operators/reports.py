@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import phone_brand_report, price_band, round_half_away, rounded_ratio
-from .medians import with_medians
+from .medians import count_where, latest, value_stats
 
 
 def _priced(df: DataFrame) -> DataFrame:
@@ -21,17 +21,12 @@ def _priced(df: DataFrame) -> DataFrame:
 def category_summary(fact: DataFrame) -> DataFrame:
     """Per category over all history: count, rounded average and median price
     and the latest day as text; by count descending."""
-    stats = fact.groupBy("category").agg(
-        F.count(F.lit(1)).alias("listing_count"),
-        F.avg("price_kes").alias("avg_price_kes"),
-        F.max("scrape_date").alias("_latest"),
-    )
-    stats = with_medians(stats, fact, ["category"], "price_kes", "median_price_kes")
+    stats = value_stats(fact, ["category"], "price_kes", [latest("_latest", "scrape_date")])
     return stats.select(
         "category",
-        "listing_count",
-        round_half_away("avg_price_kes").alias("avg_price_kes"),
-        round_half_away("median_price_kes").alias("median_price_kes"),
+        F.col("n").alias("listing_count"),
+        round_half_away("avg").alias("avg_price_kes"),
+        round_half_away("median").alias("median_price_kes"),
         F.col("_latest").cast("string").alias("latest_scrape"),
     ).orderBy(F.col("listing_count").desc(), F.col("category").asc())
 
@@ -70,19 +65,13 @@ def price_tiers(fact: DataFrame) -> DataFrame:
 def cars_overview(fact: DataFrame) -> DataFrame:
     """One row over priced cars: count, rounded average and median, raw min and max."""
     cars = _priced(fact.where(F.col("category") == "cars")).select("price_kes")
-    stats = cars.agg(
-        F.count(F.lit(1)).alias("total_listings"),
-        F.avg("price_kes").alias("avg_price_kes"),
-        F.min("price_kes").alias("min_price_kes"),
-        F.max("price_kes").alias("max_price_kes"),
-    )
-    stats = with_medians(stats, cars, [], "price_kes", "median_price_kes")
+    stats = value_stats(cars, [], "price_kes")
     return stats.select(
-        "total_listings",
-        round_half_away("avg_price_kes").alias("avg_price_kes"),
-        round_half_away("median_price_kes").alias("median_price_kes"),
-        "min_price_kes",
-        "max_price_kes",
+        F.col("n").alias("total_listings"),
+        round_half_away("avg").alias("avg_price_kes"),
+        round_half_away("median").alias("median_price_kes"),
+        F.col("min").alias("min_price_kes"),
+        F.col("max").alias("max_price_kes"),
     )
 
 
@@ -157,17 +146,14 @@ def phones_overview(fact: DataFrame) -> DataFrame:
     and used counts (case-insensitive). No phones gives 0, NULL, NULL, 0, 0."""
     phones = fact.where(F.col("category") == "phones").select("price_kes", "condition")
     upper = F.upper("condition")
-    stats = phones.agg(
-        F.count(F.lit(1)).alias("total_listings"),
-        F.avg("price_kes").alias("avg_price_kes"),
-        F.count_if(upper == "NEW").alias("new_count"),
-        F.count_if(upper == "USED").alias("used_count"),
+    stats = value_stats(
+        phones, [], "price_kes",
+        [count_where("new_count", upper == "NEW"), count_where("used_count", upper == "USED")],
     )
-    stats = with_medians(stats, phones, [], "price_kes", "median_price_kes")
     return stats.select(
-        "total_listings",
-        round_half_away("avg_price_kes").alias("avg_price_kes"),
-        round_half_away("median_price_kes").alias("median_price_kes"),
+        F.col("n").alias("total_listings"),
+        round_half_away("avg").alias("avg_price_kes"),
+        round_half_away("median").alias("median_price_kes"),
         "new_count",
         "used_count",
     )
@@ -178,18 +164,13 @@ def brand_prices(fact: DataFrame) -> DataFrame:
     phones = _priced(fact.where(F.col("category") == "phones")).select(
         phone_brand_report("title").alias("brand"), "price_kes"
     )
-    stats = phones.groupBy("brand").agg(
-        F.count(F.lit(1)).alias("listing_count"),
-        F.min("price_kes").alias("min_price_kes"),
-        F.max("price_kes").alias("max_price_kes"),
-    )
-    stats = with_medians(stats, phones, ["brand"], "price_kes", "median_price_kes")
+    stats = value_stats(phones, ["brand"], "price_kes")
     return stats.select(
         "brand",
-        "listing_count",
-        round_half_away("min_price_kes").alias("min_price_kes"),
-        round_half_away("median_price_kes").alias("median_price_kes"),
-        round_half_away("max_price_kes").alias("max_price_kes"),
+        F.col("n").alias("listing_count"),
+        round_half_away("min").alias("min_price_kes"),
+        round_half_away("median").alias("median_price_kes"),
+        round_half_away("max").alias("max_price_kes"),
     ).orderBy(F.col("listing_count").desc(), F.col("brand").asc())
 
 

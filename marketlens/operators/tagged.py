@@ -12,7 +12,7 @@ from ..functions import (
     phone_brand_report,
     round_half_away,
 )
-from .medians import with_medians
+from .medians import value_stats
 
 
 def _cars(fact: DataFrame) -> DataFrame:
@@ -79,9 +79,7 @@ def car_make_city_prices(fact: DataFrame, min_rows: int = 5) -> DataFrame:
     priced = _cars(fact).where(
         F.col("price_kes").isNotNull() & F.col("location").isNotNull() & (F.col("location") != "Unknown")
     ).select(car_make_closed("title").alias("make"), "location", "price_kes")
-    stats = priced.groupBy("make", "location").agg(F.count(F.lit(1)).alias("listing_count"))
-    stats = stats.where(F.col("listing_count") >= min_rows)
-    stats = with_medians(stats, priced, ["make", "location"], "price_kes", "median_price_kes")
+    stats = value_stats(priced, ["make", "location"], "price_kes").where(F.col("n") >= min_rows)
     return stats.select(
-        "make", "location", "listing_count", round_half_away("median_price_kes", 2).alias("median_price_kes")
+        "make", "location", F.col("n").alias("listing_count"), round_half_away("median", 2).alias("median_price_kes")
     )
