@@ -18,7 +18,7 @@ from .operators import approx, feed, history, identity, loads, marts, pages, qua
 from .operators import condition_model as cond_model
 from .plans import build, daily, extract, load
 from .schemas import LISTING_FIELDS
-from .session import new_run_folder
+from .session import materialize, new_run_folder
 from .sources import staging_csv
 from .sources.raw_store import RawStore
 from .sources import pages as pages_source
@@ -40,15 +40,9 @@ def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    staged = _staged(spark, data_dir)
-    fact = staging.fct_listings(staged)
-    return {
-        "stage_listings": staged,
-        "fct_listings": fact,
-        "price_by_location": marts.price_by_location(fact),
-        "category_volume": marts.category_volume(fact),
-        "cars_by_make": marts.cars_by_make(fact),
-    }
+    # Staged rows feed all five models: compute them once.
+    staged = materialize(_staged(spark, data_dir))
+    return daily.build_models(staging.fct_listings(staged), staged)
 
 
 def _latest_day(df: DataFrame, column: str):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import car_make_closed, round_half_away, rounded_ratio
+from .ordering import order_small
 from .medians import count_where, latest, value_stats
 
 CARS_BY_MAKE_TOP = 20
@@ -80,7 +81,7 @@ def category_volume(fact: DataFrame) -> DataFrame:
         "used_count",
         "unknown_count",
         rounded_ratio("new_count", F.col("new_count") + F.col("used_count"), 100, 2).alias("pct_new"),
-    ).orderBy(F.col("scrape_date").desc(), F.col("category").asc())
+    ).transform(lambda d: order_small(d, F.col("scrape_date").desc(), F.col("category").asc()))
 
 
 def price_by_location(fact: DataFrame, min_rows: int = MIN_LOCATION_ROWS) -> DataFrame:
@@ -98,4 +99,4 @@ def price_by_location(fact: DataFrame, min_rows: int = MIN_LOCATION_ROWS) -> Dat
         round_half_away("median", 2).alias("median_price_kes"),
         round_half_away("min", 2).alias("min_price_kes"),
         round_half_away("max", 2).alias("max_price_kes"),
-    ).orderBy(F.col("category").asc_nulls_last(), F.col("listing_count").desc(), F.col("location").asc())
+    ).transform(lambda d: order_small(d, F.col("category").asc_nulls_last(), F.col("listing_count").desc(), F.col("location").asc()))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import phone_brand_report, price_band, round_half_away, rounded_ratio
+from .ordering import order_small
 from .medians import count_where, latest, value_stats
 
 
@@ -28,7 +29,7 @@ def category_summary(fact: DataFrame) -> DataFrame:
         round_half_away("avg").alias("avg_price_kes"),
         round_half_away("median").alias("median_price_kes"),
         F.col("_latest").cast("string").alias("latest_scrape"),
-    ).orderBy(F.col("listing_count").desc(), F.col("category").asc())
+    ).transform(lambda d: order_small(d, F.col("listing_count").desc(), F.col("category").asc()))
 
 
 def daily_volume(category_volume: DataFrame, rows: int = 30) -> DataFrame:
@@ -58,7 +59,7 @@ def price_tiers(fact: DataFrame) -> DataFrame:
         fact.where(F.col("price_category") != "unknown")
         .groupBy("category", "price_category")
         .agg(F.count(F.lit(1)).alias("count"))
-        .orderBy(F.col("category").asc(), F.col("count").desc(), F.col("price_category").asc())
+        .transform(lambda d: order_small(d, F.col("category").asc(), F.col("count").desc(), F.col("price_category").asc()))
     )
 
 
@@ -94,7 +95,7 @@ def cars_price_buckets(fact: DataFrame) -> DataFrame:
         .groupBy("sort_order", "price_range")
         .agg(F.count(F.lit(1)).alias("listing_count"))
         .select("price_range", "listing_count", "sort_order")
-        .orderBy("sort_order")
+        .transform(lambda d: order_small(d, "sort_order"))
     )
 
 
@@ -109,7 +110,7 @@ def top_makes(cars_by_make: DataFrame, top: int = 20) -> DataFrame:
             round_half_away("median_price_kes").alias("median_price_kes"),
             "rank",
         )
-        .orderBy("rank")
+        .transform(lambda d: order_small(d, "rank"))
     )
 
 
@@ -137,7 +138,7 @@ def cars_price_tiers(fact: DataFrame) -> DataFrame:
         fact.where(F.col("category") == "cars")
         .groupBy("price_category")
         .agg(F.count(F.lit(1)).alias("listing_count"))
-        .orderBy(F.col("listing_count").desc(), F.col("price_category").asc())
+        .transform(lambda d: order_small(d, F.col("listing_count").desc(), F.col("price_category").asc()))
     )
 
 
@@ -171,7 +172,7 @@ def brand_prices(fact: DataFrame) -> DataFrame:
         round_half_away("min").alias("min_price_kes"),
         round_half_away("median").alias("median_price_kes"),
         round_half_away("max").alias("max_price_kes"),
-    ).orderBy(F.col("listing_count").desc(), F.col("brand").asc())
+    ).transform(lambda d: order_small(d, F.col("listing_count").desc(), F.col("brand").asc()))
 
 
 def condition_breakdown(fact: DataFrame) -> DataFrame:
@@ -187,7 +188,7 @@ def condition_breakdown(fact: DataFrame) -> DataFrame:
         "condition",
         "listing_count",
         rounded_ratio("listing_count", total, 100, 1).alias("pct"),
-    ).orderBy(F.col("listing_count").desc(), F.col("condition").asc())
+    ).transform(lambda d: order_small(d, F.col("listing_count").desc(), F.col("condition").asc()))
 
 
 def phones_by_city(price_by_location: DataFrame, top: int = 10) -> DataFrame:
@@ -206,5 +207,5 @@ def phones_tiers(fact: DataFrame) -> DataFrame:
         .groupBy("price_category")
         .agg(F.count(F.lit(1)).alias("listing_count"), F.avg("price_kes").alias("_avg"))
         .select("price_category", "listing_count", round_half_away("_avg").alias("avg_price_kes"))
-        .orderBy(F.col("listing_count").desc(), F.col("price_category").asc())
+        .transform(lambda d: order_small(d, F.col("listing_count").desc(), F.col("price_category").asc()))
     )

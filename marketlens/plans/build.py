@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import marts, quality, reports, staging
+from ..schemas import LISTING_FIELDS
 from ..sources.raw_store import _hadoop_path
 
 MART_TABLES = ("fct_listings", "cars_by_make", "category_volume", "price_by_location")
@@ -83,7 +84,8 @@ def build_marts(raw: DataFrame, store: MartStore, raise_on_failure: bool = True)
     }
     for name, build in builders.items():
         build(fact).write.mode("errorifexists").parquet(store.version_path(version, name))
-    models = {"stage_listings": spark.table(STAGED_VIEW)}
+    # The staged rows are the fact table without its tier column.
+    models = {"stage_listings": fact.select(*LISTING_FIELDS)}
     models.update({name: spark.read.parquet(store.version_path(version, name)) for name in MART_TABLES})
     checks = quality.quality_checks(models).collect()
     passed = all(r["passed"] for r in checks)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.rules import CATEGORIES
-from ..operators import loads, quality, staging
+from ..operators import loads, marts, quality, staging
+from ..session import materialize
 from ..sources import staging_csv
 from ..sources.raw_store import RawStore
 from . import build, extract, load
@@ -27,10 +28,11 @@ def run_summary(raw: DataFrame, day, checks: DataFrame | None = None) -> DataFra
     loaded = counts.where(F.col("category").isin("total", *CATEGORIES)).select(
         F.concat(F.lit("rows_loaded_"), F.col("category")).alias("metric"), F.col("rows").alias("value")
     )
-    fact = staging.fct_listings(staging.stage_listings(raw))
+    staged = materialize(staging.stage_listings(raw))
+    fact = staging.fct_listings(staged)
     fact_rows = fact.agg(F.count(F.lit(1)).alias("value")).select(F.lit("fact_rows").alias("metric"), "value")
     if checks is None:
-        checks = quality.quality_checks(build_models(fact, staging.stage_listings(raw)))
+        checks = quality.quality_checks(build_models(fact, staged))
     tallies = checks.agg(
         F.count_if(F.col("passed")).alias("checks_passed"), F.count_if(~F.col("passed")).alias("checks_failed")
     ).select(F.explode(F.array(
@@ -43,8 +45,7 @@ def run_summary(raw: DataFrame, day, checks: DataFrame | None = None) -> DataFra
 
 
 def build_models(fact: DataFrame, staged: DataFrame) -> dict[str, DataFrame]:
-    from ..operators import marts
-
+    """The five checked models, from one staged table and its fact table."""
     return {
         "stage_listings": staged,
         "fct_listings": fact,

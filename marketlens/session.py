@@ -65,3 +65,11 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 
 def _strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
+
+
+def materialize(df):
+    """Write `df` to the checkpoint folder and return a DataFrame reading it,
+    so several consumers share one computation and a lost executor does not
+    replay the lineage."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
