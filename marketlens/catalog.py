@@ -460,7 +460,7 @@ def daily_run(spark, data_dir):
         F.lit(None).cast("long").alias("file_id"), F.lit(None).cast("int").alias("line_no"), "*",
         F.lit(daily.DAILY_SHARD).alias("shard"),
     )
-    store.replace_slices(seed, [])
+    store.initialize(seed)
     captures = pages_source.read_captures(spark, _pages_path(data_dir))
     return daily.daily_run(
         spark, captures, _latest_capture_day(spark, data_dir), store,

@@ -21,18 +21,20 @@ from . import build, extract, load
 DAILY_SHARD = "shard-000"
 
 
-def run_summary(raw: DataFrame, day, checks: DataFrame | None = None) -> DataFrame:
+def run_summary(raw: DataFrame, day, checks: DataFrame | None = None, fact: DataFrame | None = None) -> DataFrame:
     """Seven metrics: rows stored on `day` in total and per category, fact
-    rows, and data checks passed and failed."""
+    rows, and data checks passed and failed. `checks` and `fact` may come
+    from a build that already computed them."""
     counts = loads.load_counts(raw, day)
     loaded = counts.where(F.col("category").isin("total", *CATEGORIES)).select(
         F.concat(F.lit("rows_loaded_"), F.col("category")).alias("metric"), F.col("rows").alias("value")
     )
-    staged = materialize(staging.stage_listings(raw))
-    fact = staging.fct_listings(staged)
+    if fact is None or checks is None:
+        staged = materialize(staging.stage_listings(raw))
+        fact = staging.fct_listings(staged)
+        if checks is None:
+            checks = quality.quality_checks(build_models(fact, staged))
     fact_rows = fact.agg(F.count(F.lit(1)).alias("value")).select(F.lit("fact_rows").alias("metric"), "value")
-    if checks is None:
-        checks = quality.quality_checks(build_models(fact, staged))
     tallies = checks.agg(
         F.count_if(F.col("passed")).alias("checks_passed"), F.count_if(~F.col("passed")).alias("checks_failed")
     ).select(F.explode(F.array(
@@ -92,4 +94,4 @@ def daily_run(
     raw = store.read().drop("file_id", "line_no", "shard")
     result = build.build_marts(raw, marts_store, raise_on_failure=False)
     checks = spark.createDataFrame(result.checks, "model string, column_name string, check string, violations long, passed boolean")
-    return run_summary(raw, run_date, checks)
+    return run_summary(raw, run_date, checks, result.fact)

@@ -43,7 +43,7 @@ def load_runs(
         chosen = plan.where(F.col("state") == "written").select("file_id")
         rejects = loads.load_rejects(day_files.join(chosen, "file_id", "left_semi"), lines)
         (
-            rejects.write.mode("overwrite")
+            rejects.repartition("run_date").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_date")
             .parquet(rejects_path)

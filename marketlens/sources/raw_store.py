@@ -61,6 +61,17 @@ class RawStore:
             empty = self.spark.createDataFrame([], STORE_SCHEMA)
             empty.write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(self.path)
 
+    def initialize(self, rows: DataFrame) -> None:
+        """Create a new store holding `rows` (with their own loaded_at) in one
+        plain partitioned write; fails if the store already exists."""
+        (
+            rows.select(*DATA_COLUMNS, *PARTITIONS)
+            .repartition(*PARTITIONS)
+            .write.mode("errorifexists")
+            .partitionBy(*PARTITIONS)
+            .parquet(self.path)
+        )
+
     def read(self) -> DataFrame:
         return self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
 
@@ -82,6 +93,10 @@ class RawStore:
         stamped = stamped.withColumn(
             "title", F.when(bad, F.raise_error(F.lit(_NOT_NULL_MESSAGE))).otherwise(F.col("title"))
         ).select(*DATA_COLUMNS, *PARTITIONS)
+        # Cluster rows by slice so each slice is written as one file by one
+        # task. A slice is one shard's file for one day, so its size is
+        # bounded by what a single crawler shard writes.
+        stamped = stamped.repartition(*PARTITIONS)
         try:
             (
                 stamped.write.mode("overwrite")
