@@ -1,10 +1,11 @@
 """Staging CSV files: one per category, overwritten on each run.
 
 Each category's file is a folder of CSV parts (Spark's layout, written in
-parallel): UTF-8, a header with the ten listing fields in order, NULL as an
-empty field, doubled quotes inside quoted values, and no trimming, so quotes,
-commas, line breaks and outer spaces survive a round trip. A category with
-no listings still gets a header-only file.
+parallel): UTF-8, a header with the ten listing fields in order, NULL and the
+empty string both as an empty field (which reads back as NULL), doubled
+quotes inside quoted values, and no trimming, so quotes, commas, line breaks
+and outer spaces survive a round trip. A category with no listings still
+gets a header-only file.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ WRITE_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -149,6 +149,7 @@ def test_staging_csv_round_trip(spark, folder):
     assert float(got["test-001"]["price_kes"]) == 1200000.0
     assert got["test-003"]["description_snippet"] is None
     assert got["test-001"]["scrape_date"] == "2026-02-01"
+    assert got["test-001"]["description_snippet"] is None
     header = None
     for name in os.listdir(paths["property"]):
         if name.endswith(".csv"):
