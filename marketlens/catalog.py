@@ -341,7 +341,8 @@ def replay_staging_loads(spark, data_dir):
     store = RawStore(spark, f"{run}/raw_store")
     log = load.RunLog(spark, f"{run}/completed_runs")
     out = load.replay_staging_loads(
-        spark, _files(spark, data_dir), _lines(spark, data_dir), store, log, rejects_path=f"{run}/rejects"
+        spark, _files(spark, data_dir), _lines(spark, data_dir), store, log, rejects_path=f"{run}/rejects",
+        lines_folder=f"{run}/lines_by_run",
     )
     return out.select("file_id", "line_no", *LISTING_FIELDS)
 

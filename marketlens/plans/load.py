@@ -13,6 +13,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.rules import CATEGORIES
 from ..operators import loads
@@ -101,6 +102,25 @@ class RunLog:
         self.spark.createDataFrame(rows, "run_date date").coalesce(1).write.mode("append").parquet(self.path)
 
 
+def lines_by_run(spark: SparkSession, files: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
+    """Staging lines tagged with their file's run date, written once to
+    `folder` partitioned by run_date so each later batch reads only its own
+    days. A completed copy from an earlier, stopped attempt is reused."""
+    marker, fs = _hadoop_path(spark, f"{folder}/_SUCCESS")
+    if not fs.exists(marker):
+        tagged = lines.join(files.select("file_id", "run_date"), "file_id")
+        # Spread each day over several tasks by file, so a large day does
+        # not land in one task and each task writes few folders.
+        (
+            tagged.repartition("run_date", "file_id")
+            .write.mode("overwrite")
+            .partitionBy("run_date")
+            .parquet(folder)
+        )
+    schema = T.StructType(list(lines.schema.fields) + [T.StructField("run_date", T.DateType())])
+    return spark.read.schema(schema).parquet(folder)
+
+
 def replay_staging_loads(
     spark: SparkSession,
     files: DataFrame,
@@ -109,15 +129,23 @@ def replay_staging_loads(
     run_log: RunLog,
     rejects_path: str | None = None,
     batch_days: int = 31,
+    lines_folder: str | None = None,
 ) -> DataFrame:
     """Rebuild the store by loading every run in run-date order, in batches;
-    a restart skips the runs the log records as completed."""
+    a restart skips the runs the log records as completed. With
+    `lines_folder`, the lines are first laid out by run date there, so each
+    batch scans only its own days instead of every line."""
     all_runs = _dates(r["run_date"] for r in files.select("run_date").distinct().collect())
     done = run_log.completed()
     pending = [d for d in all_runs if d not in done]
     store.create_if_absent()
+    by_run = lines_by_run(spark, files, lines, lines_folder) if lines_folder and pending else None
     for start in range(0, len(pending), batch_days):
         batch = pending[start:start + batch_days]
-        load_runs(spark, files, lines, batch, store, rejects_path)
+        batch_lines = lines
+        if by_run is not None:
+            days = [F.lit(d).cast("date") for d in batch]
+            batch_lines = by_run.where(F.col("run_date").isin(days)).drop("run_date")
+        load_runs(spark, files, batch_lines, batch, store, rejects_path)
         run_log.record(batch)
     return store.read()

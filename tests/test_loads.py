@@ -112,7 +112,7 @@ def test_replay_resumes_after_a_stop(spark, files, lines, folder):
     # Stop after the first run: only D1 is loaded and recorded.
     load.load_runs(spark, files, lines, [D1], resumed)
     log.record([D1])
-    load.replay_staging_loads(spark, files, lines, resumed, log)
+    load.replay_staging_loads(spark, files, lines, resumed, log, lines_folder=f"{folder}/by_run")
     assert _stored(resumed) == _stored(full)
     assert log.completed() == {D1, D2}
     # Replaying again changes nothing.
