@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..operators import marts, quality, reports, staging
 from ..schemas import LISTING_FIELDS
 from ..sources.raw_store import _hadoop_path
+from .concurrency import run_concurrently
 
 MART_TABLES = ("fct_listings", "cars_by_make", "category_volume", "price_by_location")
 STAGED_VIEW = "stage_listings"
@@ -82,8 +83,10 @@ def build_marts(raw: DataFrame, store: MartStore, raise_on_failure: bool = True)
         "category_volume": marts.category_volume,
         "price_by_location": marts.price_by_location,
     }
-    for name, build in builders.items():
-        build(fact).write.mode("errorifexists").parquet(store.version_path(version, name))
+    run_concurrently([
+        (lambda n=name, b=build: b(fact).write.mode("errorifexists").parquet(store.version_path(version, n)))
+        for name, build in builders.items()
+    ])
     # The staged rows are the fact table without its tier column.
     models = {"stage_listings": fact.select(*LISTING_FIELDS)}
     models.update({name: spark.read.parquet(store.version_path(version, name)) for name in MART_TABLES})
@@ -135,9 +138,11 @@ def publish_reports(store: MartStore, out_root: str) -> DataFrame:
     returns (report_name, rows, path) per result set."""
     spark = store.spark
     tables = {name: store.read(name) for name in MART_TABLES}
-    rows = []
-    for name, build in REPORTS.items():
+
+    def write_report(name, build):
         path = f"{out_root}/{name}"
         build(tables).coalesce(1).write.mode("overwrite").parquet(path)
-        rows.append((name, spark.read.parquet(path).count(), path))
+        return name, spark.read.parquet(path).count(), path
+
+    rows = run_concurrently([(lambda n=name, b=build: write_report(n, b)) for name, build in REPORTS.items()])
     return spark.createDataFrame(rows, "report_name string, rows long, path string")

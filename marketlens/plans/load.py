@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from ..functions.rules import CATEGORIES
 from ..operators import loads
 from ..sources.raw_store import RawStore, _hadoop_path
+from .concurrency import run_concurrently
 
 
 def _dates(values) -> list[datetime.date]:
@@ -40,16 +41,18 @@ def load_runs(
     plan_rows = plan.collect()
     emptied = [(r["run_date"], r["category"], r["shard"]) for r in plan_rows if r["state"] == "header_only"]
     rows = loads.accepted_rows(plan, lines)
+    actions = [lambda: store.replace_slices(rows, emptied)]
     if rejects_path is not None:
         chosen = plan.where(F.col("state") == "written").select("file_id")
         rejects = loads.load_rejects(day_files.join(chosen, "file_id", "left_semi"), lines)
-        (
-            rejects.repartition("run_date").write.mode("overwrite")
+        actions.append(
+            lambda: rejects.repartition("run_date").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_date")
             .parquet(rejects_path)
         )
-    store.replace_slices(rows, emptied)
+    # The store and the quarantine are independent outputs: write both at once.
+    run_concurrently(actions)
 
 
 def rows_loaded(spark: SparkSession, files: DataFrame, store: RawStore, run_date) -> DataFrame:
