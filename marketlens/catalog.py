@@ -477,3 +477,7 @@ def condition_model(spark, data_dir):
     fact = _fact(spark, data_dir)
     trained = cond_model.train_condition_model(fact)
     return cond_model.fill_conditions(fact, trained)
+
+
+def make_price_trend(spark, data_dir):
+    return tagged.make_price_trend(_fact(spark, data_dir))

@@ -363,3 +363,7 @@ FROM fct GROUP BY ALL"""
 APPROX_MEDIAN_EXACT_COUNTS_SQL = _with(STAGED) + f"""
 SELECT {CLOSED_MAKE} AS make, count(*) AS listing_count
 FROM fct WHERE category = 'cars' AND price_kes IS NOT NULL GROUP BY ALL"""
+
+MAKE_PRICE_TREND_SQL = _with(STAGED) + f"""
+SELECT scrape_date, {CLOSED_MAKE} AS make, count(*) AS listing_count, round(median(price_kes), 2) AS median_price_kes
+FROM fct WHERE category = 'cars' AND price_kes IS NOT NULL GROUP BY ALL"""

@@ -83,3 +83,16 @@ def car_make_city_prices(fact: DataFrame, min_rows: int = 5) -> DataFrame:
     return stats.select(
         "make", "location", F.col("n").alias("listing_count"), round_half_away("median", 2).alias("median_price_kes")
     )
+
+
+def make_price_trend(fact: DataFrame) -> DataFrame:
+    """Per (day, closed-list make): priced car rows and their exact median
+    price (2 places), for charting how asking prices move over time."""
+    priced = _cars(fact).where(F.col("price_kes").isNotNull()).select(
+        "scrape_date", car_make_closed("title").alias("make"), "price_kes"
+    )
+    stats = value_stats(priced, ["scrape_date", "make"], "price_kes")
+    return stats.select(
+        "scrape_date", "make", F.col("n").alias("listing_count"),
+        round_half_away("median", 2).alias("median_price_kes"),
+    )

@@ -26,6 +26,7 @@ EXACT = {
     "brand_tagger_disagreement": ref.BRAND_TAGGER_DISAGREEMENT_SQL,
     "make_daily_volume": ref.MAKE_DAILY_VOLUME_SQL,
     "car_make_city_prices": ref.CAR_MAKE_CITY_PRICES_SQL,
+    "make_price_trend": ref.MAKE_PRICE_TREND_SQL,
     "category_summary": ref.CATEGORY_SUMMARY_SQL,
     "daily_volume": ref.DAILY_VOLUME_SQL,
     "total_stats": ref.TOTAL_STATS_SQL,
