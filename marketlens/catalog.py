@@ -481,3 +481,7 @@ def condition_model(spark, data_dir):
 
 def make_price_trend(spark, data_dir):
     return tagged.make_price_trend(_fact(spark, data_dir))
+
+
+def seller_activity(spark, data_dir):
+    return pages.seller_activity(_usable_pages(spark, data_dir))

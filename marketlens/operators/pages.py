@@ -179,3 +179,24 @@ def extract_listings(pages: DataFrame, run_date, origin: str = DEFAULT_ORIGIN, c
     return first_seen(listings, keys=("category", "listing_id"), order=("page_num", "slot")).select(
         *LISTING_FIELDS
     )
+
+
+def seller_activity(pages: DataFrame) -> DataFrame:
+    """Distinct adverts per seller guid, run date and category, from the
+    seller objects in each page's chosen capture, to spot dealers.
+
+    Counting goes through (seller, advert) pairs with map-side combining, so
+    a seller with a large share of all adverts is reduced before the shuffle.
+    """
+    chosen = pick_capture(pages)
+    adverts = explode_adverts(chosen, keep=("capture_id", "run_date", "category"))
+    v = F.parse_json("advert")
+    pairs = adverts.select(
+        "run_date", "category",
+        _text(v, "$.seller.guid").alias("seller_guid"),
+        _text(v, "$.guid").alias("advert_guid"),
+    ).where(F.col("seller_guid").isNotNull() & F.col("advert_guid").isNotNull())
+    distinct_pairs = pairs.dropDuplicates(["run_date", "category", "seller_guid", "advert_guid"])
+    return distinct_pairs.groupBy("run_date", "category", "seller_guid").agg(
+        F.count(F.lit(1)).alias("advert_count")
+    )
