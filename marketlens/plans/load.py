@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from ..functions.rules import CATEGORIES
 from ..operators import loads
-from ..sources.raw_store import RawStore, _hadoop_path
+from ..sources.raw_store import FILES_PER_SLICE, RawStore, _hadoop_path
 from .concurrency import run_concurrently
 
 
@@ -112,10 +112,11 @@ def lines_by_run(spark: SparkSession, files: DataFrame, lines: DataFrame, folder
     marker, fs = _hadoop_path(spark, f"{folder}/_SUCCESS")
     if not fs.exists(marker):
         tagged = lines.join(files.select("file_id", "run_date"), "file_id")
-        # Spread each day over several tasks by file, so a large day does
+        # Spread each day over a few hash buckets, so a large day or file does
         # not land in one task and each task writes few folders.
+        bucket = F.pmod(F.xxhash64("file_id", "line_no"), F.lit(FILES_PER_SLICE))
         (
-            tagged.repartition("run_date", "file_id")
+            tagged.repartition("run_date", bucket)
             .write.mode("overwrite")
             .partitionBy("run_date")
             .parquet(folder)

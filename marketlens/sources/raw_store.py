@@ -31,9 +31,19 @@ STORE_SCHEMA = T.StructType(
 )
 DATA_COLUMNS = [f.name for f in STORE_SCHEMA.fields if f.name not in PARTITIONS]
 NOT_NULL = ("title", "category", "scrape_date", "loaded_at")
+# Each slice is written by up to this many tasks (one file each), so a slice
+# holding a large share of a load is split instead of landing in one task.
+FILES_PER_SLICE = 4
 _NOT_NULL_MESSAGE = "a row breaks the raw store's not-null rules (title, category, scrape_date)"
 
 
+def spread_by_slice(rows: DataFrame, files_per_slice: int = FILES_PER_SLICE) -> DataFrame:
+    """Cluster rows by slice, spread over a few hash buckets per slice: few
+    files per slice, and no slice is written by a single task."""
+    bucket = F.pmod(F.xxhash64("file_id", "line_no", "listing_url", "scraped_at"), F.lit(files_per_slice))
+    return rows.repartition(*PARTITIONS, bucket)
+
+
 class RawStoreError(RuntimeError):
     """Raised when rows would break the raw store's not-null rules."""
 
@@ -65,8 +75,7 @@ class RawStore:
         """Create a new store holding `rows` (with their own loaded_at) in one
         plain partitioned write; fails if the store already exists."""
         (
-            rows.select(*DATA_COLUMNS, *PARTITIONS)
-            .repartition(*PARTITIONS)
+            spread_by_slice(rows.select(*DATA_COLUMNS, *PARTITIONS))
             .write.mode("errorifexists")
             .partitionBy(*PARTITIONS)
             .parquet(self.path)
@@ -93,10 +102,7 @@ class RawStore:
         stamped = stamped.withColumn(
             "title", F.when(bad, F.raise_error(F.lit(_NOT_NULL_MESSAGE))).otherwise(F.col("title"))
         ).select(*DATA_COLUMNS, *PARTITIONS)
-        # Cluster rows by slice so each slice is written as one file by one
-        # task. A slice is one shard's file for one day, so its size is
-        # bounded by what a single crawler shard writes.
-        stamped = stamped.repartition(*PARTITIONS)
+        stamped = spread_by_slice(stamped)
         try:
             (
                 stamped.write.mode("overwrite")
