@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from ..functions.rules import CATEGORIES
 from ..operators import loads
-from ..sources.raw_store import FILES_PER_SLICE, RawStore, _hadoop_path
+from ..sources.raw_store import RawStore, _hadoop_path
 from .concurrency import run_concurrently
 
 
@@ -46,7 +46,7 @@ def load_runs(
         chosen = plan.where(F.col("state") == "written").select("file_id")
         rejects = loads.load_rejects(day_files.join(chosen, "file_id", "left_semi"), lines)
         actions.append(
-            lambda: rejects.repartition("run_date").write.mode("overwrite")
+            lambda: rejects.hint("rebalance", "run_date").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_date")
             .parquet(rejects_path)
@@ -112,11 +112,10 @@ def lines_by_run(spark: SparkSession, files: DataFrame, lines: DataFrame, folder
     marker, fs = _hadoop_path(spark, f"{folder}/_SUCCESS")
     if not fs.exists(marker):
         tagged = lines.join(files.select("file_id", "run_date"), "file_id")
-        # Spread each day over a few hash buckets, so a large day or file does
-        # not land in one task and each task writes few folders.
-        bucket = F.pmod(F.xxhash64("file_id", "line_no"), F.lit(FILES_PER_SLICE))
+        # Cluster by day for few files per day; adaptive execution splits a
+        # day that holds a large share of the lines over several tasks.
         (
-            tagged.repartition("run_date", bucket)
+            tagged.hint("rebalance", "run_date")
             .write.mode("overwrite")
             .partitionBy("run_date")
             .parquet(folder)

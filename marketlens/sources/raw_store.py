@@ -31,17 +31,15 @@ STORE_SCHEMA = T.StructType(
 )
 DATA_COLUMNS = [f.name for f in STORE_SCHEMA.fields if f.name not in PARTITIONS]
 NOT_NULL = ("title", "category", "scrape_date", "loaded_at")
-# Each slice is written by up to this many tasks (one file each), so a slice
-# holding a large share of a load is split instead of landing in one task.
-FILES_PER_SLICE = 4
+
 _NOT_NULL_MESSAGE = "a row breaks the raw store's not-null rules (title, category, scrape_date)"
 
 
-def spread_by_slice(rows: DataFrame, files_per_slice: int = FILES_PER_SLICE) -> DataFrame:
-    """Cluster rows by slice, spread over a few hash buckets per slice: few
-    files per slice, and no slice is written by a single task."""
-    bucket = F.pmod(F.xxhash64("file_id", "line_no", "listing_url", "scraped_at"), F.lit(files_per_slice))
-    return rows.repartition(*PARTITIONS, bucket)
+def spread_by_slice(rows: DataFrame) -> DataFrame:
+    """Cluster rows by slice before a partitioned write, so each slice gets
+    few files. The rebalance hint lets adaptive execution split a slice that
+    holds a large share of the load over several tasks and merge small ones."""
+    return rows.hint("rebalance", *PARTITIONS)
 
 
 class RawStoreError(RuntimeError):
