@@ -78,3 +78,10 @@ def test_plans_stay_in_the_jvm_and_push_filters_down(spark, sf_small):
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(scrape_date), EqualTo(scrape_date," in plan
     assert "ReadSchema: struct<title:string,scrape_date:date>" in plan or "ReadSchema: struct<title:string>" in plan
+
+
+def test_first_row_per_key_is_limited_before_the_shuffle(spark, sf_small):
+    for df in (staging.stage_listings(read_table(spark, sf_small, "raw_listings")),
+               catalog.feed_to_listings(spark, sf_small)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "WindowGroupLimit" in plan and "Partial" in plan
