@@ -19,6 +19,10 @@ from ..schemas import AD_PAGES, ADVERT_FEED, RAW_LISTINGS
 from ..session import new_run_folder
 from ..sources.tables import table_path
 
+# Files read per micro-batch: bounded so one batch never swallows a whole
+# backlog, large enough that many small arriving files are read together.
+FILES_PER_TRIGGER = 1000
+
 
 def _stream(spark: SparkSession, schema, path: str, base_path: str | None, files_per_trigger: int) -> DataFrame:
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
@@ -35,7 +39,7 @@ def _run(query) -> None:
 
 def stream_listing_counts(
     spark: SparkSession, source: str, sink: str, checkpoint: str,
-    base_path: str | None = None, files_per_trigger: int = 1,
+    base_path: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Running count of raw rows per (cleaned category, scrape_date), late
     rows included: there is no watermark, so no row is dropped for lateness.
@@ -63,7 +67,7 @@ def stream_listing_counts(
 
 def stream_page_extract(
     spark: SparkSession, source: str, sink: str, checkpoint: str,
-    base_path: str | None = None, files_per_trigger: int = 1,
+    base_path: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Decode captures into (capture_id, slot, advert) rows as they arrive.
     The file sink's commit log makes each capture's rows land exactly once."""
@@ -83,7 +87,7 @@ def stream_page_extract(
 
 def stream_first_seen(
     spark: SparkSession, source: str, sink: str, checkpoint: str,
-    base_path: str | None = None, files_per_trigger: int = 1,
+    base_path: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """First sighting of each (category, listing id) over the whole feed.
 
