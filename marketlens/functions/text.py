@@ -114,8 +114,9 @@ def utc_iso_text(ts: Column | str) -> Column:
     return F.when(ts.isNotNull(), text)
 
 
-# A plain finite decimal or exponent number, as text.
-PLAIN_NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A plain number as text: optional sign, digits, optional fraction (a dot and
+# digits), optional exponent.
+PLAIN_NUMBER_RE = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
 def plain_number(c: Column | str) -> Column:

@@ -32,7 +32,7 @@ def parse_price_sql(v: str) -> str:
 def plain_number_sql(v: str) -> str:
     s = _strip(v)
     return (
-        f"(CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"(CASE WHEN regexp_full_match({s}, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') "
         f"THEN TRY_CAST({s} AS DOUBLE) END)"
     )
 

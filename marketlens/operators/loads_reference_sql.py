@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from .reference_sql import _strip
 
-_NUMBER = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
+_NUMBER = "'[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?'"
 
 
 def plain_number_sql(v: str) -> str:

@@ -205,7 +205,9 @@ def test_time_text_ignores_session_time_zone(spark):
 def test_plain_number_and_iso_date(spark):
     df = spark.createDataFrame([("1200000.0", "2026-02-28"), ("1.200000E6", "2026/02/30"), (" 4500 ", "2026-02-30"),
                                 ("KSh 5,000", "05/02/2026"), ("12d", "2026-13-01"), ("1_000", "yesterday"),
-                                ("NaN", ""), ("", None), ("inf", "2024-02-29")], "p string, d string")
+                                ("NaN", ""), ("", None), ("inf", "2024-02-29"), (".5", None), ("5.", None),
+                                ("-2e-3", None)], "p string, d string")
     got = [tuple(r) for r in df.select(mf.plain_number("p"), mf.iso_date("d").cast("string")).collect()]
     assert got == [(1200000.0, "2026-02-28"), (1200000.0, None), (4500.0, None), (None, None), (None, None),
-                   (None, None), (None, None), (None, None), (None, "2024-02-29")]
+                   (None, None), (None, None), (None, None), (None, "2024-02-29"), (None, None), (None, None),
+                   (-0.002, None)]
