@@ -41,7 +41,12 @@ def daily_extract_listings(
         raise UnknownCategoryError(f"unknown categories: {', '.join(unknown)}")
     day = F.lit(run_date).cast("date")
     run_captures = captures.where(F.col("run_date") == day)
-    coverage = page_ops.coverage(run_captures, min_pages, CATEGORIES).where(F.col("category").isin(list(categories)))
+    coverage = page_ops.coverage(run_captures, min_pages, CATEGORIES)
+    # The coverage report (expected pages without HTML or payload, and pages
+    # of unknown categories) is written beside the run's staging files.
+    coverage_table = f"{staging_folder}/_page_coverage.parquet"
+    coverage.write.mode("overwrite").parquet(coverage_table)
+    coverage = captures.sparkSession.read.parquet(coverage_table)
     usable = run_captures.where(F.col("html").isNotNull())
     listings = page_ops.extract_listings(usable, run_date, origin, categories)
     # Decode once: the listings become a work table that the per-category
