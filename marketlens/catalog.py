@@ -200,6 +200,10 @@ def price_changes(spark, data_dir):
     return history.price_changes(_fact(spark, data_dir))
 
 
+def price_drop_listings(spark, data_dir):
+    return history.price_drop_listings(_fact(spark, data_dir))
+
+
 def new_listings_daily(spark, data_dir):
     return history.new_listings_daily(_fact(spark, data_dir))
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import round_half_away
+
 
 def _lifetimes(fact: DataFrame) -> DataFrame:
     # All aggregates here combine on the map side, so one pass and one shuffle.
@@ -112,3 +114,18 @@ def stale_reload_duplicates(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("repeated_rows"),
         F.sum(F.col("_copies") - 1).cast("long").alias("extra_copies"),
     )
+
+
+PRICE_DROP_SHARE = 0.10
+
+
+def price_drop_listings(fact: DataFrame, min_drop_share: float = PRICE_DROP_SHARE) -> DataFrame:
+    """Price changes where the asking price fell by at least `min_drop_share`
+    of the previous positive price, for deal alerts; drop_share is rounded to
+    4 places."""
+    changes = price_changes(fact).where(F.col("prev_price") > 0)
+    share = (F.col("prev_price") - F.col("price_kes")) / F.col("prev_price")
+    return changes.where(share >= F.lit(min_drop_share)).select(
+        "listing_url", "scrape_date", "prev_scrape_date", "prev_price", "price_kes",
+        round_half_away(share, 4).alias("drop_share"),
+    )

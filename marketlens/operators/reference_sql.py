@@ -367,3 +367,10 @@ FROM fct WHERE category = 'cars' AND price_kes IS NOT NULL GROUP BY ALL"""
 MAKE_PRICE_TREND_SQL = _with(STAGED) + f"""
 SELECT scrape_date, {CLOSED_MAKE} AS make, count(*) AS listing_count, round(median(price_kes), 2) AS median_price_kes
 FROM fct WHERE category = 'cars' AND price_kes IS NOT NULL GROUP BY ALL"""
+
+PRICE_DROP_LISTINGS_SQL = (
+    "WITH changes AS (" + PRICE_CHANGES_SQL + ")\n"
+    "SELECT listing_url, scrape_date, prev_scrape_date, prev_price, price_kes,\n"
+    "       round((prev_price - price_kes) / prev_price, 4) AS drop_share\n"
+    "FROM changes WHERE prev_price > 0 AND (prev_price - price_kes) / prev_price >= 0.10"
+)

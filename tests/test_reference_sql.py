@@ -47,6 +47,7 @@ EXACT = {
     "quality_report": ref.QUALITY_REPORT_SQL,
     "listing_lifetimes": ref.LISTING_LIFETIMES_SQL,
     "price_changes": ref.PRICE_CHANGES_SQL,
+    "price_drop_listings": ref.PRICE_DROP_LISTINGS_SQL,
     "new_listings_daily": ref.NEW_LISTINGS_DAILY_SQL,
     "snapshot_diff": ref.SNAPSHOT_DIFF_LATEST_SQL,
     "stale_reload_duplicates": ref.STALE_RELOAD_DUPLICATES_SQL,
