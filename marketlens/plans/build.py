@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..operators import marts, quality, reports, staging
 from ..schemas import LISTING_FIELDS
 from ..sources.raw_store import _hadoop_path
-from .concurrency import run_concurrently
+from ..concurrency import run_concurrently
 
 MART_TABLES = ("fct_listings", "cars_by_make", "category_volume", "price_by_location")
 STAGED_VIEW = "stage_listings"

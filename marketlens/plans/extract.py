@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..concurrency import run_concurrently
 from ..functions.rules import CATEGORIES, DEFAULT_ORIGIN
 from ..operators import pages as page_ops
 from ..sources import staging_csv
@@ -45,14 +46,17 @@ def daily_extract_listings(
     # The coverage report (expected pages without HTML or payload, and pages
     # of unknown categories) is written beside the run's staging files.
     coverage_table = f"{staging_folder}/_page_coverage.parquet"
-    coverage.write.mode("overwrite").parquet(coverage_table)
-    coverage = captures.sparkSession.read.parquet(coverage_table)
     usable = run_captures.where(F.col("html").isNotNull())
     listings = page_ops.extract_listings(usable, run_date, origin, categories)
     # Decode once: the listings become a work table that the per-category
-    # CSV writes and the caller read back.
+    # CSV writes and the caller read back. It and the coverage report are
+    # independent, so both jobs run at once.
     table = f"{staging_folder}/_listings.parquet"
-    listings.write.mode("overwrite").parquet(table)
+    run_concurrently([
+        lambda: coverage.write.mode("overwrite").parquet(coverage_table),
+        lambda: listings.write.mode("overwrite").parquet(table),
+    ])
+    coverage = captures.sparkSession.read.parquet(coverage_table)
     listings = captures.sparkSession.read.parquet(table)
     paths = staging_csv.write_staging_csv(listings, staging_folder, categories)
     return ExtractResult(listings=listings, coverage=coverage, csv_paths=paths)

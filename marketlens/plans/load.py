@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from ..functions.rules import CATEGORIES
 from ..operators import loads
 from ..sources.raw_store import RawStore, _hadoop_path
-from .concurrency import run_concurrently
+from ..concurrency import run_concurrently
 
 
 def _dates(values) -> list[datetime.date]:

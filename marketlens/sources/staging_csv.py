@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.rules import CATEGORIES
 from ..schemas import LISTING_FIELDS, STAGING_TEXT
+from ..concurrency import run_concurrently
 from .raw_store import _hadoop_path
 
 WRITE_OPTIONS = {
@@ -49,13 +50,15 @@ def category_path(folder: str, category: str) -> str:
 def write_staging_csv(listings: DataFrame, folder: str, categories=CATEGORIES) -> dict[str, str]:
     """Overwrite one CSV per category with that category's listings; returns
     the path of each category's file."""
-    paths = {}
-    for category in categories:
-        path = category_path(folder, category)
+    paths = {category: category_path(folder, category) for category in categories}
+
+    def write(category: str) -> None:
         rows = listings.where(F.col("category") == category).select(*LISTING_FIELDS)
         # An empty write still writes the header line.
-        rows.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
-        paths[category] = path
+        rows.write.mode("overwrite").options(**WRITE_OPTIONS).csv(paths[category])
+
+    # One small job per category, submitted together.
+    run_concurrently([(lambda c=category: write(c)) for category in categories])
     return paths
 
 
