@@ -85,3 +85,16 @@ def test_first_row_per_key_is_limited_before_the_shuffle(spark, sf_small):
                catalog.feed_to_listings(spark, sf_small)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_publish_counts_and_reports_match_their_tables(spark, sf_tiny):
+    counts = {r["object_name"]: r["rows"] for r in catalog.publish_marts(spark, sf_tiny).collect()}
+    fact = catalog.fct_listings(spark, sf_tiny)
+    assert counts["stage_listings"] == counts["fct_listings"] == fact.count()
+    assert counts["cars_by_make"] == catalog.cars_by_make(spark, sf_tiny).count()
+    assert counts["category_volume"] == catalog.category_volume(spark, sf_tiny).count()
+    assert counts["price_by_location"] == catalog.price_by_location(spark, sf_tiny).count()
+    published = {r["report_name"]: (r["rows"], r["path"]) for r in catalog.publish_reports(spark, sf_tiny).collect()}
+    assert len(published) == 14
+    for name, (rows, path) in published.items():
+        assert spark.read.parquet(path).count() == rows == getattr(catalog, name)(spark, sf_tiny).count(), name
