@@ -108,3 +108,27 @@ def test_condition_model_beats_the_majority_class_on_held_out_rows(spark, sf_sma
     accuracy = rows[0]["holdout_accuracy"]
     assert accuracy is not None and accuracy > majority
     assert {r["predicted_condition"] for r in rows} <= {"New", "Used"}
+
+
+def test_snapshot_diff_on_built_rows(spark):
+    import datetime
+
+    from marketlens.operators import history
+
+    a, b = datetime.date(2026, 3, 1), datetime.date(2026, 3, 2)
+    rows = [
+        ("u1", a, "cars", 100.0), ("u1", b, "cars", 90.0),     # kept, price changed
+        ("u2", a, "phones", None),                              # removed, no price
+        ("u3", b, "property", 5.0),                             # added
+        ("u4", a, "cars", 1.0), ("u4", b, "phones", None),      # kept, category from day_b
+        ("u5", datetime.date(2026, 2, 1), "cars", 7.0),         # another day: absent
+    ]
+    fact = spark.createDataFrame(rows, "listing_url string, scrape_date date, category string, price_kes double")
+    got = {r["listing_url"]: (r["category"], r["status"], r["price_a"], r["price_b"])
+           for r in history.snapshot_diff(fact, a, b).collect()}
+    assert got == {
+        "u1": ("cars", "kept", 100.0, 90.0),
+        "u2": ("phones", "removed", None, None),
+        "u3": ("property", "added", None, 5.0),
+        "u4": ("phones", "kept", 1.0, None),
+    }
