@@ -98,3 +98,19 @@ def test_publish_counts_and_reports_match_their_tables(spark, sf_tiny):
     assert len(published) == 14
     for name, (rows, path) in published.items():
         assert spark.read.parquet(path).count() == rows == getattr(catalog, name)(spark, sf_tiny).count(), name
+
+
+def test_run_summary_agrees_with_its_parts(spark, sf_tiny):
+    summary = {r["metric"]: r["value"] for r in catalog.run_summary(spark, sf_tiny).collect()}
+    loaded = {r["category"]: r["rows"] for r in catalog.load_counts(spark, sf_tiny).collect()}
+    checks = catalog.quality_report(spark, sf_tiny).collect()
+    assert summary == {
+        "rows_loaded_total": loaded["total"],
+        "rows_loaded_cars": loaded["cars"],
+        "rows_loaded_phones": loaded["phones"],
+        "rows_loaded_property": loaded["property"],
+        "fact_rows": catalog.fct_listings(spark, sf_tiny).count(),
+        "checks_passed": sum(1 for r in checks if r["passed"]),
+        "checks_failed": sum(1 for r in checks if not r["passed"]),
+    }
+    assert summary["checks_passed"] + summary["checks_failed"] == 23
