@@ -21,7 +21,9 @@ from marketlens.session import new_run_folder
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leaves out the documents that the quality rules reject."""
     judged = judge_quality(docs, table(spark, data_dir, "labels"), carry=docs.columns)
-    return judged.filter("kept").select("carried.*")
+    # A filter on `kept` would be pushed below the projections that compute it,
+    # and their word lists built anew for every word.
+    return judged.select(F.inline(F.when(F.col("kept"), F.array("carried"))))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
