@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from marketlens.llm.arrays import ragged
-from marketlens.llm.passages import Units, gram_hashes, repeated_spans, without_spans
+from marketlens.llm.passages import Units, gram_hashes, without_repeats
 
 STREAM = 1 << 16  # windows searched at once
 
@@ -109,11 +109,11 @@ WORDS = Units(words=True, gram=8)
 
 def remove_repeated_words(docs: DataFrame, window: int = 50, carry: list[str] | None = None) -> DataFrame:
     """Removes every word covered by a `window`-word passage that also starts in
-    a document with a smaller doc_id; see `without_spans` for the columns.
+    a document with a smaller doc_id; see `without_repeats` for the columns.
 
     Words are separated by blanks and compared as they are, by 64-bit hashes.
     Passages are judged on the input. A null, empty or short text loses nothing,
     nor does a row without id. Rows that share an id do not remove each other's
     text. Other columns are ignored unless `carry` names them.
     """
-    return without_spans(docs, repeated_spans(docs, WORDS, window, in_smaller_document), WORDS, carry)
+    return without_repeats(docs, WORDS, window, in_smaller_document, carry)

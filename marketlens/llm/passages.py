@@ -9,7 +9,7 @@ those whose anchor also occurs in another document need to go there at all.
 2. The text around shared anchors goes to its shard, where an index (see
    `fm_index` and `suffix_levels`) tells which windows also start in a document
    with a smaller id.
-3. The spans found are joined back to their documents.
+3. The spans found go back to their documents and are taken out.
 """
 
 from __future__ import annotations
@@ -136,19 +136,25 @@ def shared_anchors(docs: DataFrame, units: Units, window: int, shards: int) -> D
     return docs.mapInArrow(count, kind).groupBy("shard").applyInArrow(lambda table: find(table), kind)
 
 
-def repeated_spans(docs: DataFrame, units: Units, window: int, index: Index) -> DataFrame:
-    """Spans (in units, end excluded) covered by windows that also start in a
-    document with a smaller id: doc_id, text_key, spans.
+def without_repeats(docs: DataFrame, units: Units, window: int, index: Index, carry: list[str] | None = None) -> DataFrame:
+    """Removes the units covered by windows that also start in a document with a
+    smaller id: doc_id, n_units, n_removed, n_spans (maximal removed runs) and
+    kept, what is left of each text. Kept words are joined by single spaces, kept
+    bytes as they are. The columns in `carry` come along in the struct `carried`.
 
     The work is spread over as many shards as the session has shuffle
-    partitions, so their size follows that setting. Rows without id or text are
-    left out. `text_key` tells rows apart that share an id.
+    partitions, so their size follows that setting. The texts are dealt by block
+    once; finding and removing passages read the same shuffle.
     """
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.selectExpr(
-        "cast(doc_id as long) doc_id", "text", f"cast(doc_id as long) div {DOCS_PER_BLOCK} block", "xxhash64(text) text_key",
-    ).filter("doc_id is not null and text is not null")
-    shared = shared_anchors(rows.select("doc_id", "text", "block"), units, window, shards)
+    kind = T._parse_datatype_string("doc_id long, n_units long, n_removed long, n_spans long, kept binary")
+    carried = [F.struct(*carry).alias("carried")] if carry else []
+    if carry:
+        kind = kind.add("carried", docs.select(*carried).schema["carried"].dataType)
+    # Rows without id take part in nothing and are spread by their text.
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"), *carried).withColumn(
+        "block", F.coalesce(F.expr(f"doc_id div {DOCS_PER_BLOCK}"), -1 - F.pmod("text_key", F.lit(1_000_003))))
+    shared = shared_anchors(rows.filter("doc_id is not null").select("doc_id", "text", "block"), units, window, shards)
 
     def gather(texts: pa.Table, known: pa.Table) -> pa.Table:
         """The text around shared anchors, packed by shard."""
@@ -156,6 +162,7 @@ def repeated_spans(docs: DataFrame, units: Units, window: int, index: Index) ->
                  for s, g in zip(known["shard"].to_pylist(), known["grams"].to_pylist())]
         found = np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
         out = []
+        texts = texts.select(["doc_id", "text", "text_key"]).filter(texts["doc_id"].is_valid())
         for batch in pieces(iter(texts.to_batches()), size=PIECE) if len(found) else ():
             values, offsets = units.of(batch.column(1))
             keys, first, last = anchor_runs(values, offsets, window, units.gram)
@@ -169,7 +176,7 @@ def repeated_spans(docs: DataFrame, units: Units, window: int, index: Index) ->
             content = values[ragged(first, lengths)]
             cut = np.flatnonzero(np.append(True, shard[1:] != shard[:-1])[:len(shard)])
             ends = np.append(cut, len(shard))
-            facts = np.stack([batch.column(0).to_numpy()[doc], batch.column(3).to_numpy()[doc], first - offsets[doc], windows], 1)
+            facts = np.stack([batch.column(0).to_numpy()[doc], batch.column(2).to_numpy()[doc], first - offsets[doc], windows], 1)
             out.append(pa.RecordBatch.from_arrays(
                 [pa.array(shard[cut], pa.int32()), binary_rows(facts.ravel(), 4 * ends),
                  binary_rows(content, np.append(0, np.cumsum(lengths))[ends])], names=["shard", "facts", "content"]))
@@ -193,65 +200,64 @@ def repeated_spans(docs: DataFrame, units: Units, window: int, index: Index) ->
         low = places[cut] - at[part] + start[part]
         return pa.table({"doc_id": doc[part], "text_key": key[part], "start": low, "end": low + places[last] - places[cut] + window})
 
+    def remove(texts: pa.Table, spans: pa.Table) -> pa.Table:
+        row_of = lambda t: mix(t["doc_id"].fill_null(0).to_numpy().astype(np.uint64)) ^ t["text_key"].to_numpy().view(np.uint64)
+        keys = row_of(spans)
+        order = np.argsort(keys)
+        keys, low, high = keys[order], spans["start"].to_numpy()[order], spans["end"].to_numpy()[order]
+        out = []
+        for batch in pieces(iter(texts.to_batches()), size=PIECE):
+            own = row_of(batch)
+            first = np.searchsorted(keys, own)
+            counts = np.searchsorted(keys, own, "right") - first
+            at = ragged(first, counts)
+            found = cut(batch["text"], units, np.repeat(np.arange(len(own)), counts), low[at], high[at])
+            out.append(pa.RecordBatch.from_arrays(
+                [batch["doc_id"], *found, *([batch["carried"]] if carried else [])], names=kind.names))
+        return pa.Table.from_batches(out) if out else EMPTY
+
     segments = rows.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
-        lambda texts, known: gather(texts.select(["doc_id", "text", "block", "text_key"]), known), "shard int, facts binary, content binary")
-    spans = segments.groupBy("shard").applyInArrow(lambda table: search(table), "doc_id long, text_key long, start long, end long")
-    return spans.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        lambda texts, known: gather(texts, known), "shard int, facts binary, content binary")
+    spans = segments.groupBy("shard").applyInArrow(
+        lambda table: search(table), "doc_id long, text_key long, start long, end long")
+    spans = spans.withColumn("block", F.expr(f"doc_id div {DOCS_PER_BLOCK}"))
+    return rows.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(lambda texts, found: remove(texts, found), kind)
 
 
 SEGMENTS = pa.schema([("shard", pa.int32()), ("facts", pa.binary()), ("content", pa.binary())])
+EMPTY = pa.table({"doc_id": pa.array([], pa.int64())})
 
 
-def without_spans(docs: DataFrame, spans: DataFrame, units: Units, carry: list[str] | None = None) -> DataFrame:
-    """doc_id, n_units, n_removed, n_spans (maximal removed runs) and kept: what
-    is left of each text. Kept words are joined by single spaces; kept bytes are
-    joined as they are. The columns in `carry` come along in the struct `carried`."""
-    kind = T._parse_datatype_string("doc_id long, n_units long, n_removed long, n_spans long, kept binary")
-    carried = []
-    if carry:
-        carried = [F.struct(*carry).alias("carried")]
-        kind = kind.add("carried", docs.select(*carried).schema["carried"].dataType)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, size=PIECE):
-            data, offsets = flat_bytes(batch.column(1))
-            starts = ends = None
-            first = offsets
-            if units.words:
-                starts, ends, first = word_spans(data, offsets)
-            column = batch.column(2)
-            counts = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            flat, shift = column.flatten(), np.repeat(first[:-1], counts)
-            change = np.zeros(first[-1] + 1, np.int32)
-            np.add.at(change, flat.field(0).to_numpy(zero_copy_only=False) + shift, 1)
-            np.add.at(change, flat.field(1).to_numpy(zero_copy_only=False) + shift, -1)
-            gone = np.cumsum(change[:-1]) > 0
-            begins = gone.copy()
-            begins[1:] &= ~gone[:-1]
-            at = first[:-1][first[:-1] < len(gone)]
-            begins[at] |= gone[at]
-            sums = lambda mask: np.diff(np.append(0, np.cumsum(mask))[first])
-            if units.words:
-                starts, ends = starts[~gone], ends[~gone]
-                # Each kept word takes the blank behind it; the last one of a text does not.
-                kept = np.append(data, np.uint8(32))[ragged(starts, ends - starts + 1)]
-                stops = np.cumsum(ends - starts + 1)
-                kept[stops - 1] = 32
-                words = np.append(0, np.cumsum(sums(~gone)))
-                bounds = np.append(0, stops)[words]
-                last = bounds[1:][np.diff(bounds) > 0] - 1
-                bounds = bounds - np.append(0, np.cumsum(np.diff(bounds) > 0))
-                kept = np.delete(kept, last)
-            else:
-                kept = data[~gone]
-                bounds = np.append(0, np.cumsum(~gone))[offsets]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.diff(first)), pa.array(sums(gone)), pa.array(sums(begins)), binary_rows(kept, bounds),
-                 *batch.columns[3:]], names=kind.names)
-
-    found = spans.toDF("span_id", "span_key", "spans")
-    return (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *carried).join(
-            found, (F.col("doc_id") == F.col("span_id")) & (F.xxhash64("text") == F.col("span_key")), "left")
-        .select("doc_id", "text", "spans", *["carried"] * len(carried))
-        .mapInArrow(run, kind))
+def cut(texts: pa.Array, units: Units, rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> list[pa.Array]:
+    """Units, removed units, removed runs and the rest of each text, after the
+    units low to high (excluded) of the texts `rows` are taken out."""
+    data, offsets = flat_bytes(texts)
+    first = offsets
+    if units.words:
+        starts, ends, first = word_spans(data, offsets)
+    change = np.zeros(first[-1] + 1, np.int32)
+    np.add.at(change, low + first[rows], 1)
+    np.add.at(change, high + first[rows], -1)
+    gone = np.cumsum(change[:-1]) > 0
+    begins = gone.copy()
+    begins[1:] &= ~gone[:-1]
+    at = first[:-1][first[:-1] < len(gone)]
+    begins[at] |= gone[at]
+
+    def per_text(mask: np.ndarray) -> np.ndarray:
+        return np.diff(np.append(0, np.cumsum(mask))[first])
+
+    if units.words:
+        # Each kept word takes a space behind it, but for the last one of a text.
+        lengths = (ends - starts + 1)[~gone]
+        kept = np.append(data, np.uint8(32))[ragged(starts[~gone], lengths)]
+        stops = np.cumsum(lengths)
+        kept[stops - 1] = 32
+        bounds = np.append(0, stops)[np.append(0, np.cumsum(per_text(~gone)))]
+        full = np.diff(bounds) > 0
+        kept = np.delete(kept, bounds[1:][full] - 1)
+        bounds = bounds - np.append(0, np.cumsum(full))
+    else:
+        kept = data[~gone]
+        bounds = np.append(0, np.cumsum(~gone))[offsets]
+    return [pa.array(np.diff(first)), pa.array(per_text(gone)), pa.array(per_text(begins)), binary_rows(kept, bounds)]

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from marketlens.llm.passages import Units, repeated_spans, without_spans
+from marketlens.llm.passages import Units, without_repeats
 
 BATCH = 1 << 18  # suffixes per batch
 
@@ -81,11 +81,11 @@ BYTES = Units(words=False, gram=24)
 
 def remove_repeated_bytes(docs: DataFrame, window: int = 50, carry: list[str] | None = None) -> DataFrame:
     """Removes every byte covered by a `window`-byte passage that also starts in
-    a document with a smaller doc_id; see `without_spans` for the columns.
+    a document with a smaller doc_id; see `without_repeats` for the columns.
 
     Texts are compared as UTF-8 bytes and judged on the input. What is left may
     begin or end within a character. A null, empty or short text loses nothing,
     nor does a row without id. Rows that share an id do not remove each other's
     text. Other columns are ignored unless `carry` names them.
     """
-    return without_spans(docs, repeated_spans(docs, BYTES, window, in_smaller_document), BYTES, carry)
+    return without_repeats(docs, BYTES, window, in_smaller_document, carry)
