@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from marketlens.llm.passages import Units, without_repeats
 
-BATCH = 1 << 18  # suffixes per batch
+BATCH = 1 << 20  # suffixes per batch
 
 
 @dataclass
