@@ -100,17 +100,17 @@ def script_candidates(html="html") -> F.Column:
     return F.filter(texts, lambda t: t.startswith("[") & t.contains(MARKER))
 
 
-def decode(pages: DataFrame, keep=("capture_id",)) -> DataFrame:
+def decode(pages: DataFrame, keep=("capture_id",), with_adverts: bool = True) -> DataFrame:
     """Per capture: the `keep` columns, slot_count (NULL without payload) and
     the resolved adverts."""
     cands = pages.where(F.col("html").isNotNull()).select(*keep, script_candidates().alias("candidates"))
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cands.schema.fields if f.name != "candidates")
-    decoder = payload.make_decoder(rules.SENTINELS, rules.WRAPPER_MARKERS)
+    decoder = payload.make_decoder(rules.SENTINELS, rules.WRAPPER_MARKERS, with_adverts)
     return cands.mapInArrow(decoder, f"{kept}, {payload.DECODED_FIELDS}")
 
 
 def extract_state(pages: DataFrame) -> DataFrame:
-    return decode(pages).select(
+    return decode(pages, with_adverts=False).select(
         "capture_id", F.col("slot_count").isNotNull().alias("has_payload"), "slot_count"
     )
 
@@ -141,7 +141,7 @@ def adverts_to_listings(adverts: DataFrame, origin: str = DEFAULT_ORIGIN) -> Dat
     `adverts` has capture_id, slot, advert (JSON), run_date, category,
     page_num and captured_at. Non-string or blank titles give no listing.
     """
-    v = F.parse_json("advert")
+    v = F.try_parse_json("advert")
     url = canonical_url(_text(v, "$.url"), origin)
     key = listing_key(_text(v, "$.guid"), _text(v, "$.slug"), url)
     title = _text(v, "$.title")
@@ -190,7 +190,7 @@ def seller_activity(pages: DataFrame) -> DataFrame:
     """
     chosen = pick_capture(pages)
     adverts = explode_adverts(chosen, keep=("capture_id", "run_date", "category"))
-    v = F.parse_json("advert")
+    v = F.try_parse_json("advert")
     pairs = adverts.select(
         "run_date", "category",
         _text(v, "$.seller.guid").alias("seller_guid"),

@@ -1,9 +1,9 @@
 """Decoding a page's embedded state payload.
 
 A payload is a flat JSON array of slots; integers inside objects and lists
-point at other slots. Following those references is recursive with a cycle
-check, which Spark expressions cannot state, so this one step runs as a
-small Python helper over Arrow batches (`mapInArrow`). Finding the candidate
+point at other slots. Following those references to any depth is more than
+Spark expressions can state, so this one step runs as a small Python helper
+over Arrow batches (`mapInArrow`). Finding the candidate
 scripts happens before, in the JVM, so only candidate texts reach Python.
 """
 
@@ -23,39 +23,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ADVERTS_TYPE = pa.list_(pa.struct([("slot", pa.int32()), ("advert", pa.string())]))
 
 
-class _Unresolvable(Exception):
-    """A reference cycle (or a chain too deep to follow)."""
+BROKEN = object()  # stands for a slot whose references never end
+ROWS_AT_ONCE = 16
 
 
-def _resolve(value, slots: list, path: set, sentinels: dict, wrappers: frozenset):
-    # JSON true/false are values, never slot references.
-    if isinstance(value, bool) or not isinstance(value, (int, float)):
-        return value
-    if value in sentinels:
-        return sentinels[value]
-    if not isinstance(value, int) or not 0 <= value < len(slots):
-        return value
-    if value in path:
-        raise _Unresolvable(value)
-    item = slots[value]
-    path.add(value)
-    try:
-        if isinstance(item, dict):
-            return {k: _resolve(v, slots, path, sentinels, wrappers) for k, v in item.items()}
-        if isinstance(item, list):
-            if item and isinstance(item[0], str) and item[0] in wrappers:
-                return _resolve(item[1], slots, path, sentinels, wrappers) if len(item) > 1 else None
-            return [_resolve(v, slots, path, sentinels, wrappers) for v in item]
-        return item
-    finally:
-        path.discard(value)
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
 
 
 def first_payload(candidates) -> list | None:
     """The first candidate text that parses whole as a JSON array."""
     for text in candidates or ():
         try:
-            slots = json.loads(text)
+            slots = json.loads(text, parse_constant=_no_constant)
         except (ValueError, RecursionError):
             continue
         if isinstance(slots, list):
@@ -63,39 +43,103 @@ def first_payload(candidates) -> list | None:
     return None
 
 
+class SlotTexts:
+    """JSON text of slots with all references filled in.
+
+    Slots are written bottom-up off a work list, each one once. A slot that is
+    needed while it waits for its own parts belongs to a cycle; it and all that
+    need it are BROKEN. So chains may have any length.
+    """
+
+    def __init__(self, slots: list, sentinels: dict, wrappers: frozenset):
+        self.slots, self.wrappers = slots, wrappers
+        self.fixed = {number: json.dumps(value) for number, value in sentinels.items()}
+        self.texts: dict[int, object] = {}
+
+    def target(self, value) -> int | None:
+        """The slot that a value inside an object or list points at, if any."""
+        if type(value) is int and value not in self.fixed and 0 <= value < len(self.slots):
+            return value
+        return None
+
+    def parts(self, item) -> list:
+        """The values that a slot's text is made of."""
+        if isinstance(item, dict):
+            return list(item.values())
+        if isinstance(item, list):
+            return item[1:2] if self.is_wrapper(item) else item
+        return []
+
+    def is_wrapper(self, item: list) -> bool:
+        return bool(item) and isinstance(item[0], str) and item[0] in self.wrappers
+
+    def write(self, item) -> object:
+        """A slot's text, once the texts of all slots it points at are known."""
+        texts = []
+        for value in self.parts(item):
+            to = self.target(value)
+            if to is not None:
+                text = self.texts[to]
+            elif type(value) in (int, float) and value in self.fixed:
+                text = self.fixed[value]
+            else:
+                text = json.dumps(value)
+            if text is BROKEN:
+                return BROKEN
+            texts.append(text)
+        if isinstance(item, dict):
+            return "{" + ", ".join(f"{json.dumps(k)}: {t}" for k, t in zip(item, texts)) + "}"
+        if isinstance(item, list):
+            return (texts or ["null"])[0] if self.is_wrapper(item) else "[" + ", ".join(texts) + "]"
+        return json.dumps(item)
+
+    def text(self, slot: int) -> object:
+        work, waiting = [slot], set()
+        while work:
+            at = work[-1]
+            if at in self.texts:
+                work.pop()
+                continue
+            needed = {to for value in self.parts(self.slots[at]) if (to := self.target(value)) is not None}
+            if at not in waiting:
+                waiting.add(at)
+                if needed & waiting:
+                    self.texts[at] = BROKEN
+                else:
+                    work += needed - self.texts.keys()
+                    continue
+            else:
+                self.texts[at] = self.write(self.slots[at])
+            waiting.discard(at)
+            work.pop()
+        return self.texts[slot]
+
+
 def decode_adverts(slots: list, sentinels: dict, wrappers) -> list[tuple[int, str]]:
     """(slot, resolved advert as JSON) for every top-level object slot with
     both `guid` and `title` keys, in slot order. An advert that cannot be
     resolved is left out alone."""
-    wrappers = frozenset(wrappers)
-    out = []
-    for i, item in enumerate(slots):
-        if not (isinstance(item, dict) and "guid" in item and "title" in item):
-            continue
-        try:
-            advert = {k: _resolve(v, slots, {i}, sentinels, wrappers) for k, v in item.items()}
-            out.append((i, json.dumps(advert, ensure_ascii=False)))
-        except (_Unresolvable, RecursionError, ValueError):
-            continue
-    return out
+    texts = SlotTexts(slots, sentinels, frozenset(wrappers))
+    adverts = [i for i, item in enumerate(slots) if isinstance(item, dict) and "guid" in item and "title" in item]
+    return [(i, text) for i in adverts if (text := texts.text(i)) is not BROKEN]
 
 
-def make_decoder(sentinels: dict, wrappers):
+def make_decoder(sentinels: dict, wrappers, with_adverts: bool = True):
     """A `mapInArrow` body that replaces the `candidates` column with
-    `slot_count` (NULL when no payload was found) and `adverts`; other
-    columns pass through unchanged."""
+    `slot_count` (NULL when no payload was found) and `adverts` (empty unless
+    `with_adverts`); other columns pass through unchanged. A few pages are held
+    as Python objects at a time."""
     sentinels, wrappers = dict(sentinels), tuple(wrappers)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(k, ROWS_AT_ONCE) for b in batches for k in range(0, b.num_rows, ROWS_AT_ONCE)):
             counts, adverts = [], []
             for candidates in batch.column("candidates").to_pylist():
                 slots = first_payload(candidates)
-                if slots is None:
-                    counts.append(None)
+                counts.append(None if slots is None else len(slots))
+                if slots is None or not with_adverts:
                     adverts.append([])
                     continue
-                counts.append(len(slots))
                 adverts.append(
                     [{"slot": s, "advert": a} for s, a in decode_adverts(slots, sentinels, wrappers)]
                 )
