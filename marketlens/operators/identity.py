@@ -1,11 +1,4 @@
-"""Connected components of listing URLs linked through shared listing ids.
-
-Min-label propagation on the bipartite URL-id graph, written as DataFrame
-joins and map-side-combined minimums. Each round is checkpointed to the
-session's checkpoint folder, so lineage stays short and a lost executor only
-costs the current round. A hot id (one id on a large share of the rows) is a
-skewed join key; adaptive execution splits that partition.
-"""
+"""Listing URLs that are the same advert, linked through shared listing ids."""
 
 from __future__ import annotations
 
@@ -13,42 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.rules import PLACEHOLDER_ID
-from ..session import ensure_checkpoint_dir
+from .components import connected_components
 
 
-def listing_identity_clusters(fact: DataFrame, placeholder: str = PLACEHOLDER_ID, max_rounds: int = 100) -> DataFrame:
+def listing_identity_clusters(fact: DataFrame, placeholder: str = PLACEHOLDER_ID) -> DataFrame:
     """One row per listing_url: the smallest URL of its component and the
-    number of URLs in it. The placeholder id links nothing."""
-    spark = fact.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = (
+    number of URLs in it. The placeholder id links nothing.
+
+    Every URL is linked to the smallest URL that shares one of its ids, so an
+    id on many URLs adds one link each and no pairs.
+    """
+    ids = (
         fact.where(F.col("listing_id").isNotNull() & (F.col("listing_id") != placeholder))
-        .select("listing_url", "listing_id")
-        .distinct()
-        .checkpoint()
+        .select("listing_url", "listing_id").distinct()
     )
-    labels = fact.select("listing_url").distinct().withColumn("label", F.col("listing_url")).checkpoint()
-    for _ in range(max_rounds):
-        id_label = (
-            edges.join(labels, "listing_url").groupBy("listing_id").agg(F.min("label").alias("id_label"))
-        )
-        best = edges.join(id_label, "listing_id").groupBy("listing_url").agg(F.min("id_label").alias("best"))
-        step = (
-            labels.join(best, "listing_url", "left")
-            .select(
-                "listing_url",
-                "label",
-                F.least(F.col("label"), F.coalesce(F.col("best"), F.col("label"))).alias("new_label"),
-            )
-            .checkpoint()
-        )
-        changed = step.where(F.col("new_label") < F.col("label")).count()
-        labels = step.select("listing_url", F.col("new_label").alias("label"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "listing_url", F.col("label").alias("cluster_id"), "cluster_size"
+    smallest = ids.groupBy("listing_id").agg(F.min("listing_url").alias("dst"))
+    links = ids.join(smallest, "listing_id").select(F.col("listing_url").alias("src"), "dst")
+    labels = (
+        fact.select("listing_url").distinct()
+        .join(connected_components(links).withColumnRenamed("node", "listing_url"), "listing_url", "left")
+        .select("listing_url", F.coalesce("component", "listing_url").alias("cluster_id"))
     )
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("listing_url", "cluster_id", "cluster_size")

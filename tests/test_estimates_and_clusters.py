@@ -9,6 +9,7 @@ from collections import defaultdict
 import pytest
 
 from marketlens import catalog
+from marketlens.operators.identity import listing_identity_clusters
 from marketlens.functions.rules import PLACEHOLDER_ID
 
 
@@ -132,3 +133,12 @@ def test_snapshot_diff_on_built_rows(spark):
         "u3": ("property", "added", None, 5.0),
         "u4": ("phones", "kept", 1.0, None),
     }
+
+
+def test_a_long_chain_of_shared_ids_is_one_cluster(spark):
+    chain = spark.range(1000).selectExpr(
+        "explode(array(id, id + 1)) listing", "format_string('u%04d', id) listing_url").selectExpr(
+        "listing_url", "cast(listing as string) listing_id")
+    found = listing_identity_clusters(chain).distinct().collect()
+    assert len(found) == 1000
+    assert {(r["cluster_id"], r["cluster_size"]) for r in found} == {("u0000", 1000)}
