@@ -141,7 +141,7 @@ def publish_reports(store: MartStore, out_root: str) -> DataFrame:
 
     def write_report(name, build):
         path = f"{out_root}/{name}"
-        build(tables).coalesce(1).write.mode("overwrite").parquet(path)
+        build(tables).write.mode("overwrite").parquet(path)
         return name, spark.read.parquet(path).count(), path
 
     rows = run_concurrently([(lambda n=name, b=build: write_report(n, b)) for name, build in REPORTS.items()])
