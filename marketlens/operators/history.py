@@ -39,11 +39,11 @@ def listing_lifetimes(fact: DataFrame) -> DataFrame:
 
 
 def price_changes(fact: DataFrame) -> DataFrame:
-    """Each change of price between consecutive priced sightings of a listing."""
-    priced = fact.where(F.col("price_kes").isNotNull()).select("listing_url", "scrape_date", "price_kes")
+    """Each change of price between two consecutive sightings of a listing, both priced."""
+    seen = fact.select("listing_url", "scrape_date", "price_kes")
     w = Window.partitionBy("listing_url").orderBy("scrape_date")
     return (
-        priced.withColumn("prev_scrape_date", F.lag("scrape_date").over(w))
+        seen.withColumn("prev_scrape_date", F.lag("scrape_date").over(w))
         .withColumn("prev_price", F.lag("price_kes").over(w))
         .where(F.col("prev_price").isNotNull() & (F.col("prev_price") != F.col("price_kes")))
         .select(

@@ -323,8 +323,7 @@ SELECT * FROM (
            lag(price_kes) OVER w AS prev_price,
            price_kes,
            price_kes - lag(price_kes) OVER w AS change
-    FROM fct WHERE price_kes IS NOT NULL
-    WINDOW w AS (PARTITION BY listing_url ORDER BY scrape_date)
+    FROM fct WINDOW w AS (PARTITION BY listing_url ORDER BY scrape_date)
 ) WHERE prev_price IS NOT NULL AND prev_price <> price_kes"""
 
 NEW_LISTINGS_DAILY_SQL = _with(STAGED) + """,
