@@ -92,11 +92,12 @@ def read_staging_lines(files: DataFrame, lines: DataFrame, run_date) -> DataFram
     )
 
 
-def slice_plan(files: DataFrame) -> DataFrame:
+def slice_plan(files: DataFrame, latest_only: bool = False) -> DataFrame:
     """What each slice's run does: the deciding file and its state
-    (`written` or `header_only`). Slices whose attempts are all missing are
-    absent: the run leaves them alone."""
-    return latest_attempts(files, include_missing=False).select(
+    (`written` or `header_only`). With `latest_only` a slice whose highest
+    attempt is missing is absent, else one whose attempts are all missing: the
+    run leaves it alone."""
+    return latest_attempts(files, include_missing=latest_only).where(F.col("state") != "missing").select(
         *SLICE_KEYS, "file_id", "attempt", "state"
     )
 

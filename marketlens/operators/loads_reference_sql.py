@@ -58,6 +58,9 @@ deciding AS (
     QUALIFY row_number() OVER (PARTITION BY run_date, category, shard ORDER BY attempt DESC, file_id DESC) = 1
 )"""
 
+# The daily load leaves a slice alone when its latest file is missing.
+_LATEST = _DECIDING.replace(" WHERE state <> 'missing'", "")
+
 _STORED = f"""
 stored AS (
     SELECT r.file_id, r.line_no, f.shard, r.listing_id, r.title, {plain_number_sql('r.price_kes')} AS price_kes,
@@ -80,7 +83,7 @@ SELECT file_id, line_no, shard, listing_id, title, price_kes, location, category
 FROM stored WHERE run_date = {_LATEST_RUN}"""
 
 DAILY_LOAD_RAW_SQL = f"""
-WITH {_DECIDING}, {_STORED},
+WITH {_LATEST}, {_STORED},
 counts AS (SELECT category, count(*) AS n FROM stored WHERE run_date = {_LATEST_RUN} GROUP BY category)
 SELECT k.category, coalesce(counts.n, 0)::BIGINT AS rows_loaded
 FROM (VALUES ('cars'), ('phones'), ('property')) k(category) LEFT JOIN counts ON k.category = counts.category"""

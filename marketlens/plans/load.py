@@ -1,8 +1,8 @@
 """Loading staging files into the raw store.
 
 `load_runs` applies the staging files of a set of run dates in one Spark job:
-per (run_date, category, shard) the highest attempt whose file exists
-decides the slice. Different runs replace disjoint slices, so a batch of runs
+per (run_date, category, shard) the highest attempt decides the slice (a
+replay falls back to the highest attempt whose file exists). Different runs replace disjoint slices, so a batch of runs
 gives the same store as loading them one after the other, and re-running a
 batch after a stop rewrites the same slices with the same rows.
 """
@@ -32,15 +32,17 @@ def load_runs(
     run_dates,
     store: RawStore,
     rejects_path: str | None = None,
+    latest_only: bool = False,
 ) -> None:
     """Replace the slices of the given runs in the store and quarantine the
-    refused lines of their chosen files."""
+    refused lines of their chosen files. A slice without any accepted line
+    becomes empty. For `latest_only` see `loads.slice_plan`."""
     day_files = files.where(F.col("run_date").isin([F.lit(d).cast("date") for d in run_dates]))
-    plan = loads.slice_plan(day_files)
-    # The plan has one row per (run, category, shard): slice metadata, small.
-    plan_rows = plan.collect()
-    emptied = [(r["run_date"], r["category"], r["shard"]) for r in plan_rows if r["state"] == "header_only"]
+    plan = loads.slice_plan(day_files, latest_only)
     rows = loads.accepted_rows(plan, lines)
+    # Dynamic overwrite leaves a slice without rows as it was, so these are emptied.
+    without_rows = plan.join(rows.select("file_id").distinct(), "file_id", "left_anti")
+    emptied = [(r["run_date"], r["category"], r["shard"]) for r in without_rows.collect()]
     actions = [lambda: store.replace_slices(rows, emptied)]
     if rejects_path is not None:
         chosen = plan.where(F.col("state") == "written").select("file_id")
@@ -57,9 +59,9 @@ def load_runs(
 
 def rows_loaded(spark: SparkSession, files: DataFrame, store: RawStore, run_date) -> DataFrame:
     """Per category: rows now stored in the run's slices that the run wrote;
-    0 when every file of the category was missing."""
+    0 when the latest file of each of its shards was missing."""
     day = F.lit(run_date).cast("date")
-    plan = loads.slice_plan(files.where(F.col("run_date") == day)).select(
+    plan = loads.slice_plan(files.where(F.col("run_date") == day), latest_only=True).select(
         F.col("category").alias("p_category"), F.col("shard").alias("p_shard")
     )
     stored = store.read().where(F.col("scrape_date") == day)
@@ -83,7 +85,7 @@ def daily_load_raw(
     rejects_path: str | None = None,
 ) -> DataFrame:
     """Load one run's staging files and count the rows stored per category."""
-    load_runs(spark, files, lines, [run_date], store, rejects_path)
+    load_runs(spark, files, lines, [run_date], store, rejects_path, latest_only=True)
     return rows_loaded(spark, files, store, run_date)
 
 

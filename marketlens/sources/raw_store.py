@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..concurrency import run_concurrently
 from ..schemas import LISTING
 
 PARTITIONS = ("scrape_date", "category", "shard")
@@ -52,6 +53,11 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return fs.exists(p)
+
+
 class RawStore:
     """A raw store at a path (local, HDFS or object store)."""
 
@@ -60,8 +66,7 @@ class RawStore:
         self.path = path
 
     def exists(self) -> bool:
-        p, fs = _hadoop_path(self.spark, self.path)
-        return fs.exists(p)
+        return _exists(self.spark, self.path)
 
     def create_if_absent(self) -> None:
         """Create the store folder with its schema when it does not exist."""
@@ -113,6 +118,7 @@ class RawStore:
                 raise RawStoreError(_NOT_NULL_MESSAGE + "; nothing was written") from exc
             raise
         data_schema = T.StructType([f for f in STORE_SCHEMA.fields if f.name not in PARTITIONS])
-        for scrape_date, category, shard in emptied:
-            empty = self.spark.createDataFrame([], data_schema)
-            empty.write.mode("overwrite").parquet(self.slice_path(scrape_date, category, shard))
+        paths = [self.slice_path(*keys) for keys in emptied]
+        held = [path for path in paths if _exists(self.spark, path)]
+        empty = self.spark.createDataFrame([], data_schema)
+        run_concurrently([lambda p=path: empty.write.mode("overwrite").parquet(p) for path in held])

@@ -67,9 +67,9 @@ def _stored(store):
 def test_load_applies_the_deciding_attempt_and_is_idempotent(spark, files, lines, folder):
     store = RawStore(spark, f"{folder}/store")
     counts = {r["category"]: r["rows_loaded"] for r in load.daily_load_raw(spark, files, lines, D1, store).collect()}
-    assert counts == {"cars": 1, "phones": 1, "property": 0}
+    assert counts == {"cars": 1, "phones": 0, "property": 0}  # the latest phones file is missing
     first = _stored(store)
-    assert first == [(D1, "cars", 2, 2, "second attempt", 1500.0), (D1, "phones", 3, 2, "phone one", None)]
+    assert first == [(D1, "cars", 2, 2, "second attempt", 1500.0)]
     load.daily_load_raw(spark, files, lines, D1, store)
     assert _stored(store) == first
 
@@ -77,7 +77,7 @@ def test_load_applies_the_deciding_attempt_and_is_idempotent(spark, files, lines
 def test_other_days_are_untouched_and_empty_files_empty_their_slice(spark, files, lines, folder):
     store = RawStore(spark, f"{folder}/store")
     load.daily_load_raw(spark, files, lines, D2, store)
-    load.daily_load_raw(spark, files, lines, D1, store)
+    load.daily_load_raw(spark, files.where("file_id <> 4"), lines, D1, store)
     assert (D2, "cars", 6, 2, "next day", 100.0) in _stored(store)
     # A later header-only attempt empties the cars slice of D1 and leaves D2 alone.
     more = files.unionByName(spark.createDataFrame([(8, D1, "cars", "s0", 3, TS, "header_only")], DROP_FILES))
@@ -89,6 +89,16 @@ def test_other_days_are_untouched_and_empty_files_empty_their_slice(spark, files
     assert (D1, "phones", 3, 2, "phone one", None) in stored
 
 
+def test_a_rerun_with_only_refused_lines_empties_its_slice(spark, files, lines, folder):
+    store = RawStore(spark, f"{folder}/store")
+    load.daily_load_raw(spark, files, lines, D1, store)
+    more = files.unionByName(spark.createDataFrame([(9, D1, "cars", "s0", 3, TS, "written")], DROP_FILES))
+    refused = lines.unionByName(spark.createDataFrame([_line(9, 2, "")], DROP_ROWS))
+    counts = {r["category"]: r["rows_loaded"] for r in load.daily_load_raw(spark, more, refused, D1, store).collect()}
+    assert counts["cars"] == 0
+    assert _stored(store) == []
+
+
 def test_rows_breaking_not_null_rules_are_never_written(spark, folder):
     store = RawStore(spark, f"{folder}/store")
     good = spark.createDataFrame(
