@@ -94,6 +94,17 @@ def anchor_runs(units: np.ndarray, offsets: np.ndarray, window: int, gram: int)
     return mix(keys[anchor[cut]]), starts[cut], starts[np.append(cut[1:], len(starts)) - 1]
 
 
+def passage_names(content: np.ndarray, at: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each passage, which follow one another in `content`."""
+    names = np.empty(len(at), np.uint64)
+    cuts = np.flatnonzero(np.diff(at // PIECE, prepend=-1))
+    for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(at)]):
+        part = content[at[a]:at[b - 1] + lengths[b - 1]]
+        starts = at[a:b] - at[a]
+        names[a:b] = hash_spans(BYTE_VALUES[part] if part.dtype == np.uint8 else part, starts, starts + lengths[a:b])
+    return names
+
+
 def split_key(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     return (keys >> np.uint64(32)) % np.uint64(shards), keys & np.uint64(0xFFFFFFFF)
 
@@ -188,7 +199,16 @@ def without_repeats(docs: DataFrame, units: Units, window: int, index: Index, ca
         doc, key, start, windows = facts.T
         lengths = windows + window - 1
         at = np.cumsum(lengths) - lengths
-        order = np.argsort(doc, kind="stable")
+        # Equal passages are indexed once, for their smallest document. The
+        # others repeat it as a whole.
+        names = passage_names(content, at, lengths)
+        order = np.lexsort((doc, names))
+        first = np.append(True, names[order][1:] != names[order][:-1])
+        least = np.empty(len(doc), np.int64)
+        least[order] = doc[order][np.flatnonzero(first)[np.cumsum(first) - 1]]
+        copy = np.flatnonzero(doc > least)
+        order = np.flatnonzero(doc == least)
+        order = order[np.argsort(doc[order], kind="stable")]
         part = np.repeat(order, windows[order])
         places = ragged(at[order], windows[order])
         covered = index(content, places, doc[part], window)
@@ -198,7 +218,10 @@ def without_repeats(docs: DataFrame, units: Units, window: int, index: Index, ca
         last = np.append(cut[1:], len(part))[:len(cut)] - 1
         part = part[cut]
         low = places[cut] - at[part] + start[part]
-        return pa.table({"doc_id": doc[part], "text_key": key[part], "start": low, "end": low + places[last] - places[cut] + window})
+        high = low + places[last] - places[cut] + window
+        part = np.append(part, copy)
+        return pa.table({"doc_id": doc[part], "text_key": key[part], "start": np.append(low, start[copy]),
+                         "end": np.append(high, start[copy] + lengths[copy])})
 
     def remove(texts: pa.Table, spans: pa.Table) -> pa.Table:
         row_of = lambda t: mix(t["doc_id"].fill_null(0).to_numpy().astype(np.uint64)) ^ t["text_key"].to_numpy().view(np.uint64)
