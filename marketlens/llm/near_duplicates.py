@@ -20,6 +20,7 @@ from marketlens.llm.arrays import BYTE_VALUES, LOWER_ASCII, flat_bytes, hash_spa
 from marketlens.operators.components import connected_components
 from marketlens.session import materialize, new_run_folder
 
+FEW_PAIRS = 100_000  # two ids each, so below 2 MB
 STEP = 1 << 14  # shingles per pass, so that all coordinates are computed in cache
 
 
@@ -112,8 +113,13 @@ def confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
                 keep.append(100 * common >= percent * (len(known) + len(other) - common))
             yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
 
+    # Few pairs go to the texts; only many pairs are worth a shuffle of all texts.
+    pairs = materialize(pairs)
+    few = F.broadcast if pairs.count() <= FEW_PAIRS else lambda rows: rows
+    others = texts.toDF("dst", "dst_text").join(few(pairs), "dst")
+    hubs = texts.toDF("src", "src_text").join(few(pairs.select("src").distinct()), "src")
     return (
-        pairs.join(texts.toDF("dst", "dst_text"), "dst").join(texts.toDF("src", "src_text"), "src")
+        others.join(hubs.hint("merge"), "src").sortWithinPartitions("src")
         .select("src", "dst", "src_text", "dst_text").mapInArrow(run, "src long, dst long"))
 
 
