@@ -21,6 +21,7 @@ from marketlens.operators.components import connected_components
 from marketlens.session import materialize, new_run_folder
 
 FEW_PAIRS = 100_000  # two ids each, so below 2 MB
+PAIRS_PER_DOCUMENT = 16  # up to which all remaining pairs are compared at once
 STEP = 1 << 14  # shingles per pass, so that all coordinates are computed in cache
 
 
@@ -123,6 +124,52 @@ def confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
         .select("src", "dst", "src_text", "dst_text").mapInArrow(run, "src long, dst long"))
 
 
+def rare_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The rarest shingles of each text, as far as they can decide on a link:
+    shingle, node, size (of the set) and place (0 for the rarest).
+
+    Two sets that are similar enough share one of these, because each has at
+    most size - percent % of size shingles that the other lacks. Shingles that
+    only one text holds take a place but are not returned.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, size=1 << 20):
+            sets = shingle_sets(batch.column(1), width)
+            sizes = np.array([len(s) for s in sets], np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(sets).view(np.int64)), pa.array(np.repeat(batch.column(0).to_numpy(), sizes)),
+                 pa.array(np.repeat(sizes, sizes))], names=["shingle", "node", "size"])
+
+    every = materialize(texts.toDF("node", "text").mapInArrow(run, "shingle long, node long, size long"))
+    common = every.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1")
+    order = Window.partitionBy("node").orderBy(F.coalesce("n", F.lit(1)), "shingle")
+    return materialize(
+        every.join(common, "shingle", "left").withColumn("place", F.row_number().over(order) - 1)
+        .filter(f"n > 1 and 100 * (size - place) >= {percent} * size").select("shingle", "node", "size", "place"))
+
+
+def possible_pairs(rare: DataFrame, components: DataFrame, percent: int) -> tuple[int, DataFrame]:
+    """All pairs (src, dst) of different components that their rare shingles do
+    not rule out, and an upper bound of their number.
+
+    From its place on, a set can share at most size - place shingles. Per
+    shingle, sets are first held against the sizes that occur, not against one
+    another. The smaller component of a pair is the one that asks.
+    """
+    side = components.join(components.groupBy("component").agg(F.count("*").alias("n")), "component").select(
+        "node", F.struct("n", "component").alias("side"))
+    rare = materialize(rare.join(side, "node"))
+    sizes = rare.groupBy("shingle", "size").agg(F.min("place").alias("place"), F.max("side").alias("side"), F.count("*").alias("n"))
+    fits = " and ".join(f"{100 + percent} * ({x}.size - {x}.place) >= {percent} * (a.size + b.size)" for x in "ab") + " and a.side < b.side"
+    asked = materialize(
+        rare.alias("a").join(sizes.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & F.expr(fits))
+        .select("a.*", F.col("b.size").alias("other"), "b.n"))
+    pairs = asked.alias("a").join(
+        rare.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.other") == F.col("b.size")) & F.expr(fits))
+    return asked.agg(F.sum("n")).first()[0] or 0, pairs.select(F.col("a.node").alias("src"), F.col("b.node").alias("dst")).distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: int = 24, rows: int = 6) -> DataFrame:
     """Groups of documents linked by `percent` % or more shingle overlap.
 
@@ -131,10 +178,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
     default bands, a pair of similarity 0.85 shares no bucket with probability
     1e-5, one of 0.80 with 6e-4.
 
-    Equal shingle sets are compared once. In a bucket, one member is compared
-    with all those not yet in its component, then more members, until the
-    bucket's members are all linked or all compared. So a large group of copies
-    costs one comparison each, and no pair is left out. A null, empty or blank
+    Equal shingle sets are compared once. In a bucket, the member that shares
+    most buckets with others is compared with all those not yet in its
+    component. Of the documents that are then still apart, only the pairs that
+    their rare shingles do not rule out are compared; while these are too many,
+    more members of each bucket are compared with all first. So a large group
+    of copies costs about one comparison each, and no pair is left out. A null, empty or blank
     text has no shingles and no links; a row without id has a null component and
     is kept. Rows that share an id count as one document. Other columns are ignored.
     """
@@ -145,13 +194,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
     names = ["set_a", "set_b"]
     sets = sketches.filter(F.size("buckets") > 0).groupBy(*names).agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets"))
     members = sets.select(F.explode("buckets").alias("bucket"), "node").distinct()
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
-    members = materialize(members.join(shared, "bucket"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    members = members.join(shared, "bucket")
+    members = materialize(members.join(members.groupBy("node").agg(F.sum("n").alias("near")), "node").select("bucket", "node", "near"))
     (docs.selectExpr("cast(doc_id as long) doc_id", "text").join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id")
      .dropDuplicates(["doc_id"]).write.parquet(f"{folder}/texts"))
     texts = spark.read.parquet(f"{folder}/texts")
 
-    links, groups, hubs = None, None, 1
+    links, groups, rare, hubs = None, None, None, 1
     while True:
         labelled = members.withColumn("component", F.col("node")) if groups is None else members.join(
             groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -159,15 +209,24 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
         labelled = materialize(labelled.join(unsettled.select("bucket"), "bucket"))
         if labelled.isEmpty():
             break
-        order = Window.partitionBy("bucket").orderBy(F.xxhash64("node"), "node")
-        chosen = labelled.withColumn("turn", F.row_number().over(order)).filter(F.col("turn") <= hubs).drop("turn")
+        if groups is not None:
+            apart = materialize(labelled.select("node", "component").distinct())
+            if rare is None:
+                rare = rare_shingles(texts.join(apart.select(F.col("node").alias("doc_id")), "doc_id"), width, percent)
+            most, pairs = possible_pairs(rare, apart, percent)
+            if most <= PAIRS_PER_DOCUMENT * apart.count():
+                links = links.union(materialize(confirm(pairs, texts, width, percent)))
+                groups = connected_components(links)
+                break
+        order = Window.partitionBy("bucket").orderBy(F.desc("near"), "node")
+        chosen = labelled.withColumn("turn", F.row_number().over(order)).filter(F.col("turn") <= hubs).select("bucket", "node", "component")
         pairs = (
-            chosen.toDF("bucket", "src", "a").join(labelled.toDF("bucket", "dst", "b"), "bucket").filter("a <> b")
+            chosen.toDF("bucket", "src", "a").join(labelled.selectExpr("bucket", "node dst", "component b"), "bucket").filter("a <> b")
             .select("src", "dst").distinct())
         found = materialize(confirm(pairs, texts, width, percent))
         links = found if links is None else links.union(found)
         groups = connected_components(links)
-        members = labelled.join(chosen.select("bucket", "node"), ["bucket", "node"], "left_anti").select("bucket", "node")
+        members = labelled.join(chosen.select("bucket", "node"), ["bucket", "node"], "left_anti").select("bucket", "node", "near")
         hubs *= 4
     named = sketches.filter(F.size("buckets") > 0).groupBy(*names).agg(F.min("doc_id").alias("node"))
     if groups is not None:
