@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import pieces
 from marketlens.llm.bpe import encoder
+from marketlens.session import new_run_folder
 
 # Byte lengths of the four ids that a control byte describes.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + 1
@@ -49,21 +50,46 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return values.view("<u4").reshape(-1)
 
 
-def rank_ids(docs: DataFrame, tokenizer_json) -> np.ndarray:
-    """All ids that occur in `docs`, most frequent first: at most one per
+def encode_blocks(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+    """Blocks of encoded texts in ascending doc_id order; `data` holds plain ids."""
+    tokenizer = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, part, before = encoder(tokenizer.value), TaskContext.get().partitionId(), 0
+        for number, batch in enumerate(pieces(batches)):
+            found, bounds = table.ids(batch.column(1).to_pylist())
+            docs_here, n_ids = batch.column(0), len(found) + batch.num_rows
+            row = {
+                "part": part, "block": number, "before": before, "n_ids": n_ids,
+                "doc_ids": docs_here.fill_null(0).to_numpy(zero_copy_only=False).astype("<i8").tobytes(),
+                "no_id": docs_here.is_null().to_numpy(zero_copy_only=False).tobytes(),
+                "lengths": (np.diff(bounds) + 1).astype("<i8").tobytes(), "data": found.astype("<u4").tobytes(),
+            }
+            before += n_ids
+            yield pa.RecordBatch.from_pylist([row], PLAIN_BLOCK)
+
+    return (
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+        .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+        .mapInArrow(run, "part int, block int, before long, n_ids long, doc_ids binary, no_id binary, lengths binary, data binary"))
+
+
+def rank_ids(blocks: DataFrame) -> np.ndarray:
+    """All ids that occur in `blocks`, most frequent first: at most one per
     vocabulary entry, whatever the size of the corpus."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, total = encoder(tokenizer_json.value), np.zeros(0, np.int64)
-        for batch in pieces(batches):
-            seen = np.bincount(table.ids(batch.column(0).to_pylist())[0])
-            if len(seen) > len(total):
-                seen, total = total, seen
-            total[:len(seen)] += seen
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            for data in batch.column(0):
+                seen = np.bincount(np.frombuffer(data.as_buffer(), "<u4"))
+                if len(seen) > len(total):
+                    seen, total = total, seen
+                total[:len(seen)] += seen
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["id", "n"])
 
-    counts = docs.select("text").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = blocks.select("data").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     found = sorted(counts.collect(), key=lambda r: (-r.n, r.id))
     return np.array([r.id for r in found], np.int64)
 
@@ -71,14 +97,19 @@ def rank_ids(docs: DataFrame, tokenizer_json) -> np.ndarray:
 def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: int = 0) -> None:
     """Writes the ids of every whole text, each followed by `end_id`, to `path`.
 
+    Texts are encoded once, into a table of plain ids in the session's work
+    folder; ranks are counted there, and the files are packed from it.
+
     Documents are ordered by doc_id, null ids first; rows that share an id stay
     separate documents. A null or empty text holds just the end id. An empty
     table gives a file set without blocks. Other columns are ignored. Spark
     commits the files as a whole, so a lost executor leaves no partial block.
     """
     spark = docs.sparkSession
-    tokenizer = spark.sparkContext.broadcast(tokenizer_json)
-    ids = rank_ids(docs, tokenizer)
+    plain = new_run_folder(spark, "plain_ids")
+    encode_blocks(docs, tokenizer_json).write.parquet(plain)
+    blocks = spark.read.parquet(plain)
+    ids = rank_ids(blocks)
     ids = np.append(ids[ids != end_id], end_id) if len(ids) < 256 else np.concatenate([[end_id], ids[ids != end_id]])
     spark.createDataFrame(
         pa.table({"rank": np.arange(len(ids)), "id": ids})).coalesce(1).write.parquet(f"{path}/ranks")
@@ -87,32 +118,24 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
     ranks = spark.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, part, before = encoder(tokenizer.value), TaskContext.get().partitionId(), 0
-        for number, batch in enumerate(pieces(batches)):
-            found, bounds = table.ids(batch.column(1).to_pylist())
-            values = np.insert(ranks.value[found], bounds[1:], ranks.value[end_id])
-            control, data = pack(values)
-            docs_here = batch.column(0)
-            row = {
-                "part": part, "block": number, "before": before, "n_ids": len(values),
-                "doc_ids": docs_here.fill_null(0).to_numpy(zero_copy_only=False).astype("<i8").tobytes(),
-                "no_id": docs_here.is_null().to_numpy(zero_copy_only=False).tobytes(),
-                "lengths": (np.diff(bounds) + 1).astype("<i8").tobytes(), "control": control, "data": data,
-            }
-            before += len(values)
-            yield pa.RecordBatch.from_pylist([row], BLOCK)
+        for batch in batches:
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1).to_pylist()[0]
+                ends = np.cumsum(np.frombuffer(row["lengths"], "<i8") - 1)
+                found = np.frombuffer(row["data"], "<u4")
+                control, data = pack(np.insert(ranks.value[found], ends, ranks.value[end_id]))
+                yield pa.RecordBatch.from_pylist([row | {"control": control, "data": data}], BLOCK)
 
-    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(run, "part int, block int, before long, n_ids long, doc_ids binary, no_id binary,"
-                      " lengths binary, control binary, data binary")
-     .write.parquet(f"{path}/blocks"))
+    blocks.mapInArrow(
+        run, "part int, block int, before long, n_ids long, doc_ids binary, no_id binary,"
+             " lengths binary, control binary, data binary").write.parquet(f"{path}/blocks")
 
 
 BLOCK = pa.schema([
     ("part", pa.int32()), ("block", pa.int32()), ("before", pa.int64()), ("n_ids", pa.int64()),
     *((name, pa.binary()) for name in ("doc_ids", "no_id", "lengths", "control", "data")),
 ])
+PLAIN_BLOCK = BLOCK.remove(BLOCK.get_field_index("control"))
 
 
 def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
