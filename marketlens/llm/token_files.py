@@ -56,7 +56,7 @@ def encode_blocks(docs: DataFrame, tokenizer_json: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, part, before = encoder(tokenizer.value), TaskContext.get().partitionId(), 0
-        for number, batch in enumerate(pieces(batches)):
+        for number, batch in enumerate(pieces(batches, size=1 << 20)):
             found, bounds = table.ids(batch.column(1).to_pylist())
             docs_here, n_ids = batch.column(0), len(found) + batch.num_rows
             row = {
