@@ -224,7 +224,10 @@ def without_repeats(docs: DataFrame, units: Units, window: int, index: Index, ca
                          "end": np.append(high, start[copy] + lengths[copy])})
 
     def remove(texts: pa.Table, spans: pa.Table) -> pa.Table:
-        row_of = lambda t: mix(t["doc_id"].fill_null(0).to_numpy().astype(np.uint64)) ^ t["text_key"].to_numpy().view(np.uint64)
+        def row_of(t: pa.Table | pa.RecordBatch) -> np.ndarray:
+            ids = t["doc_id"].fill_null(0).to_numpy()
+            return mix(ids.astype(np.uint64)) ^ t["text_key"].to_numpy().view(np.uint64)
+
         keys = row_of(spans)
         order = np.argsort(keys)
         keys, low, high = keys[order], spans["start"].to_numpy()[order], spans["end"].to_numpy()[order]
@@ -236,7 +239,7 @@ def without_repeats(docs: DataFrame, units: Units, window: int, index: Index, ca
             at = ragged(first, counts)
             found = cut(batch["text"], units, np.repeat(np.arange(len(own)), counts), low[at], high[at])
             out.append(pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *found, *([batch["carried"]] if carried else [])], names=kind.names))
+                [batch["doc_id"], *found, *([batch["carried"]] if carry else [])], names=kind.names))
         return pa.Table.from_batches(out) if out else EMPTY
 
     segments = rows.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(

@@ -37,7 +37,10 @@ def texts() -> list[tuple[int | None, str | None]]:
     """Random prose with copies, near copies, shared passages and odd rows."""
     rng = random.Random(5)
     vocabulary = ["".join(rng.choices("abcdefgéü", k=rng.randint(2, 8))) for _ in range(900)]
-    prose = lambda n: " ".join(rng.choices(vocabulary, k=n))
+
+    def prose(n: int) -> str:
+        return " ".join(rng.choices(vocabulary, k=n))
+
     shared = prose(70)
     rows = [prose(rng.randint(1, 160)) for _ in range(60)]
     rows += [rows[3], rows[3], rows[7] + " end", f"{prose(30)}\n{shared} {prose(20)}", f"{shared}  {prose(9)}", prose(6000)]
@@ -99,6 +102,11 @@ def test_repeated_passages(docs, texts, by_words):
     assert any(removed for _, _, removed, _ in expected)
 
 
+def test_columns_are_carried_past_passage_removal(docs):
+    rows = remove_repeated_bytes(docs, carry=["source", "spans"]).select("carried.*").collect()
+    assert len(rows) == docs.count() and all(tuple(r) == ("s", "y") for r in rows)
+
+
 def test_token_counts_and_files(spark, docs, texts):
     from tokenizers import Tokenizer
 
