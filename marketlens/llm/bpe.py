@@ -78,7 +78,10 @@ class IdTable:
     def add(self, keys: np.ndarray, encoded: list[list[int]]) -> None:
         """Takes the ids of new, distinct keys."""
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter((i for ids in encoded for i in ids), np.int32, counts.sum())
+        self.add_flat(keys, counts, np.fromiter((i for ids in encoded for i in ids), np.int32, counts.sum()))
+
+    def add_flat(self, keys: np.ndarray, counts: np.ndarray, flat: np.ndarray) -> None:
+        """As `add`, with the ids of all keys in a row and the number of each."""
         starts = len(self.ids) + np.cumsum(counts) - counts
         order = np.argsort(keys)
         at = np.searchsorted(self.keys, keys[order])

@@ -20,6 +20,8 @@ from marketlens.llm.arrays import hash_spans, mix, pieces, ragged
 from marketlens.llm.bpe import IdTable
 
 SPACE = "▁"  # how the model's pieces write a space
+SHORT = 32  # words of up to so many characters are merged together, as arrays
+NO_MERGE = np.iinfo(np.int32).max
 
 
 class Subwords:
@@ -50,6 +52,19 @@ class Subwords:
             out[i] = p.replace(SPACE, " ").encode()
         for b, i in enumerate(self.bytes):
             out[i] = bytes([b])
+        # Pieces of several characters by score, and the pairs of pieces that make them.
+        ranked = sorted((score, i, p) for p, (score, i) in self.pieces.items() if len(p) > 1)
+        # Runs of spaces share one score; words that hold one are merged one by one.
+        scores = [score for score, _, p in ranked if not p.startswith(2 * SPACE)]
+        self.short = SHORT if self.words_apart and len(set(scores)) == len(scores) else 0
+        self.ranked = np.array([i for _, i, _ in ranked], np.int64)
+        pairs = sorted((self.pieces[p[:k]][1] * n + self.pieces[p[k:]][1], rank) for rank, (_, _, p) in enumerate(ranked)
+                       for k in range(1, len(p)) if p[:k] in self.pieces and p[k:] in self.pieces)
+        self.pairs, self.pair_ranks = np.array([*pairs, (np.iinfo(np.int64).max, NO_MERGE)], np.int64).T.copy()
+        self.of_char = np.full(0x110000, -1, np.int64)
+        for p, (_, i) in self.pieces.items():
+            if len(p) == 1:
+                self.of_char[32 if p == SPACE else ord(p)] = i
         self.out_lengths = np.array([len(b) for b in out])
         self.out_starts = np.cumsum(self.out_lengths) - self.out_lengths
         self.out = np.frombuffer(b"".join(out), np.uint8)
@@ -96,6 +111,70 @@ class Subwords:
             i = after[i]
         return ids
 
+    def candidates(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Rank of the merge of each pair of pieces, or NO_MERGE where there is
+        none or the hash skips it. `at` is where the left piece starts in its word."""
+        pairs = left * len(self.out_lengths) + right
+        found = np.searchsorted(self.pairs, pairs)
+        hit = np.flatnonzero(self.pairs[found] == pairs)
+        ranks = self.pair_ranks[found[hit]]
+        if self.skip_below:
+            h = keys[hit] ^ (at[hit].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+                             + self.ranked[ranks].astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
+            h = (h ^ h >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+            ranks = np.where(h >> np.uint64(32) < np.uint64(self.skip_below), NO_MERGE, ranks)
+        out = np.full(len(pairs), NO_MERGE, np.int32)
+        out[hit] = ranks
+        return out
+
+    def merge_together(self, symbols: np.ndarray, keys: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """As `merge`, for words of equal length (one per row) whose characters
+        are all pieces. Each step takes the best merge off every word's agenda.
+        Returns keys of words that ended up equally long, and their ids."""
+        done = []
+        width = symbols.shape[1]
+        at = np.broadcast_to(np.arange(width), symbols.shape)
+        agenda = self.candidates(symbols[:, :-1].ravel(), symbols[:, 1:].ravel(), at[:, :-1].ravel(),
+                                 np.repeat(keys, width - 1)).reshape(len(keys), width - 1)
+        while width > 1 and len(keys):
+            best = agenda.argmin(1)  # the leftmost of equal ones
+            rank = agenda[np.arange(len(keys)), best]
+            going = rank != NO_MERGE
+            if not going.all():
+                done.append((keys[~going], symbols[~going]))
+                symbols, at, agenda, keys, best, rank = (a[going] for a in (symbols, at, agenda, keys, best, rank))
+            rows, width = np.arange(len(keys)), width - 1
+            column = np.arange(width)
+            left = column + (column > best[:, None])
+            symbols, at = np.take_along_axis(symbols, left, 1), np.take_along_axis(at, left, 1)
+            symbols[rows, best] = self.ranked[rank]
+            column = column[:-1]
+            agenda = np.take_along_axis(agenda, column + (column >= best[:, None]), 1)
+            for pair in (best - 1, best):  # the merged piece has new neighbours
+                row = np.flatnonzero((pair >= 0) & (pair < width - 1))
+                pair = pair[row]
+                agenda[row, pair] = self.candidates(symbols[row, pair], symbols[row, pair + 1], at[row, pair], keys[row])
+        return [*done, (keys, symbols)]
+
+    def learn(self, joined: str, chars: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> None:
+        """Adds new words, given by their places in the text, to the table."""
+        symbols = self.of_char[chars]
+        strange = np.append(0, np.cumsum(symbols < 0))
+        lengths = ends - starts
+        together = (lengths <= self.short) & (strange[ends] == strange[starts])
+        together &= chars[np.minimum(starts + 1, len(chars) - 1)] != 32
+        done = []
+        for length in np.unique(lengths[together]).tolist():
+            rows = np.flatnonzero(together & (lengths == length))
+            done += self.merge_together(symbols[starts[rows, None] + np.arange(length)], keys[rows])
+        if done:
+            self.table.add_flat(np.concatenate([k for k, _ in done]),
+                                np.concatenate([np.full(len(k), ids.shape[1]) for k, ids in done]),
+                                np.concatenate([ids.ravel() for _, ids in done]).astype(np.int32))
+        rest = np.flatnonzero(~together)
+        self.table.add(keys[rest], [self.merge(joined[a:b], k) for a, b, k in
+                                    zip(starts[rest].tolist(), ends[rest].tolist(), keys[rest].tolist())])
+
     def encode(self, texts: list[str | None], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the offset of each text's first.
         `keys` choose each text's variant."""
@@ -125,9 +204,7 @@ class Subwords:
         new = self.table.missing(distinct)
         if new.any():
             at = first[new]
-            words = [self.merge(joined[a:b], k)
-                     for a, b, k in zip(starts[at].tolist(), ends[at].tolist(), distinct[new].tolist())]
-            self.table.add(distinct[new], words)
+            self.learn(joined, chars, starts[at], ends[at], distinct[new])
         slots = self.table.slots(distinct)[inverse]
         counts = self.table.counts[slots]
         sums = np.concatenate([[0], np.cumsum(counts)])

@@ -17,7 +17,7 @@ from marketlens.llm.near_duplicates import near_duplicates
 from marketlens.llm.near_vectors import near_vectors
 from marketlens.llm.quality_rules import judge_quality
 from marketlens.llm.source_mixing import mix_sources, schedule
-from marketlens.llm.subword_dropout import decode_subwords, encode_subwords
+from marketlens.llm.subword_dropout import Subwords, decode_subwords, encode_subwords
 from marketlens.llm.suffix_levels import remove_repeated_bytes
 from marketlens.llm.token_counts import count_tokens
 from marketlens.llm.token_files import pack, read_token_files, unpack, write_token_files
@@ -146,6 +146,15 @@ def test_subwords_decode_to_their_text(docs, texts):
     assert Counter((r.doc_id, r.text) for r in decode_subwords(varied, model).collect()) == Counter((i, t or "") for i, t in texts)
 
 
+@pytest.mark.parametrize("rate", [0.0, 0.3])
+def test_words_merged_together_get_the_ids_of_single_merges(texts, rate):
+    together, alone = (Subwords(read("piece_bpe_32k.model"), rate, 1, 4) for _ in range(2))
+    alone.short = 0
+    rows = [t for _, t in texts]
+    for a, b in zip(together.encode(rows, np.arange(len(rows))), alone.encode(rows, np.arange(len(rows)))):
+        assert a.tolist() == b.tolist()
+
+
 def test_licenses(docs, texts):
     found = {r.doc_id: r for r in scan_licenses(docs).collect() if r.doc_id is not None}
     notice, cc = (next(i for i, t in texts if t and t.startswith(s)) for s in ("Under the MIT", "CC BY"))
