@@ -9,6 +9,8 @@ the whole group that is connected by links.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +20,7 @@ from pyspark.sql.window import Window
 from marketlens.operators.components import connected_components
 from marketlens.session import materialize
 
-BLOCK = 512  # vectors that are compared at once
+BLOCK = 512  # groups over twice this size are compared in blocks
 LINK = "src long, dst long, cosine double"
 
 
@@ -31,43 +33,57 @@ def unit_rows(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def best_pairs(ids: np.ndarray, rows: np.ndarray, most: int) -> list[np.ndarray]:
-    """For each row its `most` nearest others within the same block."""
-    found = []
-    for low in range(0, len(ids), BLOCK):
-        some, names = rows[low:low + BLOCK], ids[low:low + BLOCK]
-        if len(names) < 2:
-            continue
-        cosine = some @ some.T
+def paired_blocks(rows: DataFrame, group: str) -> DataFrame:
+    """Adds own, low and high: large groups are split into blocks, and each row
+    stands once for every pair of blocks (low, high) that holds its own."""
+    sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / F.lit(2 * BLOCK)).cast("int").alias("blocks"))
+    return (
+        rows.join(sizes, group).withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+    )
+
+
+def cosines(table: pa.Table, group: str) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Start, end and cosines of the rows of each pair of blocks in `table`,
+    which is sorted by them. What is no pair of this place has cosine -2."""
+    keys = np.stack([table[c].to_numpy() for c in (group, "low", "high")])
+    own = table["own"].to_numpy()
+    cuts = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(0))).tolist()
+    for a, b in zip(cuts, [*cuts[1:], len(own)]):
+        rows = unit_rows(table["embedding"].slice(a, b - a))
+        cosine = rows @ rows.T
         np.fill_diagonal(cosine, -2)
-        k = min(most, len(names) - 1)
-        at = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-        found.append(np.stack([np.repeat(names, k), names[at].ravel(), np.take_along_axis(cosine, at, 1).ravel().view(np.int64)]))
-    return found
+        if keys[1, a] != keys[2, a]:  # pairs within a block have a place of their own
+            cosine[own[a:b, None] == own[None, a:b]] = -2
+        yield a, b, cosine
+
+
+def nearest(ids: np.ndarray, cosine: np.ndarray, most: int) -> np.ndarray:
+    """src, dst and cosine (as integer bits) of each row's `most` nearest others."""
+    k = min(most, len(ids) - 1)
+    at = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
+    best = np.take_along_axis(cosine, at, 1).ravel()
+    return np.stack([np.repeat(ids, k), ids[at].ravel(), best.view(np.int64)])[:, best > -2]
 
 
 def compare_groups(rows: DataFrame, group: str, most: int) -> DataFrame:
     """Nearest neighbours (src, dst, cosine) among rows of equal `group`. A task
-    takes many groups; a very large one is compared in blocks."""
+    takes many groups; each pair of blocks of a large one is compared apart."""
 
     def run(table: pa.Table) -> pa.Table:
-        keys = table["group"].to_numpy()
-        order = np.argsort(keys, kind="stable")
-        keys, ids = keys[order], table["vec_id"].to_numpy()[order]
-        vectors = table["embedding"].take(pa.array(order))
-        cuts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        found = []
-        for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(keys)]):
-            if b - a > 1:
-                found += best_pairs(ids[a:b], unit_rows(vectors.slice(a, b - a)), most)
+        table = table.sort_by([("group", "ascending"), ("low", "ascending"), ("high", "ascending")])
+        ids = table["vec_id"].to_numpy()
+        found = [nearest(ids[a:b], cosine, most) for a, b, cosine in cosines(table, "group") if b - a > 1]
         src, dst, cosine = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
         return pa.table({"src": src, "dst": dst, "cosine": cosine.view(np.float64)})
 
     # Groups are spread over small batches of about equal size.
     tasks = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        rows.select(F.col(group).alias("group"), "vec_id", "embedding")
-        .withColumn("task", F.pmod(F.xxhash64("group"), F.lit(tasks))).groupBy("task")
+        paired_blocks(rows.select(F.col(group).alias("group"), "vec_id", "embedding"), "group")
+        .select("group", "low", "high", "own", "vec_id", "embedding")
+        .withColumn("task", F.pmod(F.xxhash64("group", "low", "high"), F.lit(tasks))).groupBy("task")
         .applyInArrow(lambda table: run(table), LINK))
 
 
@@ -105,31 +121,18 @@ def count_links(members: DataFrame, threshold: float) -> DataFrame:
     """(vec_id, others): for every row (vec_id, component, n, embedding) the sum
     of n over the other members of its component with cosine >= threshold.
     Large components are compared block by block, each pair of blocks apart."""
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / F.lit(2 * BLOCK)).cast("int").alias("blocks"))
-    spread = (
-        members.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-    )
     tasks = 4 * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("component", "ascending"), ("low", "ascending"), ("high", "ascending")])
-        keys = np.stack([table[c].to_numpy() for c in ("component", "low", "high")])
-        ids, n, own = (table[c].to_numpy() for c in ("vec_id", "n", "own"))
-        cuts = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(0))).tolist()
-        others = np.zeros(len(ids), np.int64)
-        for a, b in zip(cuts, [*cuts[1:], len(ids)]):
-            rows = unit_rows(table["embedding"].slice(a, b - a))
-            linked = rows @ rows.T >= threshold
-            np.fill_diagonal(linked, False)
-            if keys[1, a] != keys[2, a]:  # pairs within a block have a task of their own
-                linked &= own[a:b, None] != own[None, a:b]
-            others[a:b] = linked @ n[a:b]
-        return pa.table({"vec_id": ids, "others": others})
+        n, others = table["n"].to_numpy(), np.zeros(table.num_rows, np.int64)
+        for a, b, cosine in cosines(table, "component"):
+            others[a:b] = (cosine >= threshold) @ n[a:b]
+        return pa.table({"vec_id": table["vec_id"], "others": others})
 
     return (
-        spread.withColumn("task", F.pmod(F.xxhash64("component", "low", "high"), F.lit(tasks))).groupBy("task")
+        paired_blocks(members, "component")
+        .withColumn("task", F.pmod(F.xxhash64("component", "low", "high"), F.lit(tasks))).groupBy("task")
         .applyInArrow(lambda table: run(table), "vec_id long, others long").groupBy("vec_id").agg(F.sum("others").alias("others")))
 
 

@@ -14,7 +14,7 @@ import pytest
 from marketlens.llm.fm_index import remove_repeated_words
 from marketlens.llm.license_scan import scan_licenses
 from marketlens.llm.near_duplicates import near_duplicates
-from marketlens.llm.near_vectors import near_vectors
+from marketlens.llm.near_vectors import compare_groups, near_vectors
 from marketlens.llm.quality_rules import judge_quality
 from marketlens.llm.source_mixing import mix_sources, schedule
 from marketlens.llm.subword_dropout import Subwords, decode_subwords, encode_subwords
@@ -211,6 +211,14 @@ def test_near_vectors(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in (100, 101, 102, 103, 104, None))
 
 
+def test_large_groups_are_compared_whole(spark):
+    base = np.random.default_rng(4).standard_normal((1500, 16))
+    rows = np.concatenate([base, base + 0.001]).tolist()
+    data = spark.createDataFrame([(i, 0, r) for i, r in enumerate(rows)], "vec_id long, cell int, embedding array<float>")
+    found = {(r.src, r.dst) for r in compare_groups(data, "cell", 1).collect()}
+    assert found >= {(i, (i + 1500) % 3000) for i in range(3000)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], KIND)
     assert near_duplicates(none).collect() == remove_repeated_words(none).collect() == remove_repeated_bytes(none).collect() == []
