@@ -2,9 +2,9 @@
 
 The graph starts from vectors that fall on the same sides of random planes. In
 each round, the neighbours of a vector are compared with one another, and every
-vector keeps the best it has met. Vectors whose whole list passes the threshold
-may have more such neighbours than the list holds: lists are then enlarged to
-the whole group that is connected by links.
+vector keeps the best it has met. Near copies never crowd out other neighbours:
+a list holds as many below the threshold as above it. Links that do not fit into
+the lists are kept as ties, which join all that is linked in a comparison.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from marketlens.operators.components import connected_components
 from marketlens.session import materialize
 
 BLOCK = 512  # groups over twice this size are compared in blocks
-LINK = "src long, dst long, cosine double"
+LINK = "src long, dst long, cosine double"  # without cosine: a tie
 
 
 def unit_rows(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -67,16 +67,37 @@ def nearest(ids: np.ndarray, cosine: np.ndarray, most: int) -> np.ndarray:
     return np.stack([np.repeat(ids, k), ids[at].ravel(), best.view(np.int64)])[:, best > -2]
 
 
-def compare_groups(rows: DataFrame, group: str, most: int) -> DataFrame:
-    """Nearest neighbours (src, dst, cosine) among rows of equal `group`. A task
-    takes many groups; each pair of blocks of a large one is compared apart."""
+def ties(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """src, dst and no cosine: each row with the first row that links lead to."""
+    first = np.arange(len(ids))
+    while True:
+        least = np.minimum(first, np.where(linked, first, len(ids)).min(1))
+        least = least[least]
+        if (least == first).all():
+            break
+        first = least
+    tied = np.flatnonzero(first != np.arange(len(ids)))
+    return np.stack([ids[tied], ids[first[tied]], np.full(len(tied), np.nan).view(np.int64)])
+
+
+def compare_groups(rows: DataFrame, group: str, most: int, threshold: float) -> DataFrame:
+    """Neighbours (src, dst, cosine) among rows of equal `group`: the `most`
+    nearest on either side of the threshold, and ties. A task takes many groups;
+    each pair of blocks of a large one is compared apart."""
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("group", "ascending"), ("low", "ascending"), ("high", "ascending")])
         ids = table["vec_id"].to_numpy()
-        found = [nearest(ids[a:b], cosine, most) for a, b, cosine in cosines(table, "group") if b - a > 1]
+        found = []
+        for a, b, cosine in cosines(table, "group"):
+            if b - a > 1:
+                linked = cosine >= threshold
+                if linked.any():
+                    found += [ties(ids[a:b], linked), nearest(ids[a:b], np.where(linked, cosine, -2), most)]
+                    cosine[linked] = -2
+                found.append(nearest(ids[a:b], cosine, most))
         src, dst, cosine = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
-        return pa.table({"src": src, "dst": dst, "cosine": cosine.view(np.float64)})
+        return pa.table({"src": src, "dst": dst, "cosine": pa.array(cosine.view(np.float64), from_pandas=True)})
 
     # Groups are spread over small batches of about equal size.
     tasks = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -87,13 +108,16 @@ def compare_groups(rows: DataFrame, group: str, most: int) -> DataFrame:
         .applyInArrow(lambda table: run(table), LINK))
 
 
-def keep_best(links: DataFrame, most: int) -> DataFrame:
-    order = Window.partitionBy("src").orderBy(F.desc("cosine"), "dst")
-    return links.distinct().withColumn("place", F.row_number().over(order)).filter(F.col("place") <= most).drop("place")
+def keep_best(links: DataFrame, most: int, threshold: float) -> DataFrame:
+    """All ties, and of each vector's neighbours the `most` nearest on either side of the threshold."""
+    order = Window.partitionBy("src", F.col("cosine") >= threshold).orderBy(F.desc("cosine"), "dst")
+    return links.distinct().withColumn("place", F.row_number().over(order)).filter(
+        (F.col("place") <= most) | F.col("cosine").isNull()).drop("place")
 
 
-def neighbour_graph(vectors: DataFrame, most: int, rounds: int, planes: int, tables: int, seed: int) -> DataFrame:
-    """`most` near neighbours of every vector (vec_id, label, embedding)."""
+def neighbour_graph(vectors: DataFrame, threshold: float, most: int, rounds: int, planes: int, tables: int, seed: int) -> DataFrame:
+    """Near neighbours of every vector (vec_id, label, embedding), and ties.
+    Without planes, all vectors of a label are compared."""
     def sides(batches):
         for batch in batches:
             lengths = batch.column(2).value_lengths().to_numpy(zero_copy_only=False)
@@ -108,12 +132,13 @@ def neighbour_graph(vectors: DataFrame, most: int, rounds: int, planes: int, tab
 
     split = vectors.mapInArrow(sides, "vec_id long, label int, embedding array<float>, sides array<long>")
     first = split.select("vec_id", "label", "embedding", F.posexplode("sides")).withColumn("cell", F.xxhash64("label", "pos", "col"))
-    graph = materialize(keep_best(compare_groups(first, "cell", most), most))
+    graph = materialize(keep_best(compare_groups(first, "cell", most, threshold), most, threshold))
     for _ in range(rounds):
-        near = graph.select("src", "dst").union(graph.select("dst", "src")).distinct()
+        lists = graph.filter("cosine is not null")
+        near = lists.select("src", "dst").union(lists.select("dst", "src")).distinct()
         around = near.join(vectors.select(F.col("vec_id").alias("dst"), "embedding"), "dst").select(
             F.col("src").alias("hub"), F.col("dst").alias("vec_id"), "embedding")
-        graph = materialize(keep_best(graph.union(compare_groups(around, "hub", most)), most))
+        graph = materialize(keep_best(graph.union(compare_groups(around, "hub", most, threshold)), most, threshold))
     return graph
 
 
@@ -170,7 +195,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, most: int = 6, rou
 
     Returns vec_id, n_links (other vectors linked directly), component_id (the
     smallest vec_id reachable by links) and kept. Links are searched with
-    `most` neighbours per vector; while the audited recall is below `recall`,
+    `most` neighbours per vector on either side of the threshold; while the audited recall is below `recall`,
     the lists double. Within a connected group, links are counted exactly.
 
     Vectors that are null, empty, zero or not finite, or have no label, link
@@ -190,8 +215,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, most: int = 6, rou
     planes = max(0, int(np.log2(max(size, 1) / 2000)) + 1)
     plain = distinct.select("vec_id", "label", "embedding")
     while True:
-        graph = neighbour_graph(plain, most, rounds, planes, 4, seed)
-        groups = connected_components(graph.filter(F.col("cosine") >= threshold).select("src", "dst"))
+        graph = neighbour_graph(plain, threshold, most, rounds, planes, 4, seed)
+        groups = connected_components(graph.filter(F.col("cosine").isNull() | (F.col("cosine") >= threshold)).select("src", "dst"))
         if most >= size or audit_recall(plain, groups, threshold) >= recall:
             break
         most *= 2

@@ -14,13 +14,14 @@ import pytest
 from marketlens.llm.fm_index import remove_repeated_words
 from marketlens.llm.license_scan import scan_licenses
 from marketlens.llm.near_duplicates import near_duplicates
-from marketlens.llm.near_vectors import compare_groups, near_vectors
+from marketlens.llm.near_vectors import compare_groups, keep_best, near_vectors
 from marketlens.llm.quality_rules import judge_quality
 from marketlens.llm.source_mixing import mix_sources, schedule
 from marketlens.llm.subword_dropout import Subwords, decode_subwords, encode_subwords
 from marketlens.llm.suffix_levels import remove_repeated_bytes
 from marketlens.llm.token_counts import count_tokens
 from marketlens.llm.token_files import pack, read_token_files, unpack, write_token_files
+from marketlens.operators.components import connected_components
 from marketlens.session import new_run_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -215,10 +216,24 @@ def test_large_groups_are_compared_whole(spark):
     base = np.random.default_rng(4).standard_normal((1500, 16))
     rows = np.concatenate([base, base + 0.001]).tolist()
     data = spark.createDataFrame([(i, 0, r) for i, r in enumerate(rows)], "vec_id long, cell int, embedding array<float>")
-    found = {(r.src, r.dst) for r in compare_groups(data, "cell", 1).collect()}
+    found = {(r.src, r.dst) for r in compare_groups(data, "cell", 1, 0.98).collect()}
     assert found >= {(i, (i + 1500) % 3000) for i in range(3000)}
 
 
+def test_links_between_tight_clusters_are_kept(spark):
+    """Two clusters whose members all have their nearest neighbours at home."""
+    rng = np.random.default_rng(6)
+    centre = np.eye(16)[0]
+    other = 0.985 * centre + (1 - 0.985 ** 2) ** 0.5 * np.eye(16)[1]
+    rows = np.concatenate([c + 0.001 * rng.standard_normal((12, 16)) for c in (centre, other)]).tolist()
+    data = spark.createDataFrame([(i, 0, r) for i, r in enumerate(rows)], "vec_id long, cell int, embedding array<float>")
+    graph = keep_best(compare_groups(data, "cell", 6, 0.98), 6, 0.98)
+    groups = connected_components(graph.filter("cosine is null or cosine >= 0.98").select("src", "dst")).collect()
+    assert {r.node: r.component for r in groups} == dict.fromkeys(range(24), 0)
+    found = near_vectors(data.withColumnRenamed("cell", "label")).collect()
+    assert all(r.n_links == 23 and r.component_id == 0 for r in found)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], KIND)
     assert near_duplicates(none).collect() == remove_repeated_words(none).collect() == remove_repeated_bytes(none).collect() == []
