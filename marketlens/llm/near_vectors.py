@@ -86,7 +86,7 @@ def compare_groups(rows: DataFrame, group: str, most: int, threshold: float) ->
     each pair of blocks of a large one is compared apart."""
 
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("group", "ascending"), ("low", "ascending"), ("high", "ascending")])
+        table = table.sort_by([("group", "ascending"), ("low", "ascending"), ("high", "ascending"), ("vec_id", "ascending")])
         ids = table["vec_id"].to_numpy()
         found = []
         for a, b, cosine in cosines(table, "group"):
@@ -161,17 +161,35 @@ def count_links(members: DataFrame, threshold: float) -> DataFrame:
         .applyInArrow(lambda table: run(table), "vec_id long, others long").groupBy("vec_id").agg(F.sum("others").alias("others")))
 
 
-def audit_recall(vectors: DataFrame, graph: DataFrame, threshold: float, sample: int = 256) -> float:
-    """Share of the threshold neighbours of `sample` vectors, found by comparing
-    them with all vectors, that are connected to them in `graph` (node, component)."""
-    asked = vectors.orderBy(F.xxhash64("vec_id")).limit(sample).join(graph, F.col("vec_id") == F.col("node"), "left").select(
-        "vec_id", "label", "embedding", F.coalesce("component", "vec_id").alias("component")).toArrow()
-    if not asked.num_rows:
-        return 1.0
+def audit_recall(vectors: DataFrame, graph: DataFrame, threshold: float, enough: int = 200, at_once: int = 1024) -> float:
+    """Mean share of a vector's threshold neighbours that are connected to it in
+    `graph` (node, component), over vectors that have any.
+
+    Vectors chosen by hash are compared with all vectors, about `at_once` at a
+    time, until `enough` of them had such neighbours or every vector was asked.
+    Each counts the same, so that large groups do not hide small ones. The
+    result is 1 without neighbours only if no vector at all has one.
+    """
+    every = vectors.join(graph, F.col("vec_id") == F.col("node"), "left").select(
+        "vec_id", "label", "embedding", F.coalesce("component", "vec_id").alias("component"))
+    parts = vectors.count() // at_once + 1
+    seen, shares = 0, 0.0
+    for part in range(parts):
+        asked = every.filter(F.pmod(F.xxhash64("vec_id"), F.lit(parts)) == part).toArrow()
+        if asked.num_rows:
+            row = compare_asked(every, asked, threshold).agg(F.count("*").alias("seen"), F.sum(F.col("hit") / F.col("total")).alias("shares")).first()
+            seen, shares = seen + row.seen, shares + (row.shares or 0.0)
+        if seen >= enough:
+            break
+    return shares / seen if seen else 1.0
+
+
+def compare_asked(every: DataFrame, asked: pa.Table, threshold: float) -> DataFrame:
+    """For each asked vector with threshold neighbours: their number (total), and
+    how many of them are in its component (hit)."""
 
     def run(batches):
         for batch in batches:
-            total = hit = 0
             lengths = [c.combine_chunks().value_lengths().to_numpy(zero_copy_only=False) if isinstance(c, pa.ChunkedArray)
                        else c.value_lengths().to_numpy(zero_copy_only=False) for c in (asked["embedding"], batch.column(2))]
             for n in np.intersect1d(*lengths):
@@ -180,14 +198,13 @@ def audit_recall(vectors: DataFrame, graph: DataFrame, threshold: float, sample:
                 near = unit_rows(left["embedding"]) @ unit_rows(right.column(2)).T >= threshold
                 near &= left["label"].to_numpy()[:, None] == right.column(1).to_numpy()[None]
                 near &= left["vec_id"].to_numpy()[:, None] != right.column(0).to_numpy()[None]
-                total += int(near.sum())
-                hit += int((near & (left["component"].to_numpy()[:, None] == right.column(3).to_numpy()[None])).sum())
-            yield pa.RecordBatch.from_pydict({"total": [total], "hit": [hit]})
+                total = near.sum(1)
+                near &= left["component"].to_numpy()[:, None] == right.column(3).to_numpy()[None]
+                some = total > 0
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x[some]) for x in (left["vec_id"].to_numpy(), total, near.sum(1))], names=["vec_id", "total", "hit"])
 
-    every = vectors.join(graph, F.col("vec_id") == F.col("node"), "left").select(
-        "vec_id", "label", "embedding", F.coalesce("component", "vec_id").alias("component"))
-    row = every.mapInArrow(run, "total long, hit long").agg(F.sum("total").alias("total"), F.sum("hit").alias("hit")).first()
-    return row.hit / row.total if row.total else 1.0
+    return every.mapInArrow(run, "vec_id long, total long, hit long").groupBy("vec_id").agg(F.sum("total").alias("total"), F.sum("hit").alias("hit"))
 
 
 def near_vectors(vectors: DataFrame, threshold: float = 0.98, most: int = 6, rounds: int = 2, recall: float = 0.97, seed: int = 0) -> DataFrame:
@@ -196,7 +213,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, most: int = 6, rou
     Returns vec_id, n_links (other vectors linked directly), component_id (the
     smallest vec_id reachable by links) and kept. Links are searched with
     `most` neighbours per vector on either side of the threshold; while the audited recall is below `recall`,
-    the lists double. Within a connected group, links are counted exactly.
+    the search starts again with larger first groups and twice as many of them,
+    in the end with all vectors of a label in one. Within a connected group, links are counted exactly.
 
     Vectors that are null, empty, zero or not finite, or have no label, link
     with nothing, nor do vectors of different length. Equal vectors are compared
@@ -214,12 +232,14 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, most: int = 6, rou
     # More planes for more vectors, so that the first groups stay small.
     planes = max(0, int(np.log2(max(size, 1) / 2000)) + 1)
     plain = distinct.select("vec_id", "label", "embedding")
+    tables = 4
     while True:
-        graph = neighbour_graph(plain, threshold, most, rounds, planes, 4, seed)
+        # Without planes one table compares all vectors of a label, and nothing is left to search.
+        graph = neighbour_graph(plain, threshold, most, rounds if planes else 0, planes, tables if planes else 1, seed)
         groups = connected_components(graph.filter(F.col("cosine").isNull() | (F.col("cosine") >= threshold)).select("src", "dst"))
-        if most >= size or audit_recall(plain, groups, threshold) >= recall:
+        if not planes or audit_recall(plain, groups, threshold) >= recall:
             break
-        most *= 2
+        planes, tables = planes - 1, 2 * tables
     members = groups.join(distinct, F.col("node") == F.col("vec_id")).select("component", "vec_id", "n", "embedding")
     found = distinct.select("key", F.col("vec_id").alias("first_id"), "n").join(
         count_links(members, threshold).toDF("first_id", "others"), "first_id", "left").join(

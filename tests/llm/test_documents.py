@@ -14,7 +14,7 @@ import pytest
 from marketlens.llm.fm_index import remove_repeated_words
 from marketlens.llm.license_scan import scan_licenses
 from marketlens.llm.near_duplicates import near_duplicates
-from marketlens.llm.near_vectors import compare_groups, keep_best, near_vectors
+from marketlens.llm.near_vectors import audit_recall, compare_groups, keep_best, near_vectors
 from marketlens.llm.quality_rules import judge_quality
 from marketlens.llm.source_mixing import mix_sources, schedule
 from marketlens.llm.subword_dropout import Subwords, decode_subwords, encode_subwords
@@ -234,6 +234,19 @@ def test_links_between_tight_clusters_are_kept(spark):
     assert all(r.n_links == 23 and r.component_id == 0 for r in found)
 
 
+def test_audit_sees_small_groups(spark):
+    """One large group that is found whole, and 20 pairs that are all missed."""
+    rng = np.random.default_rng(8)
+    base = rng.standard_normal((3000, 16))
+    base[2700:2980] = base[0] + 0.001 * rng.standard_normal((280, 16))
+    base[2980:] = base[1:21]
+    vectors = spark.createDataFrame([(i, 0, r) for i, r in enumerate(base.tolist())], "vec_id long, label int, embedding array<float>")
+    groups = spark.createDataFrame([(i, 0) for i in [0, *range(2700, 2980)]], "node long, component long")
+    assert audit_recall(vectors, groups, 0.98, enough=3000) == pytest.approx(281 / 321)
+    assert audit_recall(vectors.filter("vec_id between 1 and 2699 or vec_id = 2999"), groups, 0.98) == 0
+    assert audit_recall(vectors.filter("vec_id between 1 and 2699"), groups, 0.98) == 1
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], KIND)
     assert near_duplicates(none).collect() == remove_repeated_words(none).collect() == remove_repeated_bytes(none).collect() == []
