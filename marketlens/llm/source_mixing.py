@@ -5,6 +5,9 @@ W, block i of a source may start at slot i*W/w and is due by slot (i+1)*W/w.
 Serving the earliest deadline first keeps every source less than one block
 away from its target at any time. The schedule repeats after W slots, so one
 small table, made once, places any number of blocks.
+
+Sources too small for a slot of their own form a pool. Its slots are shared out
+by a second level of releases and deadlines, one pair per document.
 """
 
 from __future__ import annotations
@@ -40,25 +43,27 @@ def schedule(weights: list[int]) -> list[list[int]]:
 def tempered_weights(docs: DataFrame, exponent: float = 0.5, period: int = 1000) -> dict[str | None, int]:
     """Weights that grow with the volume of a source to the power `exponent`.
 
-    Sources below 1/period of all text share one weight, under the key None, as
-    do rows without a source. So at most `period` + 1 rows reach the driver.
+    Sources that are due less than 1/period of the mix are pooled under the key
+    None, as are rows without a source; the pool weighs as much as its sources
+    together. So at most `period` + 1 rows reach the driver.
     """
     sizes = docs.groupBy("source").agg(F.sum(F.octet_length(F.coalesce("text", F.lit("")))).alias("size"))
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    large = {r.source: r["size"] for r in sizes.filter((F.col("size") * period >= total) & F.col("source").isNotNull() & (F.col("size") > 0)).collect()}
-    parts = {s: n ** exponent for s, n in large.items()}
-    parts[None] = max(total - sum(large.values()), 1) ** exponent
-    return {s: max(1, round(period * p / sum(parts.values()))) for s, p in sorted(parts.items(), key=lambda x: (x[0] is None, x[0]))}
+    shares = sizes.filter("size > 0").select("source", F.pow("size", F.lit(exponent)).alias("share"))
+    total = shares.agg(F.sum("share")).first()[0] or 1.0
+    parts = {r.source: r.share for r in shares.filter((F.col("share") * period >= total) & F.col("source").isNotNull()).collect()}
+    parts[None] = max(total - sum(parts.values()), 0.0)
+    return {s: max(1, round(period * p / total)) for s, p in sorted(parts.items(), key=lambda x: (x[0] is None, x[0]))}
 
 
-def mix_sources(docs: DataFrame, weights: dict[str | None, int], block_bytes: int = 1 << 20, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: dict[str | None, int], block_bytes: int = 1 << 20, seed: int = 0,
+                exponent: float = 0.5) -> DataFrame:
     """Adds block (the document's block within its source), slot (the block's
     place in the mix) and turn (a shuffled order within the slot).
 
     Every document gets one place. Up to the slot where the first source runs
     out, the mix follows `weights`; from there on the slots of spent sources are
     missing. Sources that `weights` does not name, and rows without one, share
-    the weight of None (1 if absent). A null or empty text has no volume. Rows
+    the weight of None (1 if absent), each by its volume to the power `exponent`. A null or empty text has no volume. Rows
     that repeat get places next to each other. Existing columns of the three
     names are replaced.
 
@@ -76,21 +81,33 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, int], block_bytes: in
     rows = (
         docs.select(*kept, F.xxhash64("doc_id", F.lit(seed)).alias("turn"),
                     F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("mixed_size"))
-        .join(F.broadcast(plan), F.col("source") == F.col("mixed_source"), "left")  # one row per named weight
+        .join(F.broadcast(plan), F.col("source") == F.col("mixed_source"), "left").drop("mixed_source")  # one row per named weight
         .withColumn("mixed_class", F.coalesce("mixed_class", F.lit(other)))
         .withColumn("mixed_slots", F.coalesce("mixed_slots", F.lit(slots[other])))
         .withColumn("mixed_cell", F.shiftright("turn", 64 - CELLS_BITS))
+        .withColumn("mixed_named", F.col("source").isNotNull()).withColumn("mixed_source", F.coalesce("source", F.lit("")))
     )
-    cell = ["mixed_class", "mixed_cell"]
-    earlier = Window.partitionBy("mixed_class").orderBy("mixed_cell").rowsBetween(Window.unboundedPreceding, -1)
-    before = rows.groupBy(*cell).agg(F.sum("mixed_size").alias("mixed_sum")).select(
-        *cell, F.coalesce(F.sum("mixed_sum").over(earlier), F.lit(0)).alias("mixed_before"))
+    one = ["mixed_class", "mixed_named", "mixed_source"]
+    cell = [*one, "mixed_cell"]
+    earlier = Window.partitionBy(*one).orderBy("mixed_cell").rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy(*cell).agg(F.sum("mixed_size").alias("mixed_sum"))
+    share = F.pow(F.greatest(F.sum("mixed_sum"), F.lit(1)), F.lit(exponent))
+    before = sums.select(
+        *cell, F.coalesce(F.sum("mixed_sum").over(earlier), F.lit(0)).alias("mixed_before"),
+        F.pow(F.greatest(F.sum("mixed_sum").over(Window.partitionBy(*one)), F.lit(1)), F.lit(exponent)).alias("mixed_share"))
+    pool = sums.filter(F.col("mixed_class") == other).groupBy(*one).agg(share.alias("share")).agg(F.sum("share").alias("mixed_pool"))
     within = Window.partitionBy(*cell).orderBy("turn", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("mixed_before") + F.coalesce(F.sum("mixed_size").over(within), F.lit(0))
     weight = F.size("mixed_slots")
+    # A pooled document is released when its source is due all text before it,
+    # and due when the source is due its text too. It is placed in between by hash.
+    part = F.pmod(F.xxhash64("turn"), F.lit(1 << 20)) / F.lit(1 << 20)
+    in_pool = (F.col("mixed_start") + part * F.col("mixed_size")) * F.col("mixed_pool") / F.col("mixed_share")
+    place = F.when(F.col("mixed_class") == other, in_pool).otherwise(F.col("mixed_start"))
     return (
-        rows.join(before, cell)
-        .withColumn("block", F.floor(start / F.lit(block_bytes)).cast("long"))
+        rows.join(before, cell).crossJoin(F.broadcast(pool))  # one row
+        .withColumn("mixed_start", start)
+        .withColumn("block", F.floor(place / F.lit(block_bytes)).cast("long"))
         .withColumn("slot", F.floor(F.col("block") / weight) * period + F.get("mixed_slots", (F.col("block") % weight).cast("int")))
         .select(*kept, "block", F.col("slot").cast("long").alias("slot"), "turn")
     )

@@ -16,7 +16,7 @@ from marketlens.llm.license_scan import scan_licenses
 from marketlens.llm.near_duplicates import near_duplicates
 from marketlens.llm.near_vectors import audit_recall, compare_groups, keep_best, near_vectors
 from marketlens.llm.quality_rules import judge_quality
-from marketlens.llm.source_mixing import mix_sources, schedule
+from marketlens.llm.source_mixing import mix_sources, schedule, tempered_weights
 from marketlens.llm.subword_dropout import Subwords, decode_subwords, encode_subwords
 from marketlens.llm.suffix_levels import remove_repeated_bytes
 from marketlens.llm.token_counts import count_tokens
@@ -197,6 +197,20 @@ def test_mix_places_every_row(docs, texts):
     assert all(r.slot is not None and r.kept == "x" for r in rows)
 
 
+def test_small_sources_keep_their_own_weights(spark):
+    rows = [(i, "x" * 100, f"small {i}" if i < 2000 else "large") for i in range(3000)]
+    weights = tempered_weights(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert weights == {"large": 16, None: 984}  # 100,000 ** 0.5 against 2000 * 100 ** 0.5
+
+
+def test_pooled_sources_take_turns(spark):
+    rows = [(i, "x" * 100, "a" if i < 100 else "b") for i in range(500)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), {}, block_bytes=1000).collect()
+    for blocks in (10, 20, 30):  # b has four times the text and twice the weight; a ends with block 30
+        found = Counter(r.source for r in mixed if r.slot < blocks)
+        assert abs(found["a"] - blocks * 10 / 3) <= 1 and abs(found["b"] - blocks * 20 / 3) <= 1
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((40, 8))
