@@ -45,14 +45,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Puts all documents in the order of the source mix."""
-    mixed = mix_sources(docs, tempered_weights(docs))
-    return mixed.orderBy("slot", "turn").select(docs.columns)
+    """Adds each document's place in the source mix: slot, and turn within it."""
+    return mix_sources(docs, tempered_weights(docs)).drop("block")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Subword ids of each document: doc_id, n_tokens, ids, restored."""
-    return encode_subwords(docs, tokenizer_file(SUBWORDS))
+    """Subword ids of each document, written in the order of the mix: doc_id,
+    n_tokens, ids, restored, slot, turn. Stored files are not read in the order
+    they were written, so readers that need the mix sort by slot and turn."""
+    return encode_subwords(docs.orderBy("slot", "turn"), tokenizer_file(SUBWORDS), carry=["slot", "turn"])
 
 
 STAGES = [

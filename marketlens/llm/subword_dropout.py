@@ -15,6 +15,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlens.llm.arrays import hash_spans, mix, pieces, ragged
 from marketlens.llm.bpe import IdTable
@@ -224,13 +226,15 @@ def subwords(model: bytes, rate: float, seed: int, variants: int) -> Subwords:
     return Subwords(model, rate, seed, variants)
 
 
-def encode_subwords(docs: DataFrame, model: bytes, rate: float = 0.1, seed: int = 0, variants: int = 4) -> DataFrame:
+def encode_subwords(docs: DataFrame, model: bytes, rate: float = 0.1, seed: int = 0, variants: int = 4,
+                    carry: list[str] | None = None) -> DataFrame:
     """Ids of every whole text, checked by decoding them again.
 
     Returns doc_id, n_tokens, ids and restored: whether the decoded ids equal
     the text. A null or empty text has no ids. Rows with equal id and text get
     equal ids; a null id counts as 0 in the choice of segmentations and stays
-    null. Other columns are ignored. `model` is the content of a SentencePiece
+    null. Other columns are ignored, or follow the result if `carry` names them.
+    `model` is the content of a SentencePiece
     BPE model with byte fallback, `rate` the share of merges to skip. Nothing is
     shuffled, and memory follows a few MB of text at a time.
     """
@@ -244,11 +248,12 @@ def encode_subwords(docs: DataFrame, model: bytes, rate: float = 0.1, seed: int
             back = [a == (b or "").encode() for a, b in zip(coder.decode(ids, offsets), texts)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.diff(offsets)),
-                 pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32)), pa.array(back, pa.bool_())],
-                names=["doc_id", "n_tokens", "ids", "restored"])
+                 pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32)), pa.array(back, pa.bool_()), *batch.columns[2:]],
+                names=["doc_id", "n_tokens", "ids", "restored", *carried.names])
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(
-        run, "doc_id long, n_tokens long, ids array<int>, restored boolean")
+    carried = docs.select(*(carry or [])).schema
+    kind = StructType.fromDDL("doc_id long, n_tokens long, ids array<int>, restored boolean")
+    return docs.select(F.col("doc_id").cast("long"), "text", *carried.names).mapInArrow(run, StructType(kind.fields + carried.fields))
 
 
 def decode_subwords(encoded: DataFrame, model: bytes) -> DataFrame:

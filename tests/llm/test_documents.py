@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus_pipeline import encode, mix_by_source
 from marketlens.llm.fm_index import remove_repeated_words
 from marketlens.llm.license_scan import scan_licenses
 from marketlens.llm.near_duplicates import near_duplicates
@@ -211,6 +212,14 @@ def test_pooled_sources_take_turns(spark):
         assert abs(found["a"] - blocks * 10 / 3) <= 1 and abs(found["b"] - blocks * 20 / 3) <= 1
 
 
+def test_encoded_documents_follow_the_mix(spark, docs):
+    """Also when the mixed documents come back in several files and any order."""
+    mixed = mix_by_source(spark, docs, "")
+    rows = encode(spark, mixed.repartition(5, "doc_id"), "").collect()
+    places = [(r.slot, r.turn) for r in rows]
+    assert places == sorted((r.slot, r.turn) for r in mixed.collect())
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((40, 8))
