@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.session import materialize
+
 BLANKS = r"[\x20\x09-\x0D]+"
 
 
@@ -57,8 +59,10 @@ def _buckets(hashes: Column, buckets: int) -> Column:
 
 
 def trusted_sample(labels: DataFrame, most: int = 2000) -> DataFrame:
-    """Ids of at most `most` documents labelled good, chosen by hash."""
-    good = labels.filter("quality = 1 and doc_id is not null").select("doc_id").distinct()
+    """Ids of at most `most` documents labelled good, chosen by hash from one half
+    of them. Documents score higher under ratios that were fitted to themselves,
+    so the other half shows how low a good document can score."""
+    good = labels.filter("quality = 1 and doc_id is not null").select("doc_id").distinct().filter(F.xxhash64("doc_id", F.lit(1)) % 2 == 0)
     return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
 
 
@@ -85,11 +89,12 @@ def judge_quality(docs: DataFrame, labels: DataFrame, buckets: int = 4096, trust
 
     A text fails the base rules with fewer than 10 words, or with over 20 % of
     its words in repeated 5-word windows. Of the others, those are kept whose
-    score reaches the `reject` quantile of at most `trusted` documents labelled
-    good; without such documents, all. A null text counts as empty. Null ids
+    score reaches the `reject` quantile of all documents labelled good that pass the
+    base rules; without such documents, all. Only the ratios behind the scores rest
+    on a sample, of at most `trusted` documents labelled good. A null text counts as empty. Null ids
     stay null, repeated rows are judged alike. Other columns are ignored, or
-    returned in the struct `carried` if `carry` names them. Only one count per
-    bucket and task is shuffled.
+    returned in the struct `carried` if `carry` names them. All figures
+    are stored once, before the quantile is taken.
     """
     sample = trusted_sample(labels, trusted).collect()
     ids = docs.sparkSession.range(1, numPartitions=1).select(
@@ -102,8 +107,6 @@ def judge_quality(docs: DataFrame, labels: DataFrame, buckets: int = 4096, trust
         total = F.aggregate(found, F.lit(0.0), lambda s, b: s + F.get(table, b - 1))
         return rows.withColumn("score", F.coalesce(total / F.nullif(2 * F.size("hashes") - 1, F.lit(-1)), F.lit(0.0)))
 
-    good = scored(_words(docs.join(F.broadcast(ids), "doc_id", "left_semi")))
-    least = good.agg(F.percentile("score", F.lit(reject))).first()[0]
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     carried = ["carried"] if carry else []
     if carry:
@@ -117,5 +120,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, buckets: int = 4096, trust
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("hashes")).alias("n_repeat_words"), "score", *carried)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    judged = materialize(measured.withColumn("base_failed", failed))
+    good = labels.filter("quality = 1").select("doc_id")
+    least = judged.filter("not base_failed").select("doc_id", "score").join(good, "doc_id", "left_semi").agg(
+        F.percentile_approx("score", F.lit(reject), F.lit(100_000))).first()[0]  # the rank is right to 1 in 100,000
     enough = F.lit(True) if least is None else F.col("score") >= F.lit(least)
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & enough)
+    return judged.withColumn("kept", ~F.col("base_failed") & enough)

@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import encode, mix_by_source
 from marketlens.llm.fm_index import remove_repeated_words
@@ -183,6 +184,22 @@ def test_quality_figures(spark, docs, texts):
     assert not any(r.kept and r.base_failed for r in rows)
 
 
+def test_quality_threshold_ignores_documents_that_fail_anyway(spark, docs, texts):
+    labels = spark.createDataFrame([(i, 1) for i, _ in texts if i is not None], "doc_id long, quality int")
+    rows = judge_quality(docs, labels, trusted=20, reject=0.1).filter("doc_id is not null and not base_failed").collect()
+    scores = sorted(r.score for r in rows)
+    least = scores[-(-len(scores) // 10) - 1]
+    assert all(r.kept == (r.score >= least) for r in rows)
+
+
+def test_quality_on_held_out_labels(spark, sf_small):
+    docs, labels = (spark.read.parquet(f"{sf_small}/{name}.parquet") for name in ("documents", "labels"))
+    judged = judge_quality(docs, labels.filter("doc_id % 2 = 0")).select("doc_id", "kept")
+    rows = labels.filter("doc_id % 2 = 1").join(judged, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()
+    kept = {r.quality: r.kept for r in rows}
+    assert kept[1] > 0.95 and kept[0] < 0.5
+
+
 def test_schedule_stays_within_one_block():
     weights = [1, 30, 7, 12, 50]
     slots = schedule(weights)
