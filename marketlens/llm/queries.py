@@ -1,4 +1,4 @@
-"""Jobs over the stored tables `documents`, `embeddings` and `labels`: one
+"""Jobs over the stored tables `documents`, `embeddings`, `labels` and `pages`: one
 function of (spark, data_dir) per operator of this package. Tokenizer files are
 read from the folder that the environment variable TOKENIZER_DIR names."""
 
@@ -20,9 +20,13 @@ from marketlens.llm.subword_dropout import encode_subwords
 from marketlens.llm.suffix_levels import remove_repeated_bytes
 from marketlens.llm.token_counts import count_tokens
 from marketlens.llm.token_files import read_token_files, write_token_files
+from marketlens.llm.url_filter import judge_urls
+from marketlens.llm.whitening import whiten
 from marketlens.session import new_run_folder
 
 BYTE_BPE, SUBWORDS = "byte_bpe_50k.json", "piece_bpe_32k.model"
+# Sites that are left out as a whole or for one language, and exceptions.
+SITE_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -88,3 +92,13 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_subwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subword ids of each document with a tenth of the merges skipped."""
     return encode_subwords(table(spark, data_dir, "documents"), tokenizer_file(SUBWORDS))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings on their 32 leading components, scaled to unit variance."""
+    return whiten(table(spark, data_dir, "embeddings"), components=32)
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages may be used, by their address."""
+    return judge_urls(table(spark, data_dir, "pages"), SITE_RULES)
