@@ -98,7 +98,7 @@ def id_from_url(canonical: Column | str) -> Column:
     """
     u = col(canonical)
     hex_id = F.regexp_substr(F.lower(u), F.lit(r"[0-9a-f]{8,}(-[0-9a-f]{4,})*"))
-    segment = F.substring_index(F.regexp_replace(u, "/+$", ""), "/", -1)
+    segment = F.substring_index(F.regexp_replace(u, r"/+\z", ""), "/", -1)
     return F.coalesce(hex_id, F.when(F.length(segment) > 3, segment))
 
 

@@ -126,8 +126,8 @@ def plain_number(c: Column | str) -> Column:
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
-# An ISO calendar date, YYYY-MM-DD.
-ISO_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# An ISO calendar date, YYYY-MM-DD, and nothing after it (`$` would allow a line break).
+ISO_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def iso_date(c: Column | str) -> Column:

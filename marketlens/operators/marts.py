@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import car_make_closed, round_half_away, rounded_ratio
 from .ordering import order_small
-from .medians import count_where, latest, value_stats
+from .medians import coarse_value_stats, count_where, latest, value_stats
 
 CARS_BY_MAKE_TOP = 20
 MIN_LOCATION_ROWS = 5
@@ -26,7 +26,7 @@ def cars_by_make(fact: DataFrame, top: int = CARS_BY_MAKE_TOP) -> DataFrame:
     cars = fact.where(F.col("category") == "cars").select(
         car_make_closed("title").alias("make"), "price_kes", "scrape_date"
     )
-    stats = value_stats(cars, ["make"], "price_kes", [latest("latest_scrape_date", "scrape_date")]).select(
+    stats = coarse_value_stats(cars, ["make"], "price_kes", [latest("latest_scrape_date", "scrape_date")]).select(
         "make",
         F.col("n").alias("listing_count"),
         F.col("avg").alias("avg_price_kes"),

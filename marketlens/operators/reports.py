@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import phone_brand_report, price_band, round_half_away, rounded_ratio
 from .ordering import order_small
-from .medians import count_where, latest, value_stats
+from .medians import coarse_value_stats, count_where, latest
 
 
 def _priced(df: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def _priced(df: DataFrame) -> DataFrame:
 def category_summary(fact: DataFrame) -> DataFrame:
     """Per category over all history: count, rounded average and median price
     and the latest day as text; by count descending."""
-    stats = value_stats(fact, ["category"], "price_kes", [latest("_latest", "scrape_date")])
+    stats = coarse_value_stats(fact, ["category"], "price_kes", [latest("_latest", "scrape_date")])
     return stats.select(
         "category",
         F.col("n").alias("listing_count"),
@@ -66,7 +66,7 @@ def price_tiers(fact: DataFrame) -> DataFrame:
 def cars_overview(fact: DataFrame) -> DataFrame:
     """One row over priced cars: count, rounded average and median, raw min and max."""
     cars = _priced(fact.where(F.col("category") == "cars")).select("price_kes")
-    stats = value_stats(cars, [], "price_kes")
+    stats = coarse_value_stats(cars, [], "price_kes")
     return stats.select(
         F.col("n").alias("total_listings"),
         round_half_away("avg").alias("avg_price_kes"),
@@ -147,7 +147,7 @@ def phones_overview(fact: DataFrame) -> DataFrame:
     and used counts (case-insensitive). No phones gives 0, NULL, NULL, 0, 0."""
     phones = fact.where(F.col("category") == "phones").select("price_kes", "condition")
     upper = F.upper("condition")
-    stats = value_stats(
+    stats = coarse_value_stats(
         phones, [], "price_kes",
         [count_where("new_count", upper == "NEW"), count_where("used_count", upper == "USED")],
     )
@@ -165,7 +165,7 @@ def brand_prices(fact: DataFrame) -> DataFrame:
     phones = _priced(fact.where(F.col("category") == "phones")).select(
         phone_brand_report("title").alias("brand"), "price_kes"
     )
-    stats = value_stats(phones, ["brand"], "price_kes")
+    stats = coarse_value_stats(phones, ["brand"], "price_kes")
     return stats.select(
         "brand",
         F.col("n").alias("listing_count"),

@@ -211,3 +211,8 @@ def test_plain_number_and_iso_date(spark):
     assert got == [(1200000.0, "2026-02-28"), (1200000.0, None), (4500.0, None), (None, None), (None, None),
                    (None, None), (None, None), (None, None), (None, "2024-02-29"), (None, None), (None, None),
                    (-0.002, None)]
+
+
+def test_a_line_break_after_a_date_or_link_counts(spark):
+    assert _one(spark, mf.iso_date, ["2026-02-01\n", "2026-02-01\r\n", "\n2026-02-01"]) == [None] * 3
+    assert _one(spark, mf.id_from_url, ["https://x.example/cars/demio/\n", "https://x.example/cars/demio//"]) == [None, "demio"]
