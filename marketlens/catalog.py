@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from .functions.rules import CATEGORIES
 from .operators import approx, feed, history, identity, loads, marts, pages, quality, reports, staging, tagged
 from .operators import condition_model as cond_model
-from .plans import build, daily, extract, load
+from .operators import market_cube as cube
+from .operators import price_checks, price_estimates
+from .plans import backfill, build, daily, extract, load
 from .schemas import LISTING_FIELDS
-from .session import materialize, new_run_folder
+from .session import new_run_folder
 from .sources import pages as pages_source
 from .sources import staging_csv
-from .sources.raw_store import RawStore
+from .sources.raw_store import OverlayStore, RawStore
 from .sources.tables import read_table, table_path
 
 
@@ -36,13 +38,12 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.fct_listings(_staged(spark, data_dir))
+    """The stored fact table; built by the first job that asks for it."""
+    return build.stored_fact(spark, table_path(data_dir, "raw_listings"))
 
 
 def _models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    # Staged rows feed all five models: compute them once.
-    staged = materialize(_staged(spark, data_dir))
-    return daily.build_models(staging.fct_listings(staged), staged)
+    return daily.build_models(_fact(spark, data_dir))
 
 
 def _latest_day(df: DataFrame, column: str):
@@ -57,7 +58,7 @@ def stage_listings(spark, data_dir):
 
 
 def fct_listings(spark, data_dir):
-    return _fact(spark, data_dir)
+    return staging.fct_listings(_staged(spark, data_dir))
 
 
 def price_tier(spark, data_dir):
@@ -211,7 +212,7 @@ def new_listings_daily(spark, data_dir):
 def snapshot_diff(spark, data_dir):
     """Compares the latest day with the day before it."""
     fact = _fact(spark, data_dir)
-    day_b = _latest_day(fact, "scrape_date")
+    day_b = _latest_day(raw_listings(spark, data_dir), "scrape_date")
     day_a = day_b - datetime.timedelta(days=1) if day_b is not None else None
     return history.snapshot_diff(fact, day_a, day_b)
 
@@ -454,22 +455,22 @@ def publish_reports(spark, data_dir):
 def run_summary(spark, data_dir):
     """Summary of the latest scrape date over the stored raw listings."""
     raw = raw_listings(spark, data_dir)
-    return daily.run_summary(raw, _latest_day(raw, "scrape_date"))
+    return daily.run_summary(raw, _latest_day(raw, "scrape_date"), fact=_fact(spark, data_dir))
 
 
 def daily_run(spark, data_dir):
-    """Runs the latest capture date end to end against a copy of the raw store."""
+    """Runs the latest capture date end to end. Its slices are laid over the raw
+    listings, which stay as they are; failed checks are reported in the summary."""
     run = new_run_folder(spark, "daily_run")
-    store = RawStore(spark, f"{run}/raw_store")
-    seed = raw_listings(spark, data_dir).select(
+    history = raw_listings(spark, data_dir).select(
         F.lit(None).cast("long").alias("file_id"), F.lit(None).cast("int").alias("line_no"), "*",
         F.lit(daily.DAILY_SHARD).alias("shard"),
     )
-    store.initialize(seed)
+    store = OverlayStore(spark, f"{run}/raw_store", history)
     captures = pages_source.read_captures(spark, _pages_path(data_dir))
     return daily.daily_run(
         spark, captures, _latest_capture_day(spark, data_dir), store,
-        build.MartStore(spark, f"{run}/marts"), f"{run}/staging",
+        build.MartStore(spark, f"{run}/marts"), f"{run}/staging", raise_on_failure=False,
     )
 
 
@@ -489,3 +490,47 @@ def make_price_trend(spark, data_dir):
 
 def seller_activity(spark, data_dir):
     return pages.seller_activity(_usable_pages(spark, data_dir))
+
+
+# ---------------------------------------------------------------- prices and the market
+
+def suspect_prices(spark, data_dir):
+    return price_checks.suspect_prices(_fact(spark, data_dir))
+
+
+def price_index(spark, data_dir):
+    return price_checks.price_index(_fact(spark, data_dir))
+
+
+def market_cube(spark, data_dir):
+    return cube.market_cube(_fact(spark, data_dir))
+
+
+def time_on_market(spark, data_dir):
+    return history.time_on_market(_fact(spark, data_dir))
+
+
+def estimate_prices(spark, data_dir):
+    """Estimated prices of all listings; their error per category is written
+    beside them."""
+    run = new_run_folder(spark, "estimate_prices")
+    price_estimates.estimate_prices(_fact(spark, data_dir)).write.parquet(f"{run}/estimates")
+    estimates = spark.read.parquet(f"{run}/estimates")
+    price_estimates.estimate_errors(estimates).write.parquet(f"{run}/errors")
+    return estimates
+
+
+def dealer_share_by_category(spark, data_dir):
+    return feed.dealer_share_by_category(_feed(spark, data_dir), read_table(spark, data_dir, "feed_sellers"))
+
+
+def rent_premium_by_area(spark, data_dir):
+    return feed.rent_premium_by_area(_feed(spark, data_dir))
+
+
+def rebuild_from_pages(spark, data_dir):
+    """Rebuilds history and marts from all captured pages into a new folder;
+    returns the fact table."""
+    run = new_run_folder(spark, "rebuild_from_pages")
+    captures = pages_source.read_captures(spark, _pages_path(data_dir))
+    return backfill.rebuild_from_pages(spark, captures, run, build.MartStore(spark, f"{run}/marts"), raise_on_failure=False).fact

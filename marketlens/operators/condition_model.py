@@ -40,16 +40,20 @@ def _pipeline() -> Pipeline:
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+"),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=NUM_FEATURES),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.1),
     ])
 
 
 def train_condition_model(fact: DataFrame, holdout_fraction: float = 0.2, seed: int = 7) -> ConditionModel:
-    """Fit on labelled fact rows (New or Used); report held-out accuracy."""
-    labelled = _with_text(fact.where(F.col("condition").isin("New", "Used"))).withColumn(
-        "label", (F.col("condition") == "Used").cast("double")
-    )
-    train, holdout = labelled.randomSplit([1.0 - holdout_fraction, holdout_fraction], seed=seed)
+    """Fit on labelled listings (New or Used); report held-out accuracy.
+
+    A listing has a row per day with nearly the same text. It teaches once, as on
+    its latest labelled day, and is either learned from or held out."""
+    labelled = _with_text(fact.where(F.col("condition").isin("New", "Used"))).groupBy("listing_url").agg(
+        F.max_by(F.struct("text", (F.col("condition") == "Used").cast("double").alias("label")), "scrape_date").alias("l")
+    ).select("listing_url", "l.*")
+    held_out = F.pmod(F.xxhash64("listing_url", F.lit(seed)), F.lit(10_000)) < int(holdout_fraction * 10_000)
+    train, holdout = labelled.where(~held_out), labelled.where(held_out)
     model = _pipeline().fit(train)
     n_holdout = holdout.count()
     accuracy = None

@@ -28,6 +28,8 @@ from ..functions import (
 from ..functions.rules import DEFAULT_ORIGIN
 from ..functions.text import is_blank
 from ..schemas import LISTING_FIELDS
+from ..session import materialize
+from .medians import coarse_value_stats
 
 
 def surrogate_id(*parts: Column | str) -> Column:
@@ -85,6 +87,50 @@ def feed_to_listings(feed: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame
     return first_seen(feed_listing_rows(feed, origin)).select(*LISTING_FIELDS)
 
 
+def dealer_share_by_category(feed: DataFrame, sellers: DataFrame, min_adverts: int = 10) -> DataFrame:
+    """Share of each day's first-seen listings whose seller is a dealer: one with
+    at least `min_adverts` different listings over all days and categories.
+
+    A listing without a seller, or with an empty seller guid, is nobody's, but
+    counts among the day's listings. Rows are added up per seller before dealers
+    are looked up, so a seller with a third of all adverts is a few rows by then."""
+    known = sellers.where(F.col("seller_guid") != "").select("advert_row_id", "seller_guid")
+    listings = materialize(dedup_first_seen(feed).join(known, "advert_row_id", "left").select(
+        "scrape_date", "category", "listing_id", "seller_guid"))
+    dealers = (
+        listings.where(F.col("seller_guid").isNotNull()).select("seller_guid", "category", "listing_id").distinct()
+        .groupBy("seller_guid").agg(F.count("*").alias("adverts")).where(F.col("adverts") >= min_adverts)
+    )
+    per_seller = listings.groupBy("scrape_date", "category", "seller_guid").agg(F.count("*").alias("n"))
+    return per_seller.join(dealers, "seller_guid", "left").groupBy("scrape_date", "category").agg(
+        F.sum("n").alias("listing_count"),
+        F.coalesce(F.sum(F.when(F.col("adverts").isNotNull(), F.col("n"))), F.lit(0)).alias("dealer_count"),
+    ).withColumn("dealer_share", F.col("dealer_count") / F.col("listing_count"))
+
+
+RENT_MIN_LISTINGS = 5
+
+
+def rent_premium_by_area(feed: DataFrame, min_listings: int = RENT_MIN_LISTINGS) -> DataFrame:
+    """Median property price of each area against its town's, as a premium in
+    percent. An area is the part of the advert's region before the first comma,
+    whatever its case and padding; listings that only name their town count for
+    the town alone. Areas with fewer than `min_listings` priced listings are left out."""
+    region = F.lower(strip(F.substring_index("region_name", ",", 1)))
+    homes = feed.where(F.col("category") == "property")
+    listings = first_seen(feed_listing_rows(homes)).where(F.col("price_kes").isNotNull()).select(
+        "advert_row_id", "price_kes", F.col("location").alias("town"))
+    placed = listings.join(homes.select("advert_row_id", region.alias("area")), "advert_row_id").withColumn(
+        "area", F.when((F.col("area") != "") & (F.col("area") != F.lower("town")), F.col("area")))
+    # The town as a whole is one more area, under the name ''.
+    spread = placed.select("town", "price_kes", F.explode(F.array_compact(F.array(F.lit(""), "area"))).alias("area"))
+    stats = coarse_value_stats(spread, ["town", "area"], "price_kes").select("town", "area", "n", "median")
+    town = F.max(F.when(F.col("area") == "", F.col("median"))).over(Window.partitionBy("town"))
+    return stats.withColumn("town_median_price_kes", town).where((F.col("area") != "") & (F.col("n") >= min_listings)).select(
+        "town", "area", F.col("n").alias("listing_count"), F.col("median").alias("median_price_kes"), "town_median_price_kes",
+        (100 * (F.col("median") / F.nullif("town_median_price_kes", F.lit(0.0)) - 1)).alias("premium_pct"))
+
+
 # Per-field views of the cleaning rules over the feed.
 
 def canonical_url_rows(feed: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame:

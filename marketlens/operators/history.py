@@ -129,3 +129,24 @@ def price_drop_listings(fact: DataFrame, min_drop_share: float = PRICE_DROP_SHAR
         "listing_url", "scrape_date", "prev_scrape_date", "prev_price", "price_kes",
         round_half_away(share, 4).alias("drop_share"),
     )
+
+
+def time_on_market(fact: DataFrame) -> DataFrame:
+    """Estimated share of listings still online after each number of days, per
+    category of their first row (Kaplan-Meier).
+
+    A listing's age runs from its first to its last day. Those seen on the latest
+    day of all are still live: they count as present up to their age, but not as
+    gone. One row per age at which a listing left."""
+    life = _lifetimes(fact).crossJoin(F.broadcast(fact.agg(F.max("scrape_date").alias("_end"))))  # one row
+    ages = life.groupBy(
+        F.col("first_category").alias("category"), F.date_diff("last_seen", "first_seen").alias("age_days")
+    ).agg(F.count(F.lit(1)).alias("_all"), F.count_if(F.col("last_seen") < F.col("_end")).alias("left_count"))
+    # One row per category and age from here on.
+    older = Window.partitionBy("category").orderBy(F.col("age_days").desc())
+    younger = Window.partitionBy("category").orderBy("age_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        ages.withColumn("at_risk", F.sum("_all").over(older)).where(F.col("left_count") > 0)
+        .withColumn("survival", F.product(1 - F.col("left_count") / F.col("at_risk")).over(younger))
+        .select("category", "age_days", "at_risk", "left_count", "survival")
+    )

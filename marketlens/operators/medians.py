@@ -48,11 +48,11 @@ def latest(name: str, column: str) -> Extra:
     return Extra(name, F.max(column), F.max)
 
 
-def _value_counts(df: DataFrame, keys: list[str], value: str, extras: Sequence[Extra]) -> DataFrame:
+def _value_counts(df: DataFrame, keys: list[str], value: str, extras: Sequence[Extra], weight: str | None = None) -> DataFrame:
     v = F.col(value)
     return df.groupBy(*keys, value).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(v).alias("_sum"),
+        (F.sum(weight) if weight else F.count(F.lit(1))).alias("_n"),
+        F.sum(v * F.col(weight) if weight else v).alias("_sum"),
         *[e.partial.alias(e.name) for e in extras],
     ).withColumn("_nv", F.when(v.isNotNull(), F.col("_n")).otherwise(F.lit(0)))
 
@@ -118,15 +118,17 @@ def value_stats(df: DataFrame, keys: Sequence[str], value: str, extras: Sequence
                    keys, extras)
 
 
-def coarse_value_stats(df: DataFrame, keys: Sequence[str], value: str, extras: Sequence[Extra] = ()) -> DataFrame:
-    """As `value_stats`, for groups that may hold a large share of all rows.
+def coarse_value_stats(df: DataFrame, keys: Sequence[str], value: str, extras: Sequence[Extra] = (),
+                       weight: str | None = None) -> DataFrame:
+    """As `value_stats`, for groups that may hold a large share of all rows. A row
+    counts as often as its `weight` says, if that names a column.
 
     The counts per value are stored once; they are read to add up the ranges and
     again for the values of the middle range."""
     keys, v = list(keys), F.col(value)
     # Never falls as the value rises, so ranges are in the order of their values.
     place = F.floor(F.signum(v) * F.log1p(F.abs(v)) * RANGES)
-    counts = materialize(_value_counts(df, keys, value, extras).withColumn("_range", place))
+    counts = materialize(_value_counts(df, keys, value, extras, weight).withColumn("_range", place))
     ranges = counts.groupBy(*keys, "_range").agg(
         *[F.sum(c).alias(c) for c in ("_n", "_nv", "_sum")], F.min(v).alias("_min"), F.max(v).alias("_max"),
         *[e.merge(F.col(e.name)).alias(e.name) for e in extras])

@@ -168,19 +168,24 @@ def adverts_to_listings(adverts: DataFrame, origin: str = DEFAULT_ORIGIN) -> Dat
     return rows.where(F.col("title").isNotNull() & (F.col("title") != ""))
 
 
-def extract_listings(pages: DataFrame, run_date, origin: str = DEFAULT_ORIGIN, categories=CATEGORIES) -> DataFrame:
-    """First-seen listings of one run: choose a capture per page, decode it,
-    build listings and keep the first per (category, listing_id) in
-    (page_num, slot) order."""
-    day = pages.where((F.col("run_date") == F.lit(run_date).cast("date")) & F.col("category").isin(list(categories)))
-    chosen = pick_capture(day)
+def extract_runs(pages: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame:
+    """First-seen listings of every run in `pages`: choose a capture per page,
+    decode it, build listings and keep the first per (run, category, listing_id)
+    in (page_num, slot) order. `has_key` is false where the id is made up."""
+    chosen = pick_capture(pages)
     adverts = explode_adverts(chosen, keep=("capture_id", "run_date", "category", "page_num", "captured_at"))
     listings = adverts_to_listings(adverts, origin)
-    return first_seen(listings, keys=("category", "listing_id"), order=("page_num", "slot")).select(
-        *LISTING_FIELDS
+    return first_seen(listings, keys=("scrape_date", "category", "listing_id"), order=("page_num", "slot")).select(
+        *LISTING_FIELDS, "has_key"
     )
 
 
+def extract_listings(pages: DataFrame, run_date, origin: str = DEFAULT_ORIGIN, categories=CATEGORIES) -> DataFrame:
+    """First-seen listings of one run (see `extract_runs`)."""
+    day = pages.where((F.col("run_date") == F.lit(run_date).cast("date")) & F.col("category").isin(list(categories)))
+    return extract_runs(day, origin).select(*LISTING_FIELDS)
+
+
 def seller_activity(pages: DataFrame) -> DataFrame:
     """Distinct adverts per seller guid, run date and category, from the
     seller objects in each page's chosen capture, to spot dealers.

@@ -25,6 +25,9 @@ ADVERTS_TYPE = pa.list_(pa.struct([("slot", pa.int32()), ("advert", pa.string())
 
 BROKEN = object()  # stands for a slot whose references never end
 ROWS_AT_ONCE = 16
+# Slots may share slots, and each use writes them out in full. An advert that
+# takes more characters than this counts as unresolvable.
+LONGEST = 4 << 20
 
 
 def _no_constant(name: str):
@@ -48,7 +51,8 @@ class SlotTexts:
 
     Slots are written bottom-up off a work list, each one once. A slot that is
     needed while it waits for its own parts belongs to a cycle; it and all that
-    need it are BROKEN. So chains may have any length.
+    need it are BROKEN, as are slots that grow too long. So chains may have any
+    length.
     """
 
     def __init__(self, slots: list, sentinels: dict, wrappers: frozenset):
@@ -87,6 +91,8 @@ class SlotTexts:
             if text is BROKEN:
                 return BROKEN
             texts.append(text)
+        if sum(map(len, texts)) > LONGEST:
+            return BROKEN
         if isinstance(item, dict):
             return "{" + ", ".join(f"{json.dumps(k)}: {t}" for k, t in zip(item, texts)) + "}"
         if isinstance(item, list):
@@ -94,7 +100,7 @@ class SlotTexts:
         return json.dumps(item)
 
     def text(self, slot: int) -> object:
-        work, waiting = [slot], set()
+        work, waiting, written, size = [slot], set(), [], 0
         while work:
             at = work[-1]
             if at in self.texts:
@@ -109,46 +115,54 @@ class SlotTexts:
                     work += needed - self.texts.keys()
                     continue
             else:
-                self.texts[at] = self.write(self.slots[at])
+                self.texts[at] = text = self.write(self.slots[at])
+                written.append(at)
+                size += 0 if text is BROKEN else len(text)
+                if size > LONGEST:  # frees what this advert took; others need less
+                    for done in written:
+                        del self.texts[done]
+                    return BROKEN
             waiting.discard(at)
             work.pop()
         return self.texts[slot]
 
 
-def decode_adverts(slots: list, sentinels: dict, wrappers) -> list[tuple[int, str]]:
+def decode_adverts(slots: list, sentinels: dict, wrappers) -> tuple[list[tuple[int, str]], int]:
     """(slot, resolved advert as JSON) for every top-level object slot with
     both `guid` and `title` keys, in slot order. An advert that cannot be
-    resolved is left out alone."""
+    resolved is left out alone; the second result counts those."""
     texts = SlotTexts(slots, sentinels, frozenset(wrappers))
     adverts = [i for i, item in enumerate(slots) if isinstance(item, dict) and "guid" in item and "title" in item]
-    return [(i, text) for i in adverts if (text := texts.text(i)) is not BROKEN]
+    found = [(i, text) for i in adverts if (text := texts.text(i)) is not BROKEN]
+    return found, len(adverts) - len(found)
 
 
 def make_decoder(sentinels: dict, wrappers, with_adverts: bool = True):
     """A `mapInArrow` body that replaces the `candidates` column with
-    `slot_count` (NULL when no payload was found) and `adverts` (empty unless
-    `with_adverts`); other columns pass through unchanged. A few pages are held
+    `slot_count` (NULL when no payload was found), `adverts` (empty unless
+    `with_adverts`) and `dropped`, the adverts that could not be resolved; other columns pass through unchanged. A few pages are held
     as Python objects at a time."""
     sentinels, wrappers = dict(sentinels), tuple(wrappers)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(k, ROWS_AT_ONCE) for b in batches for k in range(0, b.num_rows, ROWS_AT_ONCE)):
-            counts, adverts = [], []
+            counts, adverts, dropped = [], [], []
             for candidates in batch.column("candidates").to_pylist():
                 slots = first_payload(candidates)
                 counts.append(None if slots is None else len(slots))
                 if slots is None or not with_adverts:
                     adverts.append([])
+                    dropped.append(0)
                     continue
-                adverts.append(
-                    [{"slot": s, "advert": a} for s, a in decode_adverts(slots, sentinels, wrappers)]
-                )
+                found, lost = decode_adverts(slots, sentinels, wrappers)
+                adverts.append([{"slot": s, "advert": a} for s, a in found])
+                dropped.append(lost)
             keep = [name for name in batch.schema.names if name != "candidates"]
             arrays = [batch.column(name) for name in keep]
-            arrays += [pa.array(counts, pa.int32()), pa.array(adverts, ADVERTS_TYPE)]
-            yield pa.RecordBatch.from_arrays(arrays, names=keep + ["slot_count", "adverts"])
+            arrays += [pa.array(counts, pa.int32()), pa.array(adverts, ADVERTS_TYPE), pa.array(dropped, pa.int32())]
+            yield pa.RecordBatch.from_arrays(arrays, names=keep + ["slot_count", "adverts", "dropped"])
 
     return decode_batches
 
 
-DECODED_FIELDS = "slot_count int, adverts array<struct<slot:int, advert:string>>"
+DECODED_FIELDS = "slot_count int, adverts array<struct<slot:int, advert:string>>, dropped int"

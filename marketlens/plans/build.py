@@ -11,13 +11,15 @@ from __future__ import annotations
 
 import datetime
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import marts, quality, reports, staging
-from ..schemas import LISTING_FIELDS
+from ..schemas import LISTING_FIELDS, RAW_LISTINGS
+from ..session import work_root
 from ..sources.raw_store import _hadoop_path
 from ..concurrency import run_concurrently
 
@@ -66,18 +68,46 @@ class MartStore:
         return self.spark.read.parquet(self.version_path(version, table))
 
 
-def build_marts(raw: DataFrame, store: MartStore, raise_on_failure: bool = True) -> BuildResult:
+# Part of each stored fact table's key. Raise it when staging or tier rules change.
+FACT_RULES = 1
+
+
+def stored_fact(spark: SparkSession, raw_path: str) -> DataFrame:
+    """The fact table of the raw listings at `raw_path`, from storage.
+
+    It is built once for each state of the raw files (their names, sizes and
+    times of change) and kept in the session's work folder, so later reports read
+    only the columns they need. Runs that build it at the same time publish equal
+    versions; a stopped one publishes none.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(raw_path)
+    state = files.agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h")).first()
+    store = MartStore(spark, f"{work_root(spark)}/marketlens/facts/{FACT_RULES}-{state.n}-{(state.h or 0) & (1 << 64) - 1:016x}")
+    if store.published_version() is None:
+        version = store.new_version()
+        raw = spark.read.schema(RAW_LISTINGS).parquet(raw_path)
+        fact_of(raw).write.parquet(store.version_path(version, "fct_listings"))
+        store.publish(version)
+    return store.read("fct_listings")
+
+
+def fact_of(raw: DataFrame) -> DataFrame:
+    return staging.fct_listings(staging.stage_listings(raw))
+
+
+def build_marts(raw: DataFrame, store: MartStore, raise_on_failure: bool = True,
+                to_fact: Callable[[DataFrame], DataFrame] = fact_of) -> BuildResult:
     """Stage, build the fact table and marts into a new version, check, then
     publish. With `raise_on_failure` a failed check raises DataCheckError;
     either way a failed build publishes nothing."""
     spark = raw.sparkSession
     version = store.new_version()
-    staged = staging.stage_listings(raw)
-    staged.createOrReplaceTempView(STAGED_VIEW)
     # The fact table is written once; the marts read it back instead of
     # recomputing staging and deduplication three times.
-    staging.fct_listings(staged).write.mode("errorifexists").parquet(store.version_path(version, "fct_listings"))
+    to_fact(raw).write.mode("errorifexists").parquet(store.version_path(version, "fct_listings"))
     fact = spark.read.parquet(store.version_path(version, "fct_listings"))
+    fact.select(*LISTING_FIELDS).createOrReplaceTempView(STAGED_VIEW)
     builders = {
         "cars_by_make": marts.cars_by_make,
         "category_volume": marts.category_volume,

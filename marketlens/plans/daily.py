@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.rules import CATEGORIES
 from ..operators import loads, marts, quality, staging
+from ..schemas import LISTING_FIELDS
 from ..session import materialize
 from ..sources import staging_csv
 from ..sources.raw_store import RawStore
@@ -29,11 +30,10 @@ def run_summary(raw: DataFrame, day, checks: DataFrame | None = None, fact: Data
     loaded = counts.where(F.col("category").isin("total", *CATEGORIES)).select(
         F.concat(F.lit("rows_loaded_"), F.col("category")).alias("metric"), F.col("rows").alias("value")
     )
-    if fact is None or checks is None:
-        staged = materialize(staging.stage_listings(raw))
-        fact = staging.fct_listings(staged)
-        if checks is None:
-            checks = quality.quality_checks(build_models(fact, staged))
+    if fact is None:
+        fact = materialize(staging.fct_listings(staging.stage_listings(raw)))
+    if checks is None:
+        checks = quality.quality_checks(build_models(fact))
     fact_rows = fact.agg(F.count(F.lit(1)).alias("value")).select(F.lit("fact_rows").alias("metric"), "value")
     tallies = checks.agg(
         F.count_if(F.col("passed")).alias("checks_passed"), F.count_if(~F.col("passed")).alias("checks_failed")
@@ -46,10 +46,11 @@ def run_summary(raw: DataFrame, day, checks: DataFrame | None = None, fact: Data
     )
 
 
-def build_models(fact: DataFrame, staged: DataFrame) -> dict[str, DataFrame]:
-    """The five checked models, from one staged table and its fact table."""
+def build_models(fact: DataFrame) -> dict[str, DataFrame]:
+    """The five checked models, from the fact table. The staged rows are the
+    fact table without its tier column."""
     return {
-        "stage_listings": staged,
+        "stage_listings": fact.select(*LISTING_FIELDS),
         "fct_listings": fact,
         "price_by_location": marts.price_by_location(fact),
         "category_volume": marts.category_volume(fact),
@@ -74,8 +75,10 @@ def daily_run(
     store: RawStore,
     marts_store: build.MartStore,
     staging_folder: str,
+    raise_on_failure: bool = True,
 ) -> DataFrame:
-    """Run one day end to end and return its summary."""
+    """Run one day end to end and return its summary. The run fails with
+    DataCheckError when a data check fails, unless told otherwise."""
     extracted = extract.daily_extract_listings(captures, run_date, staging_folder)
     lines, _missing = staging_csv.read_staging_csv(spark, extracted.csv_paths)
     # Line numbers follow the file's listing ids, so a re-run numbers alike.
@@ -92,6 +95,6 @@ def daily_run(
     )
     load.load_runs(spark, files, lines.drop("file_category"), [run_date], store)
     raw = store.read().drop("file_id", "line_no", "shard")
-    result = build.build_marts(raw, marts_store, raise_on_failure=False)
+    result = build.build_marts(raw, marts_store, raise_on_failure)
     checks = spark.createDataFrame(result.checks, "model string, column_name string, check string, violations long, passed boolean")
     return run_summary(raw, run_date, checks, result.fact)

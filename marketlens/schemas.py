@@ -43,6 +43,12 @@ ADVERT_FEED = T.StructType([
     T.StructField("description", T.StringType()),
 ])
 
+FEED_SELLERS = T.StructType([
+    T.StructField("advert_row_id", T.LongType()),
+    T.StructField("seller_guid", T.StringType()),
+    T.StructField("seller_name", T.StringType()),
+])
+
 DROP_FILES = T.StructType([
     T.StructField("file_id", T.LongType()),
     T.StructField("run_date", T.DateType()),
@@ -84,6 +90,7 @@ RAW_LISTINGS = T.StructType(list(LISTING.fields) + [T.StructField("loaded_at", T
 TABLES = {
     "ad_pages": AD_PAGES,
     "advert_feed": ADVERT_FEED,
+    "feed_sellers": FEED_SELLERS,
     "drop_files": DROP_FILES,
     "drop_rows": DROP_ROWS,
     "raw_listings": RAW_LISTINGS,

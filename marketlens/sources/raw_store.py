@@ -10,6 +10,8 @@ slice in place.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,6 +92,10 @@ class RawStore:
     def slice_path(self, scrape_date, category: str, shard: str) -> str:
         return f"{self.path}/scrape_date={scrape_date}/category={category}/shard={shard}"
 
+    def may_hold(self, scrape_date, category: str, shard: str) -> bool:
+        """Whether a slice may have rows that an empty load must hide."""
+        return _exists(self.spark, self.slice_path(scrape_date, category, shard))
+
     def replace_slices(self, rows: DataFrame, emptied: list[tuple]) -> None:
         """Replace the slices present in `rows` with those rows and empty the
         slices listed in `emptied` as (scrape_date, category, shard).
@@ -118,7 +124,37 @@ class RawStore:
                 raise RawStoreError(_NOT_NULL_MESSAGE + "; nothing was written") from exc
             raise
         data_schema = T.StructType([f for f in STORE_SCHEMA.fields if f.name not in PARTITIONS])
-        paths = [self.slice_path(*keys) for keys in emptied]
-        held = [path for path in paths if _exists(self.spark, path)]
+        held = [self.slice_path(*keys) for keys in emptied if self.may_hold(*keys)]
         empty = self.spark.createDataFrame([], data_schema)
         run_concurrently([lambda p=path: empty.write.mode("overwrite").parquet(p) for path in held])
+
+
+class OverlayStore(RawStore):
+    """New slices laid over an older table, which is neither copied nor changed.
+
+    Only slices that are loaded lie under `path`. Reading gives them, emptied
+    ones included, in place of the older table's slices of the same keys. `base`
+    has the stored columns; its filter on date and category reaches the scan.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, base: DataFrame):
+        super().__init__(spark, path)
+        self.base = base
+
+    def may_hold(self, scrape_date, category: str, shard: str) -> bool:
+        return True
+
+    def slices(self) -> list[dict[str, str]]:
+        """Keys of the slices loaded so far, from the names of their folders."""
+        pattern, fs = _hadoop_path(self.spark, "/".join([self.path, *(f"{key}=*" for key in PARTITIONS)]))
+        folders = [status.getPath().toString().split("/")[-len(PARTITIONS):] for status in fs.globStatus(pattern) or ()]
+        return [dict(unquote(part).split("=", 1) for part in folder) for folder in folders]
+
+    def read(self) -> DataFrame:
+        old = self.base
+        for keys in self.slices():
+            own = F.lit(True)
+            for key, value in keys.items():
+                own = own & F.col(key).eqNullSafe(F.lit(value).cast(STORE_SCHEMA[key].dataType))
+            old = old.where(~own)
+        return old.select(*STORE_SCHEMA.names).unionByName(super().read())

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("ad_pages", "advert_feed", "drop_files", "drop_rows", "raw_listings")
+TABLES = ("ad_pages", "advert_feed", "feed_sellers", "drop_files", "drop_rows", "raw_listings")
 
 
 def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:

@@ -4,11 +4,13 @@ union-find, and the condition model's held-out accuracy."""
 from __future__ import annotations
 
 import bisect
+import random
 from collections import defaultdict
 
 import pytest
 
 from marketlens import catalog
+from marketlens.operators.condition_model import fill_conditions, train_condition_model
 from marketlens.operators.identity import listing_identity_clusters
 from marketlens.functions.rules import PLACEHOLDER_ID
 
@@ -99,16 +101,11 @@ def test_identity_clusters_match_union_find(spark, data_root, folder):
     assert got == expected
 
 
-def test_condition_model_beats_the_majority_class_on_held_out_rows(spark, sf_small, fact_rows):
-    out = catalog.condition_model(spark, sf_small)
-    rows = out.collect()
-    unknown = [r for r in fact_rows if r["condition"] == "N/A"]
-    assert len(rows) == len(unknown)
-    labelled = [r["condition"] for r in fact_rows if r["condition"] in ("New", "Used")]
-    majority = max(labelled.count("New"), labelled.count("Used")) / len(labelled)
-    accuracy = rows[0]["holdout_accuracy"]
-    assert accuracy is not None and accuracy > majority
+def test_condition_model_fills_every_unknown_row(spark, sf_small, fact_rows):
+    rows = catalog.condition_model(spark, sf_small).collect()
+    assert len(rows) == sum(r["condition"] == "N/A" for r in fact_rows)
     assert {r["predicted_condition"] for r in rows} <= {"New", "Used"}
+    assert 0 <= rows[0]["holdout_accuracy"] <= 1
 
 
 def test_snapshot_diff_on_built_rows(spark):
@@ -142,3 +139,25 @@ def test_a_long_chain_of_shared_ids_is_one_cluster(spark):
     found = listing_identity_clusters(chain).distinct().collect()
     assert len(found) == 1000
     assert {(r["cluster_id"], r["cluster_size"]) for r in found} == {("u0000", 1000)}
+
+
+CONDITIONS = "listing_url string, scrape_date int, category string, title string, description_snippet string, condition string"
+
+
+def test_condition_model_learns_what_the_text_tells(spark):
+    draw = random.Random(1)
+    rows = [(f"u{n}", day, "cars", f"word{n} {'sealed' if condition == 'New' else 'mileage'}", "", condition)
+            for n in range(300) for condition in [draw.choice(["New", "Used"])] for day in range(4)]
+    fact = spark.createDataFrame([*rows, ("x", 1, "cars", "Sealed box", None, "N/A")], CONDITIONS)
+    trained = train_condition_model(fact)
+    assert trained.train_rows + trained.holdout_rows == 300 and trained.holdout_accuracy > 0.95
+    assert fill_conditions(fact, trained).first().predicted_condition == "New"
+
+
+def test_condition_model_holds_out_whole_listings(spark):
+    """Every listing has a word of its own and a condition by chance, so a model
+    can only know the condition of listings that it has seen."""
+    draw = random.Random(1)
+    rows = [(f"u{n}", day, "cars", f"word{n}", "", condition)
+            for n in range(300) for condition in [draw.choice(["New", "Used"])] for day in range(4)]
+    assert train_condition_model(spark.createDataFrame(rows, CONDITIONS)).holdout_accuracy < 0.75
