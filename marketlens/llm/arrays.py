@@ -44,7 +44,7 @@ def _power(base: int, n: int) -> np.ndarray:
         known = np.full(max(n, 1 << 20), base, np.uint64)
         known[0] = 1
         np.cumprod(known, out=known)
-        if len(known) <= 1 << 24:  # one very long text does not stay in memory
+        if len(known) <= 1 << 21:  # one very long text does not stay in memory
             _powers[base] = known
     return known[:n]
 
@@ -106,7 +106,7 @@ def binary_rows(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     ).cast(pa.binary())
 
 
-def pieces(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cuts batches into runs of rows with about `size` bytes of text, so that
     memory follows the text and not the row count. A longer text stays whole."""
     for batch in batches:
@@ -117,3 +117,4 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = 4
             stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
             yield batch.slice(row, stop - row)
             row = stop
+    pa.default_memory_pool().release_unused()  # the worker may wait for long, or go on with other work

@@ -65,20 +65,20 @@ def pretoken_starts(chars: np.ndarray, kinds: np.ndarray, offsets: np.ndarray) -
 class IdTable:
     """Ids of the keys met so far; it starts anew beyond `most` keys."""
 
-    def __init__(self, most: int = 4_000_000):
-        self.most = most
+    def __init__(self, most: int = 1_000_000, kind: type = np.int32):
+        self.most, self.kind = most, kind
         self.clear()
 
     def clear(self) -> None:
         self.keys = np.zeros(0, np.uint64)
         self.starts = np.zeros(0, np.int64)
         self.counts = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.int32)
+        self.ids = np.zeros(0, self.kind)
 
     def add(self, keys: np.ndarray, encoded: list[list[int]]) -> None:
         """Takes the ids of new, distinct keys."""
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        self.add_flat(keys, counts, np.fromiter((i for ids in encoded for i in ids), np.int32, counts.sum()))
+        self.add_flat(keys, counts, np.fromiter((i for ids in encoded for i in ids), self.kind, counts.sum()))
 
     def add_flat(self, keys: np.ndarray, counts: np.ndarray, flat: np.ndarray) -> None:
         """As `add`, with the ids of all keys in a row and the number of each."""

@@ -26,7 +26,8 @@ from pyspark.sql import types as T
 from marketlens.llm.arrays import BYTE_VALUES, binary_rows, flat_bytes, hash_spans, mix, pieces, ragged, word_spans
 
 DOCS_PER_BLOCK = 256
-PIECE = 2 << 20
+SHARDS = 4  # per shuffle partition; a task holds one at a time
+PIECE = 1 << 19
 
 # content, start of each window in it, document id of each window -> whether a
 # smaller document has the window too. Windows come in ascending id order.
@@ -153,11 +154,11 @@ def without_repeats(docs: DataFrame, units: Units, window: int, index: Index, ca
     kept, what is left of each text. Kept words are joined by single spaces, kept
     bytes as they are. The columns in `carry` come along in the struct `carried`.
 
-    The work is spread over as many shards as the session has shuffle
+    The work is spread over a few shards for each of the session's shuffle
     partitions, so their size follows that setting. The texts are dealt by block
     once; finding and removing passages read the same shuffle.
     """
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = SHARDS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kind = T._parse_datatype_string("doc_id long, n_units long, n_removed long, n_spans long, kept binary")
     carried = [F.struct(*carry).alias("carried")] if carry else []
     if carry:
@@ -209,9 +210,11 @@ def without_repeats(docs: DataFrame, units: Units, window: int, index: Index, ca
         copy = np.flatnonzero(doc > least)
         order = np.flatnonzero(doc == least)
         order = order[np.argsort(doc[order], kind="stable")]
-        part = np.repeat(order, windows[order])
-        places = ragged(at[order], windows[order])
-        covered = index(content, places, doc[part], window)
+        small = np.int32 if len(content) < 1 << 31 else np.int64  # one entry per window follows
+        rank = np.unique(doc, return_inverse=True)[1].astype(small)
+        part = np.repeat(order.astype(small), windows[order])
+        places = ragged(at[order], windows[order]).astype(small)
+        covered = index(content, places, rank[part], window)
         part, places = part[covered], places[covered]
         begins = np.append(True, (part[1:] != part[:-1]) | (places[1:] != places[:-1] + 1))[:len(part)]
         cut = np.flatnonzero(begins)

@@ -55,8 +55,8 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in a mix where large sources weigh less than their size."""
     docs = table(spark, data_dir, "documents")
-    mixed = mix_sources(docs, tempered_weights(docs))
-    return mixed.select("doc_id", "source", F.octet_length(F.coalesce("text", F.lit(""))).alias("n_bytes"), "block", "slot", "turn")
+    sizes = docs.select("doc_id", "source", F.octet_length(F.coalesce("text", F.lit(""))).alias("n_bytes"))
+    return mix_sources(sizes, tempered_weights(docs), size="n_bytes")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

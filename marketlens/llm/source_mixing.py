@@ -6,8 +6,8 @@ Serving the earliest deadline first keeps every source less than one block
 away from its target at any time. The schedule repeats after W slots, so one
 small table, made once, places any number of blocks.
 
-Sources too small for a slot of their own form a pool. Its slots are shared out
-by a second level of releases and deadlines, one pair per document.
+Sources too small for a slot of their own form a pool. Its documents get
+deadlines from their own sources' weights and fill its slots in that order.
 """
 
 from __future__ import annotations
@@ -56,16 +56,18 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5, period: int = 1000)
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, int], block_bytes: int = 1 << 20, seed: int = 0,
-                exponent: float = 0.5) -> DataFrame:
+                exponent: float = 0.5, size: str | None = None) -> DataFrame:
     """Adds block (the document's block within its source), slot (the block's
     place in the mix) and turn (a shuffled order within the slot).
 
     Every document gets one place. Up to the slot where the first source runs
     out, the mix follows `weights`; from there on the slots of spent sources are
     missing. Sources that `weights` does not name, and rows without one, share
-    the weight of None (1 if absent), each by its volume to the power `exponent`. A null or empty text has no volume. Rows
-    that repeat get places next to each other. Existing columns of the three
-    names are replaced.
+    the weight of None (1 if absent), each by its volume to the power `exponent`.
+    A document's volume is the length of `text` in bytes, or the column `size`,
+    which spares callers the texts; null or empty is none. Rows that repeat get
+    places next to each other. Existing columns of the three names are replaced,
+    all others are kept.
 
     A source is split by hash into 4096 parts whose volumes are added up
     first, so a source with a third of all rows is still ordered by many tasks.
@@ -74,40 +76,54 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, int], block_bytes: in
     names, period = list(weights), sum(weights.values())
     slots = schedule([weights[s] for s in names])
     plan = docs.sparkSession.createDataFrame(
-        [(s, number, slots[number]) for number, s in enumerate(names) if s is not None] or [("", -1, [0])],
-        "mixed_source string, mixed_class int, mixed_slots array<int>")
+        [(s, number) for number, s in enumerate(names) if s is not None],
+        "plan_source string, class int")
     other = names.index(None)
+    volume = F.col(size) if size else F.octet_length("text")
     kept = [c for c in docs.columns if c not in ("block", "slot", "turn")]
     rows = (
-        docs.select(*kept, F.xxhash64("doc_id", F.lit(seed)).alias("turn"),
-                    F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("mixed_size"))
-        .join(F.broadcast(plan), F.col("source") == F.col("mixed_source"), "left").drop("mixed_source")  # one row per named weight
-        .withColumn("mixed_class", F.coalesce("mixed_class", F.lit(other)))
-        .withColumn("mixed_slots", F.coalesce("mixed_slots", F.lit(slots[other])))
-        .withColumn("mixed_cell", F.shiftright("turn", 64 - CELLS_BITS))
-        .withColumn("mixed_named", F.col("source").isNotNull()).withColumn("mixed_source", F.coalesce("source", F.lit("")))
+        docs.select(F.struct(*kept).alias("row"), F.xxhash64("doc_id", F.lit(seed)).alias("turn"), F.col("doc_id").alias("id"),
+                    F.coalesce(volume, F.lit(0)).cast("long").alias("size"), F.col("source").isNotNull().alias("named"),
+                    F.coalesce("source", F.lit("")).alias("source"))
+        .join(F.broadcast(plan), F.col("named") & (F.col("source") == F.col("plan_source")), "left")  # one row per named weight
+        .withColumn("class", F.coalesce("class", F.lit(other))).drop("plan_source")
+        .withColumn("cell", F.shiftright("turn", 64 - CELLS_BITS))
     )
-    one = ["mixed_class", "mixed_named", "mixed_source"]
-    cell = [*one, "mixed_cell"]
-    earlier = Window.partitionBy(*one).orderBy("mixed_cell").rowsBetween(Window.unboundedPreceding, -1)
-    sums = rows.groupBy(*cell).agg(F.sum("mixed_size").alias("mixed_sum"))
-    share = F.pow(F.greatest(F.sum("mixed_sum"), F.lit(1)), F.lit(exponent))
+    one = ["class", "named", "source"]
+    sums = rows.groupBy(*one, "cell").agg(F.sum("size").alias("sum"))
+    whole = Window.partitionBy(*one)
     before = sums.select(
-        *cell, F.coalesce(F.sum("mixed_sum").over(earlier), F.lit(0)).alias("mixed_before"),
-        F.pow(F.greatest(F.sum("mixed_sum").over(Window.partitionBy(*one)), F.lit(1)), F.lit(exponent)).alias("mixed_share"))
-    pool = sums.filter(F.col("mixed_class") == other).groupBy(*one).agg(share.alias("share")).agg(F.sum("share").alias("mixed_pool"))
-    within = Window.partitionBy(*cell).orderBy("turn", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    start = F.col("mixed_before") + F.coalesce(F.sum("mixed_size").over(within), F.lit(0))
-    weight = F.size("mixed_slots")
-    # A pooled document is released when its source is due all text before it,
-    # and due when the source is due its text too. It is placed in between by hash.
-    part = F.pmod(F.xxhash64("turn"), F.lit(1 << 20)) / F.lit(1 << 20)
-    in_pool = (F.col("mixed_start") + part * F.col("mixed_size")) * F.col("mixed_pool") / F.col("mixed_share")
-    place = F.when(F.col("mixed_class") == other, in_pool).otherwise(F.col("mixed_start"))
+        *one, "cell", F.coalesce(F.sum("sum").over(whole.orderBy("cell").rowsBetween(*EARLIER)), F.lit(0)).alias("before"),
+        F.sum("sum").over(whole).alias("total"))
+    in_cell = Window.partitionBy(*one, "cell").orderBy("turn", "id").rowsBetween(*EARLIER)
+    placed = rows.join(before, [*one, "cell"]).withColumn("start", F.col("before") + F.coalesce(F.sum("size").over(in_cell), F.lit(0)))
+    placed = placed.where(F.col("class") != other).select("row", "turn", "class", "start").unionByName(
+        _by_deadline(placed.where(F.col("class") == other), sums.where(F.col("class") == other), exponent))
+    block = F.floor(F.col("start") / F.lit(block_bytes)).cast("long")
+    spots = docs.sparkSession.createDataFrame(list(enumerate(slots)), "class int, slots array<int>")
+    weight = F.size("slots")
     return (
-        rows.join(before, cell).crossJoin(F.broadcast(pool))  # one row
-        .withColumn("mixed_start", start)
-        .withColumn("block", F.floor(place / F.lit(block_bytes)).cast("long"))
-        .withColumn("slot", F.floor(F.col("block") / weight) * period + F.get("mixed_slots", (F.col("block") % weight).cast("int")))
-        .select(*kept, "block", F.col("slot").cast("long").alias("slot"), "turn")
+        placed.join(F.broadcast(spots), "class").withColumn("block", block)
+        .withColumn("slot", F.floor(F.col("block") / weight) * period + F.get("slots", (F.col("block") % weight).cast("int")))
+        .select("row.*", "block", F.col("slot").cast("long").alias("slot"), "turn")
     )
+
+
+EARLIER = (Window.unboundedPreceding, -1)
+
+
+def _by_deadline(pooled: DataFrame, sums: DataFrame, exponent: float) -> DataFrame:
+    """Places the documents of pooled sources one after another, earliest deadline
+    first. A document is due when its source's share of the pool has grown to the
+    end of its text; `start` becomes the pool's volume before it."""
+    share = F.pow(F.greatest(F.sum("sum"), F.lit(1)), F.lit(exponent))
+    due = (F.col("start") + F.col("size")) / F.pow(F.greatest("total", F.lit(1)), F.lit(exponent))
+    # All sources are due in full at different times, the largest one last.
+    last = sums.groupBy("named", "source").agg((F.sum("sum") / share).alias("due")).agg(F.greatest(F.max("due"), F.lit(1e-9)).alias("last"))
+    timed = pooled.crossJoin(F.broadcast(last)).withColumn("due", due).withColumn(  # one row
+        "step", F.least(F.floor(F.col("due") / F.col("last") * (1 << CELLS_BITS)), F.lit(1 << CELLS_BITS)))
+    steps = timed.groupBy("step").agg(F.sum("size").alias("sum")).select(  # at most 4097 rows
+        "step", F.coalesce(F.sum("sum").over(Window.partitionBy(F.lit(0)).orderBy("step").rowsBetween(*EARLIER)), F.lit(0)).alias("ahead"))
+    in_step = Window.partitionBy("step").orderBy("due", "turn", "id").rowsBetween(*EARLIER)
+    return timed.join(F.broadcast(steps), "step").select(
+        "row", "turn", "class", (F.col("ahead") + F.coalesce(F.sum("size").over(in_step), F.lit(0))).alias("start"))

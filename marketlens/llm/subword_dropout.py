@@ -2,8 +2,14 @@
 
 The pieces and scores come from a SentencePiece BPE model. Merging works off an
 agenda, best score first, then leftmost; with dropout, a keyed hash decides for
-each candidate merge whether it is skipped. The same seed gives the same ids on
-every run and machine, and every segmentation decodes to the text it came from.
+each candidate merge whether it is skipped. The key holds the document and the
+word's place in it, so a word varies within a document as well. The same seed
+gives the same ids on every run and machine, and every segmentation decodes to
+the text it came from.
+
+Each distinct word is merged once without dropout, and the merges made are kept.
+Where none of them is skipped, the stored ids are right. All other occurrences
+are merged on their own.
 """
 
 from __future__ import annotations
@@ -24,15 +30,18 @@ from marketlens.llm.bpe import IdTable
 SPACE = "▁"  # how the model's pieces write a space
 SHORT = 32  # words of up to so many characters are merged together, as arrays
 NO_MERGE = np.iinfo(np.int32).max
+AT, PIECE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F  # odd factors that keep merge codes apart
 
 
-class Subwords:
-    """Encodes and decodes with one model, seed and dropout rate.
+def merge_codes(at: np.ndarray, piece: np.ndarray) -> np.ndarray:
+    """A code for each merge: where in its word it starts, and what it makes."""
+    return at.astype(np.uint64) * np.uint64(AT) + piece.astype(np.uint64) * np.uint64(PIECE)
 
-    A document uses one of `variants` segmentations per word, chosen by its id.
-    """
 
-    def __init__(self, model: bytes, rate: float, seed: int, variants: int):
+class Subwords:
+    """Encodes and decodes with one model, seed and dropout rate."""
+
+    def __init__(self, model: bytes, rate: float, seed: int):
         import sentencepiece
 
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -43,8 +52,8 @@ class Subwords:
                                              or library.is_unused(i) or library.is_byte(i))]
         self.pieces = {text[i]: (-library.get_score(i), i) for i in plain}
         self.skip_below = int(rate * (1 << 32))
-        self.seed, self.variants = seed, variants if rate else 1
-        self.table = IdTable()
+        self.seed = seed
+        self.table, self.merges = IdTable(500_000), IdTable(500_000, np.uint64)
         # Merges never cross a character that only occurs as a piece of its own.
         joined = {c for p in self.pieces if len(p) > 1 for c in p}
         self.inner = np.array(sorted(map(ord, joined - {SPACE})), np.uint32)
@@ -71,14 +80,21 @@ class Subwords:
         self.out_starts = np.cumsum(self.out_lengths) - self.out_lengths
         self.out = np.frombuffer(b"".join(out), np.uint8)
 
-    def merge(self, word: str, key: int) -> list[int]:
-        """Ids of one word; `key` seeds the choice of skipped merges."""
+    def skipped(self, keys: np.ndarray, merges: np.ndarray) -> np.ndarray:
+        """Whether the keyed hash skips each merge (see `merge_codes`)."""
+        h = keys ^ merges
+        h = (h ^ h >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+        return h >> np.uint64(32) < np.uint64(self.skip_below)
+
+    def merge(self, word: str, key: int | None) -> tuple[list[int], list[int]]:
+        """Ids of one word, and the codes of the merges made; `key` seeds the
+        choice of skipped merges, and None skips none."""
         # A literal U+2581 is written as bytes, so that it does not decode to a space.
         symbols = [SPACE if c == " " else None if c == SPACE else c for c in word]
         n = len(symbols)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         text = [c or "" for c in symbols]
-        pieces, skip_below, agenda = self.pieces, self.skip_below, []
+        pieces, skip_below, agenda, made = self.pieces, self.skip_below, [], []
 
         def propose(i: int, j: int) -> None:
             if text[i] and text[j] and (found := pieces.get(text[i] + text[j])):
@@ -91,11 +107,13 @@ class Subwords:
             _, i, j, length, piece = heapq.heappop(agenda)
             if after[i] != j or len(text[i]) + len(text[j]) != length or not text[i]:
                 continue  # a part has been merged meanwhile
-            if skip_below:
-                h = (key ^ (i * 0x9E3779B97F4A7C15 + piece * 0xC2B2AE3D27D4EB4F)) & 0xFFFFFFFFFFFFFFFF
+            code = (i * AT + piece * PIECE) & 0xFFFFFFFFFFFFFFFF
+            if key is not None:
+                h = key ^ code
                 h = ((h ^ h >> 29) * 0xBF58476D1CE4E5B9) & 0xFFFFFFFFFFFFFFFF
                 if h >> 32 < skip_below:
                     continue
+            made.append(code)
             text[i] += text[j]
             text[j] = ""
             after[i] = after[j]
@@ -111,75 +129,78 @@ class Subwords:
             else:
                 ids += [self.bytes[b] for b in (text[i] or SPACE).encode("utf-8", "surrogatepass")]
             i = after[i]
-        return ids
+        return ids, made
 
-    def candidates(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    def candidates(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, keys: np.ndarray | None) -> np.ndarray:
         """Rank of the merge of each pair of pieces, or NO_MERGE where there is
         none or the hash skips it. `at` is where the left piece starts in its word."""
         pairs = left * len(self.out_lengths) + right
         found = np.searchsorted(self.pairs, pairs)
         hit = np.flatnonzero(self.pairs[found] == pairs)
         ranks = self.pair_ranks[found[hit]]
-        if self.skip_below:
-            h = keys[hit] ^ (at[hit].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-                             + self.ranked[ranks].astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
-            h = (h ^ h >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-            ranks = np.where(h >> np.uint64(32) < np.uint64(self.skip_below), NO_MERGE, ranks)
+        if keys is not None:
+            ranks = np.where(self.skipped(keys[hit], merge_codes(at[hit], self.ranked[ranks])), NO_MERGE, ranks)
         out = np.full(len(pairs), NO_MERGE, np.int32)
         out[hit] = ranks
         return out
 
-    def merge_together(self, symbols: np.ndarray, keys: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    def merge_together(self, symbols: np.ndarray, keys: np.ndarray | None) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """As `merge`, for words of equal length (one per row) whose characters
         are all pieces. Each step takes the best merge off every word's agenda.
-        Returns keys of words that ended up equally long, and their ids."""
+        Returns the rows that ended up equally long, their ids and merges."""
         done = []
-        width = symbols.shape[1]
+        width, rows = symbols.shape[1], np.arange(len(symbols))
         at = np.broadcast_to(np.arange(width), symbols.shape)
+        made = np.zeros((len(symbols), 0), np.uint64)
         agenda = self.candidates(symbols[:, :-1].ravel(), symbols[:, 1:].ravel(), at[:, :-1].ravel(),
-                                 np.repeat(keys, width - 1)).reshape(len(keys), width - 1)
-        while width > 1 and len(keys):
+                                 None if keys is None else np.repeat(keys, width - 1)).reshape(len(symbols), width - 1)
+        while width > 1 and len(rows):
             best = agenda.argmin(1)  # the leftmost of equal ones
-            rank = agenda[np.arange(len(keys)), best]
+            rank = agenda[np.arange(len(rows)), best]
             going = rank != NO_MERGE
             if not going.all():
-                done.append((keys[~going], symbols[~going]))
-                symbols, at, agenda, keys, best, rank = (a[going] for a in (symbols, at, agenda, keys, best, rank))
-            rows, width = np.arange(len(keys)), width - 1
+                done.append((rows[~going], symbols[~going], made[~going]))
+                symbols, at, agenda, rows, best, rank, made = (a[going] for a in (symbols, at, agenda, rows, best, rank, made))
+            each, width = np.arange(len(rows)), width - 1
+            made = np.column_stack([made, merge_codes(at[each, best], self.ranked[rank])])
             column = np.arange(width)
             left = column + (column > best[:, None])
             symbols, at = np.take_along_axis(symbols, left, 1), np.take_along_axis(at, left, 1)
-            symbols[rows, best] = self.ranked[rank]
+            symbols[each, best] = self.ranked[rank]
             column = column[:-1]
             agenda = np.take_along_axis(agenda, column + (column >= best[:, None]), 1)
             for pair in (best - 1, best):  # the merged piece has new neighbours
                 row = np.flatnonzero((pair >= 0) & (pair < width - 1))
                 pair = pair[row]
-                agenda[row, pair] = self.candidates(symbols[row, pair], symbols[row, pair + 1], at[row, pair], keys[row])
-        return [*done, (keys, symbols)]
+                agenda[row, pair] = self.candidates(symbols[row, pair], symbols[row, pair + 1], at[row, pair],
+                                                    None if keys is None else keys[rows[row]])
+        return [*done, (rows, symbols, made)]
 
-    def learn(self, joined: str, chars: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> None:
-        """Adds new words, given by their places in the text, to the table."""
-        symbols = self.of_char[chars]
-        strange = np.append(0, np.cumsum(symbols < 0))
+    def merge_words(self, joined: str, chars: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                    keys: np.ndarray | None) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Merges words given by their places in the text. Returns their order in
+        the results, and for ids and merges: how many each has, and all in a row."""
         lengths = ends - starts
-        together = (lengths <= self.short) & (strange[ends] == strange[starts])
+        known = np.append(0, np.cumsum(self.of_char[chars] < 0))
+        together = (lengths <= self.short) & (known[ends] == known[starts])
         together &= chars[np.minimum(starts + 1, len(chars) - 1)] != 32
         done = []
         for length in np.unique(lengths[together]).tolist():
-            rows = np.flatnonzero(together & (lengths == length))
-            done += self.merge_together(symbols[starts[rows, None] + np.arange(length)], keys[rows])
-        if done:
-            self.table.add_flat(np.concatenate([k for k, _ in done]),
-                                np.concatenate([np.full(len(k), ids.shape[1]) for k, ids in done]),
-                                np.concatenate([ids.ravel() for _, ids in done]).astype(np.int32))
-        rest = np.flatnonzero(~together)
-        self.table.add(keys[rest], [self.merge(joined[a:b], k) for a, b, k in
-                                    zip(starts[rest].tolist(), ends[rest].tolist(), keys[rest].tolist())])
+            at = np.flatnonzero(together & (lengths == length))
+            symbols = self.of_char[chars[starts[at, None] + np.arange(length)]]
+            done += [(at[rows], *found) for rows, *found in self.merge_together(symbols, None if keys is None else keys[at])]
+        for k in np.flatnonzero(~together).tolist():
+            found = self.merge(joined[starts[k]:ends[k]], None if keys is None else int(keys[k]))
+            done.append((np.array([k]), *(np.array([part], kind) for part, kind in zip(found, (np.int64, np.uint64)))))
+        flat = []
+        for part, kind in ((1, np.int32), (2, np.uint64)):
+            flat.append(np.concatenate([np.full(len(d[0]), d[part].shape[1]) for d in done]))
+            flat.append(np.concatenate([d[part].ravel() for d in done]).astype(kind))
+        return np.concatenate([d[0] for d in done]), flat
 
     def encode(self, texts: list[str | None], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the offset of each text's first.
-        `keys` choose each text's variant."""
+        `keys` tell documents apart in the choice of skipped merges."""
         texts = [" " + t if t else "" for t in texts]  # the model starts a text with a space
         joined = "".join(texts)
         chars = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -197,20 +218,34 @@ class Subwords:
         starts = np.flatnonzero(start[:-1])
         ends = np.append(starts[1:], len(chars))[:len(starts)]
         bounds = np.searchsorted(starts, offsets)
-        variant = mix(keys.astype(np.uint64) ^ np.uint64(self.seed)) % np.uint64(self.variants)
-        variant = np.repeat(variant, np.diff(bounds))
-        hashes = hash_spans(mix(chars), starts, ends) ^ mix(variant + np.uint64(1 + self.seed))
+        hashes = hash_spans(mix(chars), starts, ends)
         if len(self.table.keys) > self.table.most:
             self.table.clear()
+            self.merges.clear()
         distinct, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
         new = self.table.missing(distinct)
         if new.any():
             at = first[new]
-            self.learn(joined, chars, starts[at], ends[at], distinct[new])
+            order, (counts, ids, made, merges) = self.merge_words(joined, chars, starts[at], ends[at], None)
+            self.table.add_flat(distinct[new][order], counts, ids)
+            self.merges.add_flat(distinct[new][order], made, merges)
         slots = self.table.slots(distinct)[inverse]
-        counts = self.table.counts[slots]
+        counts, begins, pool = self.table.counts[slots], self.table.starts[slots], self.table.ids
+        if self.skip_below and len(slots):
+            # The word's place in its document and the document's key seed its choices.
+            place = np.arange(len(slots)) - np.repeat(bounds[:-1], np.diff(bounds))
+            seeds = mix(np.repeat(mix(keys.astype(np.uint64) ^ np.uint64(self.seed)), np.diff(bounds)) + place.astype(np.uint64))
+            made = self.merges.counts[slots]
+            word = np.repeat(np.arange(len(slots)), made)
+            merges = self.merges.ids[ragged(self.merges.starts[slots], made)]
+            own = np.unique(word[self.skipped(seeds[word], merges)])
+            if len(own):
+                order, (lengths, ids, _, _) = self.merge_words(joined, chars, starts[own], ends[own], seeds[own])
+                own = own[order]
+                counts[own], begins[own] = lengths, len(pool) + np.cumsum(lengths) - lengths
+                pool = np.append(pool, ids)
         sums = np.concatenate([[0], np.cumsum(counts)])
-        return self.table.ids[ragged(self.table.starts[slots], counts)], sums[bounds]
+        return pool[ragged(begins, counts)], sums[bounds]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
         """UTF-8 bytes of every text."""
@@ -220,13 +255,13 @@ class Subwords:
         return [data[a + 1:b] for a, b in zip(sums[:-1].tolist(), sums[1:].tolist())]
 
 
-@functools.lru_cache(maxsize=4)
-def subwords(model: bytes, rate: float, seed: int, variants: int) -> Subwords:
-    """One encoder per Python worker and setting, kept between its tasks."""
-    return Subwords(model, rate, seed, variants)
+@functools.lru_cache(maxsize=1)
+def subwords(model: bytes, rate: float, seed: int) -> Subwords:
+    """One encoder per Python worker, kept between its tasks."""
+    return Subwords(model, rate, seed)
 
 
-def encode_subwords(docs: DataFrame, model: bytes, rate: float = 0.1, seed: int = 0, variants: int = 4,
+def encode_subwords(docs: DataFrame, model: bytes, rate: float = 0.1, seed: int = 0,
                     carry: list[str] | None = None) -> DataFrame:
     """Ids of every whole text, checked by decoding them again.
 
@@ -241,7 +276,7 @@ def encode_subwords(docs: DataFrame, model: bytes, rate: float = 0.1, seed: int
     shared = docs.sparkSession.sparkContext.broadcast(model)  # one model file, below a few MB
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = subwords(shared.value, rate, seed, variants)
+        coder = subwords(shared.value, rate, seed)
         for batch in pieces(batches):
             texts = batch.column(1).to_pylist()
             ids, offsets = coder.encode(texts, batch.column(0).fill_null(0).to_numpy(zero_copy_only=False))
@@ -261,7 +296,7 @@ def decode_subwords(encoded: DataFrame, model: bytes) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = subwords(shared.value, 0.0, 0, 1)
+        coder = subwords(shared.value, 0.0, 0)
         for batch in batches:
             rows = batch.column(1).to_pylist()
             offsets = np.concatenate([[0], np.cumsum([len(r or ()) for r in rows])]).astype(np.int64)

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import encode, mix_by_source
+from marketlens.llm.arrays import mix
 from marketlens.llm.fm_index import remove_repeated_words
 from marketlens.llm.license_scan import scan_licenses
 from marketlens.llm.near_duplicates import near_duplicates
@@ -149,9 +150,30 @@ def test_subwords_decode_to_their_text(docs, texts):
     assert Counter((r.doc_id, r.text) for r in decode_subwords(varied, model).collect()) == Counter((i, t or "") for i, t in texts)
 
 
+def test_a_repeated_word_varies_within_a_document(spark):
+    """Against merging every word on its own, with its document's and place's key."""
+    text = "wonderfully " * 2000 + "a" * 40 + " wonderfully"
+    coder, rate = Subwords(read("piece_bpe_32k.model"), 0.1, 0), 0.1
+    ids, offsets = coder.encode([text, text], np.array([5, 6]))
+    first, second = (ids[a:b].tolist() for a, b in zip(offsets, offsets[1:]))
+    assert first != second
+    words = Counter()
+    key = int(mix(np.array([5], np.uint64))[0])
+    expected = []
+    for place, word in enumerate(f" {text}".replace(" ", "\n ").split("\n")[1:]):
+        own, _ = coder.merge(word, int(mix(np.array([(key + place) % 2**64], np.uint64))[0]))
+        words[tuple(own)] += 1
+        expected += own
+    assert first == expected and len(words) > 5
+    usual = coder.merge(" wonderfully", None)[0]
+    assert words[tuple(usual)] == words.most_common(1)[0][1]
+    row = encode_subwords(spark.createDataFrame([(5, text)], "doc_id long, text string"), read("piece_bpe_32k.model"), rate).first()
+    assert row.ids == expected and row.restored
+
+
 @pytest.mark.parametrize("rate", [0.0, 0.3])
 def test_words_merged_together_get_the_ids_of_single_merges(texts, rate):
-    together, alone = (Subwords(read("piece_bpe_32k.model"), rate, 1, 4) for _ in range(2))
+    together, alone = (Subwords(read("piece_bpe_32k.model"), rate, 1) for _ in range(2))
     alone.short = 0
     rows = [t for _, t in texts]
     for a, b in zip(together.encode(rows, np.arange(len(rows))), alone.encode(rows, np.arange(len(rows)))):
@@ -229,6 +251,31 @@ def test_pooled_sources_take_turns(spark):
         assert abs(found["a"] - blocks * 10 / 3) <= 1 and abs(found["b"] - blocks * 20 / 3) <= 1
 
 
+def test_many_small_sources_fill_their_slots_by_deadline(spark):
+    """Together they stay within one document of their share, and each source
+    within two documents of its own; input columns may have any names."""
+    draw = random.Random(8)
+    rows = [(n, draw.randint(1, 900), f"s{n % 700}" if n % 3 else None, 1, 2) for n in range(5000)]
+    frame = spark.createDataFrame(rows, "doc_id long, size int, source string, class int, start int").repartition(6)
+    block = 20_000
+    found = mix_sources(frame, {}, block_bytes=block, size="size").orderBy("block", "turn").collect()
+    assert sorted(tuple(r)[:5] for r in found) == sorted(rows)
+    totals, volume, placed = Counter(), 0, Counter()
+    for r in found:
+        totals[r.source] += r["size"]
+    for r in found:
+        placed[r.block] += r["size"]
+    for number in range(max(placed)):
+        volume += placed[number]
+        assert abs(volume - (number + 1) * block) < 900
+    done = Counter()
+    for r in found:  # every source has had the same multiple of its volume's root, or is spent
+        if r.block < 30:
+            done[r.source] += r["size"]
+    level = done[None] / totals[None] ** 0.5
+    assert all(abs(done[s] - min(totals[s], level * totals[s] ** 0.5)) <= 2 * 900 for s in totals)
+
+
 def test_encoded_documents_follow_the_mix(spark, docs):
     """Also when the mixed documents come back in several files and any order."""
     mixed = mix_by_source(spark, docs, "")
