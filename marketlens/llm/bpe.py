@@ -65,14 +65,14 @@ def pretoken_starts(chars: np.ndarray, kinds: np.ndarray, offsets: np.ndarray) -
 class IdTable:
     """Ids of the keys met so far; it starts anew beyond `most` keys."""
 
-    def __init__(self, most: int = 1_000_000, kind: type = np.int32):
+    def __init__(self, most: int = 3_000_000, kind: type = np.int32):
         self.most, self.kind = most, kind
         self.clear()
 
     def clear(self) -> None:
         self.keys = np.zeros(0, np.uint64)
-        self.starts = np.zeros(0, np.int64)
-        self.counts = np.zeros(0, np.int64)
+        self.starts = np.zeros(0, np.int32)
+        self.counts = np.zeros(0, np.int32)
         self.ids = np.zeros(0, self.kind)
 
     def add(self, keys: np.ndarray, encoded: list[list[int]]) -> None:
@@ -82,12 +82,12 @@ class IdTable:
 
     def add_flat(self, keys: np.ndarray, counts: np.ndarray, flat: np.ndarray) -> None:
         """As `add`, with the ids of all keys in a row and the number of each."""
-        starts = len(self.ids) + np.cumsum(counts) - counts
+        starts = (len(self.ids) + np.cumsum(counts) - counts).astype(np.int32)
         order = np.argsort(keys)
         at = np.searchsorted(self.keys, keys[order])
         self.keys = np.insert(self.keys, at, keys[order])
         self.starts = np.insert(self.starts, at, starts[order])
-        self.counts = np.insert(self.counts, at, counts[order])
+        self.counts = np.insert(self.counts, at, counts[order].astype(np.int32))
         self.ids = np.concatenate([self.ids, flat])
 
     def missing(self, keys: np.ndarray) -> np.ndarray:

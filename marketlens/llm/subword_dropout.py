@@ -230,7 +230,7 @@ class Subwords:
             self.table.add_flat(distinct[new][order], counts, ids)
             self.merges.add_flat(distinct[new][order], made, merges)
         slots = self.table.slots(distinct)[inverse]
-        counts, begins, pool = self.table.counts[slots], self.table.starts[slots], self.table.ids
+        counts, begins, pool = self.table.counts[slots].astype(np.int64), self.table.starts[slots].astype(np.int64), self.table.ids
         if self.skip_below and len(slots):
             # The word's place in its document and the document's key seed its choices.
             place = np.arange(len(slots)) - np.repeat(bounds[:-1], np.diff(bounds))
