@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens import catalog, streaming
+from marketlens.schemas import AD_PAGES, ADVERT_FEED
 from marketlens.operators import marts, quality, reports, staging
 from marketlens.plans import build
 from marketlens.schemas import RAW_LISTINGS
@@ -114,3 +115,31 @@ def test_run_summary_agrees_with_its_parts(spark, sf_tiny):
         "checks_failed": sum(1 for r in checks if not r["passed"]),
     }
     assert summary["checks_passed"] + summary["checks_failed"] == 23
+
+
+def test_first_sightings_and_page_rows_survive_a_restart(spark):
+    """A key seen before the stop keeps its first sighting; no page comes twice."""
+    root = tempfile.mkdtemp(prefix="marketlens-restart-")
+    start = datetime.datetime(2026, 3, 1, 9, tzinfo=datetime.timezone.utc)
+
+    def add(table, schema, rows):
+        columns = [f.name for f in schema.fields]
+        spark.createDataFrame([[r.get(c) for c in columns] for r in rows], schema).coalesce(1).write.mode("append").parquet(f"{root}/{table}")
+
+    def sighting(number, guid, hour):
+        return {"advert_row_id": number, "category": "cars", "fetch_date": start.date(), "page_num": 1, "slot": number,
+                "fetched_at": start + datetime.timedelta(hours=hour), "guid": guid, "title": "Made-up car"}
+
+    def capture(number):
+        payload = f'[{{"adverts_list": 1}}, {{"guid": 2, "title": 2}}, "g{number}"]'
+        return {"capture_id": number, "category": "cars", "page_num": 1, "url": "u", "capture_mode": "plain",
+                "html": f"<script>{payload}</script>", "captured_at": start}
+
+    expected = [{"a": 1, "b": 2}, {"a": 1, "b": 4, "c": 5}]
+    for step, rows in enumerate([[sighting(1, "a", 1), sighting(2, "b", 5)], [sighting(3, "a", 2), sighting(4, "b", 0), sighting(5, "c", 9)]]):
+        add("feed", ADVERT_FEED, rows)
+        add("pages", AD_PAGES, [capture(step)])
+        firsts = streaming.stream_first_seen(spark, f"{root}/feed/*.parquet", f"{root}/firsts", f"{root}/state", f"{root}/feed")
+        assert {r.listing_id: r.advert_row_id for r in firsts.collect()} == expected[step]
+        adverts = streaming.stream_page_extract(spark, f"{root}/pages/*.parquet", f"{root}/adverts", f"{root}/log", f"{root}/pages")
+        assert sorted(r.capture_id for r in adverts.collect()) == list(range(step + 1))
