@@ -7,8 +7,10 @@ hash, and only those not met before go through the tokenizer's merges.
 
 from __future__ import annotations
 
+import collections
 import functools
 import hashlib
+import itertools
 import sys
 import unicodedata
 
@@ -27,10 +29,10 @@ ENDINGS = ("s", "t", "m", "d", "re", "ve", "ll")
 def char_classes() -> np.ndarray:
     """Class of every code point. Unassigned ones differ between Unicode
     versions, so texts that hold one are left to the library."""
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.fromiter(
-        (UNSURE if (c := unicodedata.category(chr(i))) == "Cn" else kinds.get(c[0], OTHER)
-         for i in range(sys.maxunicode + 1)), np.uint8, sys.maxunicode + 1)
+    kinds = collections.defaultdict(lambda: OTHER, Cn=UNSURE)
+    kinds |= dict.fromkeys(("Lu", "Ll", "Lt", "Lm", "Lo"), LETTER) | dict.fromkeys(("Nd", "Nl", "No"), NUMBER)
+    chars = map(chr, range(sys.maxunicode + 1))
+    table = np.fromiter(map(kinds.__getitem__, map(unicodedata.category, chars)), np.uint8, sys.maxunicode + 1)
     table[BLANKS] = BLANK
     return table
 
@@ -108,6 +110,7 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.line_break, = self.encode_whole(["\n"])[0]
         self.table = IdTable()
         self.seed_whole_tokens()
 
@@ -126,6 +129,16 @@ class Encoder:
     def encode_whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)] if texts else []
 
+    def encode_words(self, words: list[str], per_line: int = 100) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each pre-token, and the ids of all in a row. None may
+        end in white space: then line breaks part them as texts do, and the
+        library takes many at once."""
+        lines = ["\n".join(words[i:i + per_line]) for i in range(0, len(words), per_line)]
+        found = itertools.chain.from_iterable([*ids, self.line_break] for ids in self.encode_whole(lines))
+        ids = np.fromiter(found, self.table.kind)
+        breaks = ids == self.line_break
+        return np.diff(np.flatnonzero(breaks), prepend=-1) - 1, ids[~breaks]
+
     @staticmethod
     def keys_of(words: list[str]) -> np.ndarray:
         chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -146,6 +159,7 @@ class Encoder:
         keys = hash_spans(mix(chars), starts, ends)
         bounds = np.searchsorted(starts, offsets)
         # A text with a special string, or with characters of unsure class, is one unit.
+        alone = kinds[ends - 1] == BLANK
         odd = {int(i) for i in np.searchsorted(offsets, np.flatnonzero(kinds == UNSURE), "right") - 1}
         if any(s in joined for s in self.special):
             odd |= {i for i, t in enumerate(texts) if any(s in t for s in self.special)}
@@ -155,17 +169,22 @@ class Encoder:
                 keep[bounds[i] + 1:bounds[i + 1]] = False
                 digest = hashlib.blake2b(texts[i].encode("utf-8", "surrogatepass"), digest_size=8).digest()
                 keys[bounds[i]] = int.from_bytes(digest, "little")
-                ends[bounds[i]] = offsets[i + 1]
-            keys, starts, ends = keys[keep], starts[keep], ends[keep]
+                ends[bounds[i]], alone[bounds[i]] = offsets[i + 1], True
+            keys, starts, ends, alone = keys[keep], starts[keep], ends[keep], alone[keep]
             bounds = np.searchsorted(starts, offsets)
         if len(self.table.keys) > self.table.most:
             self.table.clear()
         distinct, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
         new = self.table.missing(distinct)
-        if new.any():
-            at = first[new]
-            words = [joined[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())]
-            self.table.add(distinct[new], self.encode_whole(words))
+        for single in (False, True):
+            chosen = new & (alone[first] == single)
+            if chosen.any():
+                at = first[chosen]
+                words = [joined[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())]
+                if single:
+                    self.table.add(distinct[chosen], self.encode_whole(words))
+                else:
+                    self.table.add_flat(distinct[chosen], *self.encode_words(words))
         return self.table.slots(distinct)[inverse], bounds
 
     def counts(self, texts: list[str | None]) -> np.ndarray:
