@@ -17,8 +17,8 @@ from .functions.rules import CATEGORIES
 from .operators import approx, feed, history, identity, loads, marts, pages, quality, reports, staging, tagged
 from .operators import condition_model as cond_model
 from .operators import market_cube as cube
-from .operators import price_checks, price_estimates
-from .plans import backfill, build, daily, extract, load
+from .operators import price_checks, price_estimates, price_levels, versions
+from .plans import backfill, build, daily, extract, load, refresh
 from .schemas import LISTING_FIELDS
 from .session import new_run_folder
 from .sources import pages as pages_source
@@ -510,6 +510,29 @@ def time_on_market(spark, data_dir):
     return history.time_on_market(_fact(spark, data_dir))
 
 
+def town_price_levels(spark, data_dir):
+    return price_levels.town_price_levels(_fact(spark, data_dir))
+
+
+def sale_speed_by_price(spark, data_dir):
+    return price_levels.sale_speed_by_price(_fact(spark, data_dir))
+
+
+def listing_versions(spark, data_dir):
+    return versions.listing_versions(_fact(spark, data_dir))
+
+
+def online_adverts_daily(spark, data_dir):
+    return versions.online_adverts_daily(_fact(spark, data_dir))
+
+
+def incremental_refresh(spark, data_dir):
+    """Applies every load of the raw listings to a new fact table and returns the
+    log of what each changed."""
+    run = new_run_folder(spark, "incremental_refresh")
+    return refresh.refresh_facts(raw_listings(spark, data_dir), build.MartStore(spark, f"{run}/facts"))
+
+
 def estimate_prices(spark, data_dir):
     """Estimated prices of all listings; their error per category is written
     beside them."""

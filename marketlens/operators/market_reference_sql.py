@@ -1,5 +1,5 @@
 """Reference SQL (DuckDB dialect) for price checks, the price index, the market
-cube, time on market, dealers and rents by area."""
+cube, time on market, dealers, rents by area, price levels and advert versions."""
 
 from __future__ import annotations
 
@@ -87,3 +87,76 @@ SELECT town, area, count(*) AS listing_count, median(price_kes) AS median_price_
        CASE WHEN town_median_price_kes <> 0 THEN 100 * (median(price_kes) / town_median_price_kes - 1) END AS premium_pct
 FROM homes JOIN towns USING (town) WHERE area <> '' AND area <> lower(town)
 GROUP BY town, area, town_median_price_kes HAVING count(*) >= 5"""
+
+_BRAND = f"CASE category WHEN 'cars' THEN {CLOSED_MAKE} WHEN 'phones' THEN {REPORT_BRAND} ELSE 'Other' END AS brand"
+
+TOWN_PRICE_LEVELS_SQL = f"""WITH {STAGED},
+offers AS (
+    SELECT *, {_BRAND} FROM fct WHERE price_kes > 0 AND location NOT IN ('', 'Unknown')
+    QUALIFY row_number() OVER (PARTITION BY listing_url ORDER BY scrape_date DESC) = 1
+),
+goods AS (
+    SELECT category, brand, condition, median(price_kes) AS usual FROM offers GROUP BY ALL HAVING count(DISTINCT location) > 1
+),
+places AS (SELECT category, brand, condition, location, count(*) AS n, median(price_kes) AS here FROM offers GROUP BY ALL)
+SELECT category, location, CAST(sum(n) AS BIGINT) AS listing_count, 100 * exp(sum(n * ln(here / usual)) / sum(n)) AS price_level
+FROM places JOIN goods USING (category, brand, condition) GROUP BY ALL HAVING sum(n) >= 5"""
+
+SALE_SPEED_BY_PRICE_SQL = f"""WITH {STAGED},
+lives AS (
+    SELECT arg_min(category, scrape_date) AS category, arg_min(title, scrape_date) AS title, arg_min(condition, scrape_date) AS condition,
+           max(scrape_date) - min(scrape_date) AS age, max(scrape_date) < (SELECT max(scrape_date) FROM fct) AS gone,
+           quantile_disc(price_kes, 0.5) FILTER (WHERE price_kes > 0) AS price
+    FROM fct GROUP BY listing_url HAVING price IS NOT NULL
+),
+rated AS (
+    SELECT category, age, gone, price / median(price) OVER (PARTITION BY category, brand, condition) AS ratio
+    FROM (SELECT *, {_BRAND} FROM lives)
+),
+classed AS (
+    SELECT category, age, gone, CASE WHEN ratio <= 0.8 THEN 'low' WHEN ratio >= 1.25 THEN 'high' ELSE 'usual' END AS price_class FROM rated
+),
+ages AS (SELECT category, price_class, age, count(*) AS n, count(*) FILTER (WHERE gone) AS gone FROM classed GROUP BY ALL),
+risks AS (SELECT *, sum(n) OVER (PARTITION BY category, price_class ORDER BY age DESC) AS at_risk FROM ages)
+SELECT category, price_class, CAST(sum(n) AS BIGINT) AS listing_count,
+       1 - coalesce(product(1 - gone / at_risk) FILTER (WHERE age <= 7), 1) AS gone_7_days,
+       1 - coalesce(product(1 - gone / at_risk) FILTER (WHERE age <= 30), 1) AS gone_30_days
+FROM risks GROUP BY ALL"""
+
+LISTING_VERSIONS_SQL = f"""WITH {STAGED},
+told AS (
+    SELECT *, row(listing_id, title, price_kes, location, category, condition, description_snippet) AS said,
+           row_number() OVER (PARTITION BY listing_url ORDER BY scrape_date) AS place FROM fct
+),
+numbered AS (
+    SELECT a.*, sum(CASE WHEN b.place IS NOT NULL AND a.said IS NOT DISTINCT FROM b.said THEN 0 ELSE 1 END)
+                OVER (PARTITION BY a.listing_url ORDER BY a.place) AS version
+    FROM told a LEFT JOIN told b ON a.listing_url = b.listing_url AND a.place = b.place + 1
+),
+runs AS (
+    SELECT listing_url, CAST(version AS BIGINT) AS version, min(scrape_date) AS valid_from, max(scrape_date) AS last_seen,
+           count(*) AS days_seen, listing_id, title, price_kes, location, category, condition, description_snippet
+    FROM numbered GROUP BY ALL
+)
+SELECT listing_url, version, valid_from, lead(valid_from) OVER (PARTITION BY listing_url ORDER BY version) AS valid_to, last_seen,
+       days_seen, listing_id, title, price_kes, location, category, condition, description_snippet
+FROM runs"""
+
+ONLINE_ADVERTS_DAILY_SQL = f"""WITH {STAGED},
+lives AS (
+    SELECT listing_url, arg_min(category, scrape_date) AS category, min(scrape_date) AS first, max(scrape_date) AS last FROM fct GROUP BY ALL
+),
+days AS (
+    SELECT CAST(unnest(generate_series(min(scrape_date), max(scrape_date), INTERVAL 1 DAY)) AS DATE) AS day FROM fct
+)
+SELECT c.category, day, count(l.listing_url) AS online_count, count(f.listing_url) AS seen_count,
+       count(f.listing_url) / nullif(count(l.listing_url), 0) AS coverage
+FROM days CROSS JOIN (SELECT DISTINCT category FROM lives) c
+LEFT JOIN lives l ON l.category = c.category AND day BETWEEN first AND last
+LEFT JOIN fct f ON f.listing_url = l.listing_url AND f.scrape_date = day
+GROUP BY ALL"""
+
+CURRENT_LISTINGS_SQL = f"""WITH {STAGED}
+SELECT listing_url, min(scrape_date) OVER (PARTITION BY listing_url) AS first_seen, scrape_date, listing_id, title, price_kes,
+       location, category, condition, description_snippet, scraped_at, price_category
+FROM fct QUALIFY row_number() OVER (PARTITION BY listing_url ORDER BY scrape_date DESC) = 1"""

@@ -7,7 +7,7 @@ on five days gives five fact rows: reports count listing-days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import clean_category, price_tier, standard_condition, strip
@@ -17,16 +17,15 @@ from ..schemas import LISTING_FIELDS
 FACT_FIELDS = LISTING_FIELDS + ("price_category",)
 
 
-def stage_listings(raw: DataFrame) -> DataFrame:
-    """Clean and deduplicate raw snapshots to one listing per URL and day.
+def survivor_order() -> list[Column]:
+    """Which of several cleaned rows for one (URL, day) counts: the first in this order."""
+    return [F.col("scraped_at").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in (
+        "listing_id", "title", "price_kes", "location", "category", "condition", "description_snippet")]]
 
-    Titles are stripped and must not be blank; rows without a URL are dropped;
-    category is stripped and lower-cased; condition becomes New, Used or N/A.
-    Of several rows for one (URL, day) the latest `scraped_at` wins, then the
-    smallest listing_id, then the smallest remaining columns, so the survivor
-    never depends on the order rows arrive in.
-    """
-    cleaned = raw.where(~is_blank("title")).where(
+
+def clean_rows(raw: DataFrame, *extra: str) -> DataFrame:
+    """The usable raw rows with clean values, repeats included, and `extra` columns."""
+    return raw.where(~is_blank("title")).where(
         F.col("listing_url").isNotNull() & (F.col("listing_url") != "")
     ).select(
         "listing_id",
@@ -39,22 +38,24 @@ def stage_listings(raw: DataFrame) -> DataFrame:
         "description_snippet",
         "scraped_at",
         "scrape_date",
+        *extra,
     )
-    order = [
-        F.col("scraped_at").desc_nulls_last(),
-        F.col("listing_id").asc_nulls_last(),
-        F.col("title").asc_nulls_last(),
-        F.col("price_kes").asc_nulls_last(),
-        F.col("location").asc_nulls_last(),
-        F.col("category").asc_nulls_last(),
-        F.col("condition").asc_nulls_last(),
-        F.col("description_snippet").asc_nulls_last(),
-    ]
+
+
+def stage_listings(raw: DataFrame) -> DataFrame:
+    """Clean and deduplicate raw snapshots to one listing per URL and day.
+
+    Titles are stripped and must not be blank; rows without a URL are dropped;
+    category is stripped and lower-cased; condition becomes New, Used or N/A.
+    Of several rows for one (URL, day) the latest `scraped_at` wins, then the
+    smallest listing_id, then the smallest remaining columns, so the survivor
+    never depends on the order rows arrive in.
+    """
     # row_number() == 1 lets Spark keep only the best row per key on each map
     # task before the shuffle (WindowGroupLimit), so repeats cost little.
-    w = Window.partitionBy("listing_url", "scrape_date").orderBy(*order)
+    w = Window.partitionBy("listing_url", "scrape_date").orderBy(*survivor_order())
     return (
-        cleaned.withColumn("_rn", F.row_number().over(w))
+        clean_rows(raw).withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") == 1)
         .select(*LISTING_FIELDS)
     )

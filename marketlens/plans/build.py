@@ -54,12 +54,15 @@ class MartStore:
         path, fs = _hadoop_path(self.spark, f"{self.root}/published/{version}")
         fs.create(path, False).close()
 
-    def published_version(self) -> str | None:
+    def published_versions(self) -> list[str]:
+        """All published versions, oldest first."""
         path, fs = _hadoop_path(self.spark, f"{self.root}/published")
         if not fs.exists(path):
-            return None
-        names = sorted(status.getPath().getName() for status in fs.listStatus(path))
-        return names[-1] if names else None
+            return []
+        return sorted(status.getPath().getName() for status in fs.listStatus(path))
+
+    def published_version(self) -> str | None:
+        return next(reversed(self.published_versions()), None)
 
     def read(self, table: str, version: str | None = None) -> DataFrame:
         version = version or self.published_version()

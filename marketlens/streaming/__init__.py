@@ -1,5 +1,6 @@
 """Structured Streaming jobs over arriving pages, feeds and raw rows."""
 
+from .current import read_current_listings, stream_current_listings, stream_current_listings_job
 from .jobs import (
     first_seen_result,
     stream_first_seen,
@@ -11,6 +12,9 @@ from .jobs import (
 )
 
 __all__ = [
+    "read_current_listings",
+    "stream_current_listings",
+    "stream_current_listings_job",
     "first_seen_result",
     "stream_first_seen",
     "stream_first_seen_job",

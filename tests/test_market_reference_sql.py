@@ -16,6 +16,10 @@ EXACT = {
     "time_on_market": ref.TIME_ON_MARKET_SQL,
     "dealer_share_by_category": ref.DEALER_SHARE_BY_CATEGORY_SQL,
     "rent_premium_by_area": ref.RENT_PREMIUM_BY_AREA_SQL,
+    "town_price_levels": ref.TOWN_PRICE_LEVELS_SQL,
+    "sale_speed_by_price": ref.SALE_SPEED_BY_PRICE_SQL,
+    "listing_versions": ref.LISTING_VERSIONS_SQL,
+    "online_adverts_daily": ref.ONLINE_ADVERTS_DAILY_SQL,
 }
 
 
