@@ -2,9 +2,10 @@
 
 The graph starts from vectors that fall on the same sides of random planes. In
 each round, the neighbours of a vector are compared with one another, and every
-vector keeps the best it has met. Near copies never crowd out other neighbours:
-a list holds as many below the threshold as above it. Links that do not fit into
-the lists are kept as ties, which join all that is linked in a comparison.
+vector keeps the best it has met. Near copies never crowd out other neighbours,
+which have places of their own in a list. A list that is full of near copies takes
+twice as many in the next round. Links that do not fit into the lists are kept as
+ties, which join all that is linked in a comparison.
 """
 
 from __future__ import annotations
@@ -80,9 +81,9 @@ def ties(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
     return np.stack([ids[tied], ids[first[tied]], np.full(len(tied), np.nan).view(np.int64)])
 
 
-def compare_groups(rows: DataFrame, group: str, most: int, threshold: float) -> DataFrame:
-    """Neighbours (src, dst, cosine) among rows of equal `group`: the `most`
-    nearest on either side of the threshold, and ties. A task takes many groups;
+def compare_groups(rows: DataFrame, group: str, copies: int, most: int, threshold: float) -> DataFrame:
+    """Neighbours (src, dst, cosine) among rows of equal `group`: the `copies`
+    nearest from the threshold up, the `most` nearest below it, and ties. A task takes many groups;
     each pair of blocks of a large one is compared apart."""
 
     def run(table: pa.Table) -> pa.Table:
@@ -93,7 +94,7 @@ def compare_groups(rows: DataFrame, group: str, most: int, threshold: float) ->
             if b - a > 1:
                 linked = cosine >= threshold
                 if linked.any():
-                    found += [ties(ids[a:b], linked), nearest(ids[a:b], np.where(linked, cosine, -2), most)]
+                    found += [ties(ids[a:b], linked), nearest(ids[a:b], np.where(linked, cosine, -2), copies)]
                     cosine[linked] = -2
                 found.append(nearest(ids[a:b], cosine, most))
         src, dst, cosine = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
@@ -108,16 +109,19 @@ def compare_groups(rows: DataFrame, group: str, most: int, threshold: float) ->
         .applyInArrow(lambda table: run(table), LINK))
 
 
-def keep_best(links: DataFrame, most: int, threshold: float) -> DataFrame:
-    """All ties, and of each vector's neighbours the `most` nearest on either side of the threshold."""
+def keep_best(links: DataFrame, copies: int, most: int, threshold: float) -> DataFrame:
+    """All ties, and of each vector's neighbours the `copies` nearest from the
+    threshold up and the `most` nearest below it."""
     order = Window.partitionBy("src", F.col("cosine") >= threshold).orderBy(F.desc("cosine"), "dst")
     return links.distinct().withColumn("place", F.row_number().over(order)).filter(
-        (F.col("place") <= most) | F.col("cosine").isNull()).drop("place")
+        (F.col("place") <= F.when(F.col("cosine") >= threshold, copies).otherwise(most)) | F.col("cosine").isNull()).drop("place")
 
 
 def neighbour_graph(vectors: DataFrame, threshold: float, most: int, rounds: int, planes: int, tables: int, seed: int) -> DataFrame:
     """Near neighbours of every vector (vec_id, label, embedding), and ties.
-    Without planes, all vectors of a label are compared."""
+    Without planes, all vectors of a label are compared. Only lists that are full
+    of near copies grow from round to round: others have room for all they met."""
+    copies = most
     def sides(batches):
         for batch in batches:
             lengths = batch.column(2).value_lengths().to_numpy(zero_copy_only=False)
@@ -132,13 +136,14 @@ def neighbour_graph(vectors: DataFrame, threshold: float, most: int, rounds: int
 
     split = vectors.mapInArrow(sides, "vec_id long, label int, embedding array<float>, sides array<long>")
     first = split.select("vec_id", "label", "embedding", F.posexplode("sides")).withColumn("cell", F.xxhash64("label", "pos", "col"))
-    graph = materialize(keep_best(compare_groups(first, "cell", most, threshold), most, threshold))
+    graph = materialize(keep_best(compare_groups(first, "cell", copies, most, threshold), copies, most, threshold))
     for _ in range(rounds):
+        copies *= 2
         lists = graph.filter("cosine is not null")
         near = lists.select("src", "dst").union(lists.select("dst", "src")).distinct()
         around = near.join(vectors.select(F.col("vec_id").alias("dst"), "embedding"), "dst").select(
             F.col("src").alias("hub"), F.col("dst").alias("vec_id"), "embedding")
-        graph = materialize(keep_best(graph.union(compare_groups(around, "hub", most, threshold)), most, threshold))
+        graph = materialize(keep_best(graph.union(compare_groups(around, "hub", copies, most, threshold)), copies, most, threshold))
     return graph
 
 
@@ -212,8 +217,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, most: int = 6, rou
 
     Returns vec_id, n_links (other vectors linked directly), component_id (the
     smallest vec_id reachable by links) and kept. Links are searched with
-    `most` neighbours per vector on either side of the threshold; while the audited recall is below `recall`,
-    the search starts again with larger first groups and twice as many of them,
+    `most` neighbours per vector below the threshold and as many near copies,
+    twice as many in each further round; while the audited recall is below `recall`, the search starts again with larger first groups and twice as many of them,
     in the end with all vectors of a label in one. Within a connected group, links are counted exactly.
 
     Vectors that are null, empty, zero or not finite, or have no label, link
@@ -230,7 +235,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, most: int = 6, rou
             F.min("vec_id").alias("vec_id"), F.count("*").alias("n"), F.first("label").alias("label"), F.first("embedding").alias("embedding")))
     size = distinct.count()
     # More planes for more vectors, so that the first groups stay small.
-    planes = max(0, int(np.log2(max(size, 1) / 2000)) + 1)
+    planes = max(1, int(np.log2(max(size, 1) / 2000)) + 1)
     plain = distinct.select("vec_id", "label", "embedding")
     tables = 4
     while True:

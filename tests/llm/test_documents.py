@@ -17,7 +17,7 @@ from marketlens.llm.arrays import mix
 from marketlens.llm.fm_index import remove_repeated_words
 from marketlens.llm.license_scan import scan_licenses
 from marketlens.llm.near_duplicates import near_duplicates
-from marketlens.llm.near_vectors import audit_recall, compare_groups, keep_best, near_vectors
+from marketlens.llm.near_vectors import audit_recall, compare_groups, keep_best, near_vectors, neighbour_graph
 from marketlens.llm.quality_rules import judge_quality
 from marketlens.llm.source_mixing import mix_sources, schedule, tempered_weights
 from marketlens.llm.subword_dropout import Subwords, decode_subwords, encode_subwords
@@ -303,7 +303,7 @@ def test_large_groups_are_compared_whole(spark):
     base = np.random.default_rng(4).standard_normal((1500, 16))
     rows = np.concatenate([base, base + 0.001]).tolist()
     data = spark.createDataFrame([(i, 0, r) for i, r in enumerate(rows)], "vec_id long, cell int, embedding array<float>")
-    found = {(r.src, r.dst) for r in compare_groups(data, "cell", 1, 0.98).collect()}
+    found = {(r.src, r.dst) for r in compare_groups(data, "cell", 1, 1, 0.98).collect()}
     assert found >= {(i, (i + 1500) % 3000) for i in range(3000)}
 
 
@@ -314,13 +314,25 @@ def test_links_between_tight_clusters_are_kept(spark):
     other = 0.985 * centre + (1 - 0.985 ** 2) ** 0.5 * np.eye(16)[1]
     rows = np.concatenate([c + 0.001 * rng.standard_normal((12, 16)) for c in (centre, other)]).tolist()
     data = spark.createDataFrame([(i, 0, r) for i, r in enumerate(rows)], "vec_id long, cell int, embedding array<float>")
-    graph = keep_best(compare_groups(data, "cell", 6, 0.98), 6, 0.98)
+    graph = keep_best(compare_groups(data, "cell", 6, 6, 0.98), 6, 6, 0.98)
     groups = connected_components(graph.filter("cosine is null or cosine >= 0.98").select("src", "dst")).collect()
     assert {r.node: r.component for r in groups} == dict.fromkeys(range(24), 0)
     found = near_vectors(data.withColumnRenamed("cell", "label")).collect()
     assert all(r.n_links == 23 and r.component_id == 0 for r in found)
 
 
+def test_lists_full_of_near_copies_grow(spark):
+    rng = np.random.default_rng(9)
+    base = rng.standard_normal((200, 8))
+    base[100:140] = base[0] + 0.001 * rng.standard_normal((40, 8))
+    vectors = spark.createDataFrame([(i, 0, r) for i, r in enumerate(base.tolist())], "vec_id long, label int, embedding array<float>")
+    for rounds, longest in ((0, 2), (2, 8)):
+        graph = neighbour_graph(vectors, 0.98, 2, rounds, 1, 2, 0).filter("cosine is not null").collect()
+        copies, others = (Counter(r.src for r in graph if (r.cosine >= 0.98) == near) for near in (True, False))
+        assert max(copies.values()) == longest and max(others.values()) == 2
+        assert set(copies) == {0, *range(100, 140)}
+
+
 def test_audit_sees_small_groups(spark):
     """One large group that is found whole, and 20 pairs that are all missed."""
     rng = np.random.default_rng(8)
