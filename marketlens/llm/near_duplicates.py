@@ -22,7 +22,16 @@ from marketlens.session import materialize, new_run_folder
 
 FEW_PAIRS = 100_000  # two ids each, so below 2 MB
 PAIRS_PER_DOCUMENT = 16  # up to which all remaining pairs are compared at once
-STEP = 1 << 14  # shingles per pass, so that all coordinates are computed in cache
+STEP = 1 << 16  # shingles per pass, so that all coordinates are computed in cache
+SPREAD = 0x9E3779B1
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for short arrays much faster than np.unique."""
+    values = np.sort(values)
+    first = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    return values[first]
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -38,7 +47,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     sets = []
     for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
         if b - a >= width:
-            sets.append(np.unique(joined[a:b - width + 1]))
+            sets.append(distinct(joined[a:b - width + 1]))
         else:
             whole = np.zeros(min(b - a, 1), np.uint64)
             for k in range(a, b):
@@ -50,19 +59,21 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 def signatures(sets: list[np.ndarray], coordinates: int) -> np.ndarray:
     """Circulant MinHash signatures, one row per (not empty) set."""
     place = (mix(np.concatenate(sets)) >> np.uint64(32)).astype(np.uint32)  # first permutation
+    place *= np.uint32(SPREAD)
     bounds = np.cumsum([0, *map(len, sets)])
     out = np.full((len(sets), coordinates), 0xFFFFFFFF, np.uint32)
+    values, high = np.empty((2, STEP), np.uint32)
     for low in range(0, len(place), STEP):
         part = place[low:low + STEP]
         a = int(np.searchsorted(bounds, low, "right")) - 1
         b = int(np.searchsorted(bounds, low + len(part), "left"))
         cuts = np.maximum(bounds[a:b] - low, 0)
+        v, h = values[:len(part)], high[:len(part)]
         for k in range(coordinates):
-            v = (part + np.uint32(k)) * np.uint32(0x9E3779B1)  # second permutation, shifted by k
-            v ^= v >> np.uint32(15)
-            v *= np.uint32(0x85EBCA77)
-            v ^= v >> np.uint32(13)
-            v *= np.uint32(0xC2B2AE3D)
+            np.add(part, np.uint32(k * SPREAD & 0xFFFFFFFF), out=v)  # second permutation, shifted by k
+            np.right_shift(v, np.uint32(15), out=h)
+            np.bitwise_xor(v, h, out=v)
+            np.multiply(v, np.uint32(0x85EBCA77), out=v)
             np.minimum(out[a:b, k], np.minimum.reduceat(v, cuts), out=out[a:b, k])
     return out
 
@@ -192,11 +203,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
     sketch(docs, width, bands, rows).write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
     names = ["set_a", "set_b"]
-    sets = sketches.filter(F.size("buckets") > 0).groupBy(*names).agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets"))
-    members = sets.select(F.explode("buckets").alias("bucket"), "node").distinct()
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
-    members = members.join(shared, "bucket")
-    members = materialize(members.join(members.groupBy("node").agg(F.sum("n").alias("near")), "node").select("bucket", "node", "near"))
+    sets = materialize(
+        sketches.filter(F.size("buckets") > 0).groupBy(*names).agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets")))
+    # Most buckets hold one document. They go first, so that the rest is small.
+    members = sets.select(F.explode("buckets").alias("bucket"), "node")
+    shared = members.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a < b").select("bucket")
+    members = materialize(members.join(shared, "bucket").distinct())
+    near = members.join(members.groupBy("bucket").agg(F.count("*").alias("n")), "bucket").groupBy("node").agg(F.sum("n").alias("near"))
+    members = materialize(members.join(near, "node").select("bucket", "node", "near"))
     (docs.selectExpr("cast(doc_id as long) doc_id", "text").join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id")
      .dropDuplicates(["doc_id"]).write.parquet(f"{folder}/texts"))
     texts = spark.read.parquet(f"{folder}/texts")

@@ -16,7 +16,7 @@ from corpus_pipeline import encode, mix_by_source
 from marketlens.llm.arrays import mix
 from marketlens.llm.fm_index import remove_repeated_words
 from marketlens.llm.license_scan import scan_licenses
-from marketlens.llm.near_duplicates import near_duplicates
+from marketlens.llm.near_duplicates import near_duplicates, signatures
 from marketlens.llm.near_vectors import audit_recall, compare_groups, keep_best, near_vectors, neighbour_graph
 from marketlens.llm.quality_rules import judge_quality
 from marketlens.llm.source_mixing import mix_sources, schedule, tempered_weights
@@ -85,6 +85,14 @@ def test_near_duplicates(docs, texts):
             assert row.kept == (row.doc_id == row.component_id)
 
 
+def test_signatures_agree_as_often_as_sets_overlap():
+    values = np.random.default_rng(3).integers(0, 1 << 63, (2000, 220)).astype(np.uint64)
+    same = signatures(list(values[:, :210]), 144) == signatures(list(values[:, 10:]), 144)
+    assert abs(same.mean() - 200 / 220) < 0.005
+    bands = same.reshape(2000, 24, 6).all(2)
+    assert abs(bands.mean() - (200 / 220) ** 6) < 0.01 and bands.any(1).all()
+
+
 @pytest.mark.parametrize("by_words", [True, False])
 def test_repeated_passages(docs, texts, by_words):
     units = [(i, re.findall(rb"[^\x20\x09-\x0D]+", (t or "").encode()) if by_words else (t or "").encode()) for i, t in texts]
