@@ -4,8 +4,8 @@ Two equal windows of text hold the same anchor: the one of their short grams
 with the smallest hash. So windows can be dealt to shards by anchor, and only
 those whose anchor also occurs in another document need to go there at all.
 
-1. Anchors of all documents are counted, as 32-bit hashes packed per block of
-   documents. This finds the anchors that several documents hold.
+1. Anchors of all documents are counted, as 32-bit hashes packed per shard.
+   This finds the anchors that several documents hold.
 2. The text around shared anchors goes to its shard, where an index (see
    `fm_index` and `suffix_levels`) tells which windows also start in a document
    with a smaller id.
@@ -27,6 +27,7 @@ from marketlens.llm.arrays import BYTE_VALUES, binary_rows, flat_bytes, hash_spa
 
 DOCS_PER_BLOCK = 256
 PIECE = 1 << 19
+ANCHORS = 1 << 20  # held per task before they are packed
 
 # content, start of each window in it, document id of each window -> whether a
 # smaller document has the window too. Windows come in ascending id order.
@@ -109,42 +110,64 @@ def split_key(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     return (keys >> np.uint64(32)) % np.uint64(shards), keys & np.uint64(0xFFFFFFFF)
 
 
+def anchors_by_shard(batches: Iterator[pa.RecordBatch], units: Units, window: int, shards: int) -> Iterator[pa.RecordBatch]:
+    """(shard, blocks, sizes, grams): the anchors of (doc_id, text, block) rows,
+    one row per shard for many texts at a time, in whatever order these come.
+    `blocks` names the blocks of documents, `sizes` says how many grams each has."""
+
+    def packed(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        keys, block, doc = map(np.concatenate, zip(*held))
+        shard, gram = (x.astype(kind) for x, kind in zip(split_key(keys, shards), (np.int32, np.uint32)))
+        order = np.lexsort((gram, block, shard))  # documents stay in order
+        shard, block, gram, doc = shard[order], block[order], gram[order], doc[order]
+        new = np.ones(len(doc), bool)  # an anchor counts once per document
+        new[1:] = (doc[1:] != doc[:-1]) | (gram[1:] != gram[:-1]) | (shard[1:] != shard[:-1])
+        shard, block, gram = shard[new], block[new], gram[new]
+        third = np.zeros(len(gram), bool)  # two documents of a block prove that an anchor is shared
+        third[2:] = (gram[2:] == gram[:-2]) & (block[2:] == block[:-2]) & (shard[2:] == shard[:-2])
+        shard, block, gram = shard[~third], block[~third], gram[~third]
+        row = np.append(True, shard[1:] != shard[:-1])[:len(shard)]
+        runs = np.flatnonzero(row | np.append(True, block[1:] != block[:-1])[:len(block)])
+        row = np.flatnonzero(row)
+        bounds = np.append(np.searchsorted(runs, row), len(runs))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(shard[row], pa.int32()), binary_rows(block[runs], bounds),
+             binary_rows(np.diff(np.append(runs, len(gram))).astype(np.int32), bounds), binary_rows(gram, np.append(row, len(gram)))],
+            names=["shard", "blocks", "sizes", "grams"])
+
+    held, size, seen = [], 0, 0
+    for batch in pieces(batches, size=PIECE):
+        values, offsets = units.of(batch.column(1))
+        keys, first, _ = anchor_runs(values, offsets, window, units.gram)
+        doc = np.searchsorted(offsets, first, "right") - 1
+        held.append((keys, batch.column(2).to_numpy()[doc], doc + seen))
+        size, seen = size + len(keys), seen + batch.num_rows
+        if size >= ANCHORS:
+            yield packed(held)
+            held, size = [], 0
+    if held:
+        yield packed(held)
+
+
 def shared_anchors(docs: DataFrame, units: Units, window: int, shards: int) -> DataFrame:
     """(block, shard, grams): anchors of each block that several documents hold."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, size=PIECE):
-            values, offsets = units.of(batch.column(1))
-            keys, first, _ = anchor_runs(values, offsets, window, units.gram)
-            shard, gram = split_key(keys, shards)
-            doc = np.searchsorted(offsets, first, "right") - 1
-            block = batch.column(2).to_numpy()[doc]
-            order = np.lexsort((doc, gram, shard, block))
-            rows = np.stack([block[order], shard[order].astype(np.int64), gram[order].astype(np.int64), doc[order]])
-            rows = rows[:, np.append(True, (rows[:, 1:] != rows[:, :-1]).any(0))[:rows.shape[1]]]  # once per document
-            third = np.zeros(rows.shape[1], bool)  # two documents of a block prove that an anchor is shared
-            third[2:] = (rows[:3, 2:] == rows[:3, :-2]).all(0)
-            block, shard, gram, _ = rows[:, ~third]
-            yield packed(block, shard, gram.astype(np.uint32))
-
     def find(table: pa.Table) -> pa.Table:
-        table = table.sort_by("block")
-        grams = [np.frombuffer(g, np.uint32) for g in table["grams"].to_pylist()]
-        block = np.repeat(table["block"].to_numpy(), [len(g) for g in grams])
-        gram = np.concatenate(grams)
+        block, sizes, gram = (
+            np.frombuffer(b"".join(table[name].to_pylist()), kind)
+            for name, kind in (("blocks", np.int64), ("sizes", np.int32), ("grams", np.uint32)))
+        block = np.repeat(block, sizes)
         _, place, counts = np.unique(gram, return_inverse=True, return_counts=True)
-        shared = counts[place] > 1
+        shared = np.flatnonzero(counts[place] > 1)
+        shared = shared[np.argsort(block[shared], kind="stable")]
         block, gram = block[shared], gram[shared]
-        return pa.Table.from_batches([packed(block, np.full(len(block), table["shard"][0].as_py()), gram)])
-
-    def packed(block: np.ndarray, shard: np.ndarray, gram: np.ndarray) -> pa.RecordBatch:
-        cut = np.flatnonzero(np.append(True, (block[1:] != block[:-1]) | (shard[1:] != shard[:-1]))[:len(block)])
-        return pa.RecordBatch.from_arrays(
-            [pa.array(block[cut], pa.int64()), pa.array(shard[cut], pa.int32()), binary_rows(gram, np.append(cut, len(gram)))],
-            names=["block", "shard", "grams"])
+        cut = np.flatnonzero(np.append(True, block[1:] != block[:-1])[:len(block)])
+        return pa.table({"block": block[cut], "shard": np.full(len(cut), table["shard"][0].as_py(), np.int32),
+                         "grams": binary_rows(gram, np.append(cut, len(gram)))})
 
-    kind = "block long, shard int, grams binary"
-    return docs.mapInArrow(count, kind).groupBy("shard").applyInArrow(lambda table: find(table), kind)
+    anchors = docs.mapInArrow(
+        lambda batches: anchors_by_shard(batches, units, window, shards), "shard int, blocks binary, sizes binary, grams binary")
+    return anchors.groupBy("shard").applyInArrow(lambda table: find(table), "block long, shard int, grams binary")
 
 
 def without_repeats(docs: DataFrame, units: Units, window: int, index: Index, carry: list[str] | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from marketlens.llm.fm_index import remove_repeated_words
 from marketlens.llm.license_scan import scan_licenses
 from marketlens.llm.near_duplicates import near_duplicates, signatures
 from marketlens.llm.near_vectors import audit_recall, compare_groups, keep_best, near_vectors, neighbour_graph
+from marketlens.llm.passages import Units, anchors_by_shard
 from marketlens.llm.quality_rules import judge_quality
 from marketlens.llm.source_mixing import mix_sources, schedule, tempered_weights
 from marketlens.llm.subword_dropout import Subwords, decode_subwords, encode_subwords
@@ -114,6 +116,21 @@ def test_repeated_passages(docs, texts, by_words):
     assert any(removed for _, _, removed, _ in expected)
 
 
+def test_anchors_travel_in_one_row_per_shard_in_any_order():
+    rng = random.Random(8)
+    rows = [(i, "".join(rng.choices("abcdef ", k=300)), i // 4) for i in range(2000)]
+    found = []
+    for given in (rows, rng.sample(rows, len(rows))):
+        batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*given)], names=["doc_id", "text", "block"])
+        packed = [r for b in anchors_by_shard(iter([batch]), Units(words=False, gram=16), 50, 12) for r in b.to_pylist()]
+        assert sorted(r["shard"] for r in packed) == list(range(12))
+        found.append({
+            (r["shard"], block, gram) for r in packed for block, gram in zip(
+                np.repeat(np.frombuffer(r["blocks"], np.int64), np.frombuffer(r["sizes"], np.int32)).tolist(),
+                np.frombuffer(r["grams"], np.uint32).tolist(), strict=True)})
+    assert found[0] == found[1] and len({block for _, block, _ in found[0]}) == 500
+
+
 def test_columns_are_carried_past_passage_removal(docs):
     rows = remove_repeated_bytes(docs, carry=["source", "spans"]).select("carried.*").collect()
     assert len(rows) == docs.count() and all(tuple(r) == ("s", "y") for r in rows)
